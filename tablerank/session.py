@@ -29,3 +29,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="tablerank-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def output_folder(spark: SparkSession, name: str) -> str:
+    """A new folder under the shared checkpoint folder for one job's output."""
+    import posixpath
+    import uuid
+
+    return posixpath.join(checkpoint_dir(spark), "tablerank-output", f"{name}-{uuid.uuid4().hex}")

@@ -33,7 +33,7 @@ _CELLS = frozenset(("td", "th"))
 _DISPLAY_NONE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _ASCII_WS = re.compile(r"[ \t\n\r\f]+")
 # Unicode White_Space characters, stripped at both ends of a cell's text.
-_UNICODE_WS = "\t\n\x0b\x0c\r \x85\xa0                　"
+_UNICODE_WS = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 _BREAK = None  # marks a <br> inside a cell's text parts
 
 
