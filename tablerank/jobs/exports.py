@@ -27,3 +27,21 @@ def records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed records of every JSON export that is one array of objects."""
     rows, _rejected = exports.records_scan(tables.export_files(spark, data_dir))
     return rows
+
+
+def dashboard_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard selections built straight from landed export files."""
+    from tablerank.operators.files import dashboard_from_files as build
+
+    selection, _rejected = build(tables.export_files(spark, data_dir), tables.country_continents(spark, data_dir))
+    return selection
+
+
+def export_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable landed export loaded once into one typed records table."""
+    from tablerank.operators.files import ingest_export_files, ingested_records
+    from tablerank.session import output_folder
+
+    table = output_folder(spark, "export_records")
+    ingest_export_files(spark, tables.export_files(spark, data_dir), table)
+    return ingested_records(spark, table)

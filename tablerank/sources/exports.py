@@ -122,7 +122,8 @@ def csv_files(files: DataFrame) -> DataFrame:
     return files.filter(F.col("path").endswith(".csv"))
 
 
-def _csv_field(name: str) -> Column:
+def csv_field(name: str) -> Column:
+    """Text of field ``name`` of a split row, matched through its header; empty is null."""
     pos = F.array_position(F.col("header"), F.lit(name))
     return F.nullif(F.get(F.col("fields"), (pos - 1).cast("int")), F.lit(""))
 
@@ -130,7 +131,7 @@ def _csv_field(name: str) -> Column:
 def csv_records(split: DataFrame) -> DataFrame:
     """Typed view records from split CSV files; columns are matched by exact header name."""
     rows = split.filter(F.col("line").isNotNull())
-    return rows.select("path", "line", *typed_view_record(_csv_field))
+    return rows.select("path", "line", *typed_view_record(csv_field))
 
 
 def csv_scan(files: DataFrame) -> DataFrame:
