@@ -239,3 +239,18 @@ def ingest_candidates(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = csv_records(split).unionByName(json_records(parsed)).join(accepted, "path", "left_semi")
     rejected = status.filter(F.col("status") != "ok").withColumnRenamed("status", "reason")
     return rows.select("path", "line", *schemas.VIEW_RECORD_COLUMNS), rejected
+
+
+# -- workbooks ------------------------------------------------------------------------
+
+def workbook_records(files: DataFrame) -> DataFrame:
+    """Typed view records of single-sheet workbooks ``(path, content)``, first row as header.
+
+    ``line`` is the data row's position in the sheet (the row after the header
+    is line 1); numeric cells become numbers, text cells stay text, blank cells
+    are null.
+    """
+    from tablerank.sources.sinks import read_workbook_rows
+
+    rows = read_workbook_rows(files)
+    return rows.select("path", "line", *typed_view_record(csv_field))
