@@ -118,3 +118,126 @@ def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_rows(_raw(spark, data_dir))
 
 
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the queries above return.  Tests run it
+# over the same tables, registered as views under their names, and compare.
+# ---------------------------------------------------------------------------
+
+# Unicode White_Space characters as an RE2 class.
+_WS = r"[\t\n\x0B\x0C\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def typed_rows_sql(source: str) -> str:
+    """CTEs ``cleaned`` and ``typed``: raw rows of ``source`` with cleaned text and parsed numbers."""
+    return f"""cleaned AS (
+  SELECT *,
+    regexp_replace(coalesce(population, ''), '[^\\p{{Nd}}]', '', 'g') AS population_clean,
+    {_strip_sql("replace(percentage, '%', '')")} AS percentage_clean,
+    {_strip_sql("regexp_extract(country, '^([^\\[(]*)', 1)")} AS country_clean
+  FROM {source}
+),
+typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(population_clean, '[0-9]+')
+         THEN TRY_CAST(population_clean AS BIGINT) END AS population_numeric,
+    CASE WHEN regexp_full_match(percentage_clean, '{_DECIMAL}')
+              AND NOT isinf(TRY_CAST(percentage_clean AS DOUBLE))
+         THEN TRY_CAST(percentage_clean AS DOUBLE) END AS percentage_numeric,
+    rank AS rank_numeric
+  FROM cleaned
+)"""
+
+
+def _millions_sql(x: str) -> str:
+    return f"round_even(CAST({x} AS DOUBLE) / CAST(1000000 AS DOUBLE) * CAST(100 AS DOUBLE), 0) / CAST(100 AS DOUBLE)"
+
+
+SIZE_CLASS_SQL = """CASE WHEN population_numeric <= 10000000 THEN 'Pequeño'
+       WHEN population_numeric <= 50000000 THEN 'Mediano'
+       WHEN population_numeric <= 100000000 THEN 'Grande'
+       WHEN population_numeric <= 500000000 THEN 'Muy Grande'
+       ELSE 'Mega Poblado' END"""
+
+# CTEs ending in ``enriched``: distinct valid rows with class, millions and per-run metrics.
+ENRICHED_ROWS_SQL = f"""WITH {typed_rows_sql("(SELECT DISTINCT * FROM scraped_rows)")},
+valid AS (SELECT * FROM typed WHERE population_numeric > 0),
+order_groups AS (
+  SELECT run_id, rank, population_numeric,
+         LAG(population_numeric) OVER (PARTITION BY run_id ORDER BY rank, population_numeric DESC) AS previous_population
+  FROM (SELECT DISTINCT run_id, rank, population_numeric FROM valid)
+),
+enriched AS (
+  SELECT v.*,
+    {SIZE_CLASS_SQL} AS population_category,
+    {_millions_sql("v.population_numeric")} AS population_millions,
+    CASE WHEN v.percentage_numeric IS NOT NULL THEN
+      SUM(v.percentage_numeric) OVER (PARTITION BY v.run_id ORDER BY v.rank, v.population_numeric DESC) END
+      AS cumulative_percentage,
+    DENSE_RANK() OVER (PARTITION BY v.run_id ORDER BY v.population_numeric DESC) AS relative_rank,
+    abs(v.population_numeric - g.previous_population) AS population_diff,
+    {_millions_sql("abs(v.population_numeric - g.previous_population)")} AS population_diff_millions
+  FROM valid v JOIN order_groups g USING (run_id, rank, population_numeric)
+)"""
+
+CLEAN_DIGITS_SQL = f"""WITH {typed_rows_sql("scraped_rows")}
+SELECT run_id, rank, population, population_clean FROM typed"""
+
+CLEAN_PERCENT_SQL = f"""WITH {typed_rows_sql("scraped_rows")}
+SELECT run_id, rank, percentage, percentage_clean FROM typed"""
+
+CLEAN_NAME_SQL = f"""WITH {typed_rows_sql("scraped_rows")}
+SELECT run_id, rank, country, country_clean FROM typed"""
+
+COERCE_NUMERIC_SQL = f"""WITH {typed_rows_sql("scraped_rows")}
+SELECT run_id, rank, population_numeric, percentage_numeric, rank_numeric FROM typed"""
+
+VALID_MEASURE_FILTER_SQL = f"""{ENRICHED_ROWS_SQL}
+SELECT run_id, page_url, rank, country_clean, population_numeric, percentage_numeric FROM valid"""
+
+BUCKETIZE_SQL = f"""{ENRICHED_ROWS_SQL}
+SELECT run_id, rank, population_numeric, population_category FROM enriched"""
+
+SCALE_ROUND_SQL = f"""{ENRICHED_ROWS_SQL}
+SELECT run_id, rank, population_numeric, population_millions FROM enriched"""
+
+CUMULATIVE_PERCENTAGE_SQL = f"""{ENRICHED_ROWS_SQL}
+SELECT run_id, rank, population_numeric, percentage_numeric, cumulative_percentage FROM enriched"""
+
+POPULATION_DENSE_RANK_SQL = f"""{ENRICHED_ROWS_SQL}
+SELECT run_id, rank, population_numeric, relative_rank FROM enriched"""
+
+GAP_TO_PREVIOUS_SQL = f"""{ENRICHED_ROWS_SQL}
+SELECT run_id, rank, population_numeric, population_diff, population_diff_millions FROM enriched"""
+
+
+def transform_records_sql(as_of_text: str) -> str:
+    """The enriched table, stamped with ``as_of_text`` ('yyyy-MM-dd HH:mm:ss', UTC)."""
+    return f"""{ENRICHED_ROWS_SQL}
+SELECT run_id, page_url, rank, country, population, percentage, date, source,
+       population_clean, percentage_clean, country_clean, population_numeric, percentage_numeric, rank_numeric,
+       population_category, '{as_of_text}' AS processed_at, CAST({as_of_text[:4]} AS INTEGER) AS extraction_year,
+       population_millions, cumulative_percentage, relative_rank, population_diff, population_diff_millions
+FROM enriched"""
+
+
+QUALITY_COUNTS_SQL = f"""WITH {typed_rows_sql("(SELECT DISTINCT * FROM scraped_rows)")}
+SELECT run_id,
+       count(*) AS total_records,
+       count(*) FILTER (WHERE population_numeric > 0) AS valid_records,
+       count(*) - count(*) FILTER (WHERE population_numeric > 0) AS invalid_records,
+       count(*) FILTER (WHERE population_numeric IS NULL) AS null_population
+FROM typed GROUP BY run_id"""
+
+REJECTED_ROWS_QUARANTINE_SQL = f"""WITH {typed_rows_sql("(SELECT DISTINCT * FROM scraped_rows)")}
+SELECT run_id, page_url, rank, country, population, percentage, date, source, extracted_at, ingested_at,
+       population_clean,
+       CASE WHEN population_clean = '' THEN 'missing'
+            WHEN NOT regexp_full_match(population_clean, '[0-9]+') THEN 'not_ascii_digits'
+            WHEN TRY_CAST(population_clean AS BIGINT) IS NULL THEN 'too_large'
+            ELSE 'not_positive' END AS reason
+FROM typed WHERE population_numeric IS NULL OR population_numeric <= 0"""

@@ -16,6 +16,16 @@ P = "population_numeric"
 PCT = "percentage_numeric"
 
 
+def total_population() -> Column:
+    """Sum of population as a long; null when the exact total does not fit in 64 bits."""
+    return F.try_sum(P)
+
+
+def mean_population() -> Column:
+    """Mean population in double precision (defined even when the total overflows a long)."""
+    return F.avg(F.col(P).cast("double"))
+
+
 def page_order_key() -> Column:
     """Sort key of page order: rank, population desc, share desc (nulls last), name (nulls last)."""
     return F.struct(
@@ -60,12 +70,9 @@ def quality_counts(distinct_raw: DataFrame, group: str = "run_id") -> DataFrame:
 def kpi_totals(valid: DataFrame, group: str = "run_id") -> DataFrame:
     """Total and mean population and row count per group; filters never apply."""
     return valid.groupBy(group).agg(
-        F.sum(P).alias("total_population"), F.count(F.lit(1)).alias("country_count")
-    ).select(
-        group,
-        "total_population",
-        (F.col("total_population") / F.col("country_count")).alias("mean_population"),
-        "country_count",
+        total_population().alias("total_population"),
+        mean_population().alias("mean_population"),
+        F.count(F.lit(1)).alias("country_count"),
     )
 
 
@@ -84,10 +91,11 @@ def kpi_figures(valid: DataFrame, group: str = "run_id", k: int = TOP_K_SHARE) -
     """Dashboard card figures in one aggregate: total, mean, count and top-k share by size."""
     ranked = valid.withColumn("_size_pos", F.row_number().over(size_order(group)))
     return ranked.groupBy(group).agg(
-        F.sum(P).alias("total_population"),
+        total_population().alias("total_population"),
+        mean_population().alias("mean_population"),
         F.count(F.lit(1)).alias("country_count"),
         F.coalesce(F.sum(F.when(F.col("_size_pos") <= k, F.col(PCT))), F.lit(0.0)).alias("share_size_order"),
-    ).withColumn("mean_population", F.col("total_population") / F.col("country_count"))
+    )
 
 
 def leader(enriched: DataFrame, group: str = "run_id") -> DataFrame:
@@ -165,7 +173,8 @@ def analysis_report(
     ranked = enriched.withColumn("_page_pos", F.row_number().over(page_order(group)))
     first = F.min_by(F.struct("country_clean", "population_millions"), page_order_key())
     out = ranked.groupBy(group).agg(
-        F.sum(P).alias("total_population"),
+        total_population().alias("total_population"),
+        mean_population().alias("mean_population"),
         F.count(F.lit(1)).alias("row_count"),
         first.alias("_l"),
         F.coalesce(F.sum(F.when(F.col("_page_pos") <= k, F.col(PCT))), F.lit(0.0)).alias("top10_share"),
@@ -175,7 +184,7 @@ def analysis_report(
     return out.select(
         group,
         "total_population",
-        (F.col("total_population") / F.col("row_count")).alias("mean_population"),
+        "mean_population",
         "row_count",
         F.col("_l.country_clean").alias("leader_country"),
         F.col("_l.population_millions").alias("leader_millions"),

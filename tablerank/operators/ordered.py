@@ -71,11 +71,11 @@ def global_size_metrics(
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = (
         ranged.withColumn("_local_dense", F.dense_rank().over(local))
-        .withColumn("_local_sum", F.sum(value).over(running))
+        .withColumn("_local_sum", F.sum(F.col(value).cast("decimal(38,0)")).over(running))
         .withColumn("_local_prev", F.lag(value).over(local))
     )
     summary = ranged.groupBy("_range").agg(
-        F.sum(value).alias("_sum"),
+        F.sum(F.col(value).cast("decimal(38,0)")).alias("_sum"),
         F.count_distinct(value).alias("_ndv"),
         F.max(value).alias("_first"),
         F.min(value).alias("_last"),
@@ -89,7 +89,7 @@ def global_size_metrics(
             "_range",
             "_prev_last",
             "_shared",
-            F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_sum_before"),
+            F.coalesce(F.sum("_sum").over(before), F.lit(0).cast("decimal(38,0)")).alias("_sum_before"),
             (
                 F.coalesce(F.sum("_ndv").over(before), F.lit(0))
                 - F.coalesce(F.sum("_shared").over(before), F.lit(0))
@@ -102,6 +102,6 @@ def global_size_metrics(
     return rows.select(
         *df.columns,
         (F.col("_ndv_before") + F.col("_local_dense") - F.col("_shared")).cast("long").alias("global_dense_rank"),
-        (F.col("_sum_before") + F.col("_local_sum")).cast("long").alias("running_population"),
+        (F.col("_sum_before") + F.col("_local_sum")).try_cast("long").alias("running_population"),
         (F.coalesce(F.col("_local_prev"), F.col("_prev_last")) - F.col(value)).cast("long").alias("gap_to_previous"),
     )

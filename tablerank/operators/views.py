@@ -92,9 +92,10 @@ def with_selection_metrics(selection: DataFrame, partition: Sequence[str]) -> Da
     """Share of the selection total, running total in billions and the detail flag."""
     whole = Window.partitionBy(*partition)
     running = Window.partitionBy(*partition).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    p = F.col(P).cast("double")
     return (
-        selection.withColumn("share_of_selection", F.col(P) / F.sum(P).over(whole))
-        .withColumn("cumulative_pop", F.sum(P).over(running) / F.lit(1e9))
+        selection.withColumn("share_of_selection", p / F.sum(p).over(whole))
+        .withColumn("cumulative_pop", F.sum(p).over(running) / F.lit(1e9))
         .withColumn("in_detail", F.col("position") <= DETAIL_ROWS)
     )
 
@@ -112,8 +113,11 @@ def dashboard_selection(
 
 def share_by_name(selection: DataFrame, group: str = "run_id") -> DataFrame:
     """Each name's share of its selection's total; equal names are summed, null is one name."""
-    per_name = selection.groupBy(group, "country_clean").agg(F.sum(P).alias("population"))
-    return per_name.withColumn("share", F.col("population") / F.sum("population").over(Window.partitionBy(group)))
+    per_name = selection.groupBy(group, "country_clean").agg(
+        F.try_sum(P).alias("population"), F.sum(F.col(P).cast("double")).alias("_population")
+    )
+    share = F.col("_population") / F.sum("_population").over(Window.partitionBy(group))
+    return per_name.withColumn("share", share).drop("_population")
 
 
 def class_counts_present(selection: DataFrame, group: str = "run_id") -> DataFrame:
@@ -130,8 +134,9 @@ def hierarchy(selection: DataFrame, group: str = "run_id") -> DataFrame:
     nodes = named.groupingSets(
         [[group, "continent"], [group, "continent", "country_clean"]], group, "continent", "country_clean"
     ).agg(
-        F.sum(P).alias("population"),
-        F.sum(F.col(P) * F.col("population_millions")).alias("_weighted"),
+        F.try_sum(P).alias("population"),
+        F.sum(F.col(P).cast("double")).alias("_population"),
+        F.sum(F.col(P).cast("double") * F.col("population_millions")).alias("_weighted"),
         F.grouping_id().alias("_gid"),
     )
     return nodes.select(
@@ -140,12 +145,12 @@ def hierarchy(selection: DataFrame, group: str = "run_id") -> DataFrame:
         "continent",
         "country_clean",
         "population",
-        F.try_divide(F.col("_weighted"), F.col("population").cast("double")).alias("weighted_millions"),
+        F.try_divide(F.col("_weighted"), F.col("_population")).alias("weighted_millions"),
     )
 
 
 def category_by_continent(view: DataFrame, group: str = "run_id") -> DataFrame:
     """Rows and population per continent and size class."""
     return view.groupBy(group, "continent", "population_category").agg(
-        F.count(F.lit(1)).alias("row_count"), F.sum(P).alias("population")
+        F.count(F.lit(1)).alias("row_count"), F.try_sum(P).alias("population")
     )
