@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablerank.jobs.records import ENRICHED_ROWS_SQL
 from tablerank.operators import lookup, records, views
 from tablerank.presets import ALL_CONTINENTS, DEFAULT_TOP_N
 from tablerank.sources import tables
@@ -123,3 +124,99 @@ def continent_top_n(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataF
 def category_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows and population per run, continent and size class."""
     return views.category_by_continent(prepare_view(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the dashboard queries return.
+# ---------------------------------------------------------------------------
+
+# CTEs ending in ``view`` (prepare_view's rows) and ``selection`` (top 20 per run, all continents).
+_VIEW_SQL = f"""{ENRICHED_ROWS_SQL},
+lookup AS (SELECT country AS country_clean, min(continent) AS continent FROM country_continents GROUP BY 1),
+view AS (
+  SELECT e.run_id, e.rank, e.country_clean, e.population_numeric, e.percentage_numeric, e.population_millions,
+         e.population_category, coalesce(l.continent, 'Other') AS continent,
+         RANK() OVER (PARTITION BY e.run_id ORDER BY e.population_numeric DESC, e.rank) AS view_position
+  FROM enriched e LEFT JOIN lookup l ON l.country_clean = e.country_clean
+),
+positioned AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY population_numeric DESC, rank,
+                               country_clean NULLS LAST, percentage_numeric DESC NULLS LAST) AS position
+  FROM view
+),
+selection AS (
+  SELECT *,
+    CAST(population_numeric AS DOUBLE)
+      / sum(CAST(population_numeric AS DOUBLE)) OVER (PARTITION BY run_id) AS share_of_selection,
+    sum(CAST(population_numeric AS DOUBLE)) OVER (PARTITION BY run_id ORDER BY position
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / 1e9 AS cumulative_pop,
+    position <= 15 AS in_detail
+  FROM positioned WHERE position <= 20
+)"""
+
+PREPARE_VIEW_SQL = f"""{_VIEW_SQL}
+SELECT * FROM view"""
+
+GROUP_FILTER_SQL = PREPARE_VIEW_SQL
+
+LOOKUP_WITH_DEFAULT_SQL = f"""{_VIEW_SQL}
+SELECT DISTINCT country_clean, continent FROM view WHERE country_clean IS NOT NULL"""
+
+SORT_BY_MEASURE_SQL = f"""{_VIEW_SQL}
+SELECT run_id, rank, country_clean, population_numeric, view_position AS sort_position FROM view"""
+
+DASHBOARD_VIEW_SQL = f"""{_VIEW_SQL}
+SELECT run_id, position, country_clean, continent, population_numeric, population_millions, percentage_numeric,
+       population_category, share_of_selection, cumulative_pop, in_detail
+FROM selection"""
+
+FILTERED_TOP_N_SQL = f"""{_VIEW_SQL}
+SELECT run_id, position, rank, country_clean, continent, population_numeric FROM selection"""
+
+CHART_SERIES_SQL = f"""{_VIEW_SQL}
+SELECT run_id, position, country_clean, population_millions FROM selection"""
+
+SELECTION_RUNNING_TOTAL_SQL = f"""{_VIEW_SQL}
+SELECT run_id, position, country_clean, cumulative_pop FROM selection"""
+
+SHARE_OF_SELECTION_SQL = f"""{_VIEW_SQL}
+SELECT run_id, country_clean, TRY_CAST(sum(population_numeric) AS BIGINT) AS population,
+       sum(CAST(population_numeric AS DOUBLE))
+         / sum(sum(CAST(population_numeric AS DOUBLE))) OVER (PARTITION BY run_id) AS share
+FROM selection GROUP BY run_id, country_clean"""
+
+SELECTION_CATEGORY_COUNTS_SQL = f"""{_VIEW_SQL}
+SELECT run_id, population_category, count(*) AS row_count FROM selection GROUP BY ALL"""
+
+_HIERARCHY_SQL = f"""{_VIEW_SQL},
+named AS (SELECT * FROM selection WHERE country_clean IS NOT NULL AND country_clean <> ''),
+nodes AS (
+  SELECT run_id, 'continent' AS level, continent, CAST(NULL AS VARCHAR) AS country_clean,
+         TRY_CAST(sum(population_numeric) AS BIGINT) AS population,
+         sum(CAST(population_numeric AS DOUBLE) * population_millions)
+           / sum(CAST(population_numeric AS DOUBLE)) AS weighted_millions
+  FROM named GROUP BY run_id, continent
+  UNION ALL
+  SELECT run_id, 'country', continent, country_clean,
+         TRY_CAST(sum(population_numeric) AS BIGINT),
+         sum(CAST(population_numeric AS DOUBLE) * population_millions) / sum(CAST(population_numeric AS DOUBLE))
+  FROM named GROUP BY run_id, continent, country_clean
+)"""
+
+HIERARCHY_ROLLUP_SQL = f"""{_HIERARCHY_SQL}
+SELECT run_id, level, continent, country_clean, population FROM nodes"""
+
+HIERARCHY_WEIGHTED_MEAN_SQL = f"""{_HIERARCHY_SQL}
+SELECT run_id, level, continent, country_clean, weighted_millions FROM nodes"""
+
+CONTINENT_TOP_N_SQL = f"""{_VIEW_SQL}
+SELECT run_id, continent, position, rank, country_clean, population_numeric FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY run_id, continent ORDER BY population_numeric DESC, rank,
+                               country_clean NULLS LAST, percentage_numeric DESC NULLS LAST) AS position
+  FROM view
+) WHERE position <= 5"""
+
+CATEGORY_BY_CONTINENT_SQL = f"""{_VIEW_SQL}
+SELECT run_id, continent, population_category, count(*) AS row_count,
+       TRY_CAST(sum(population_numeric) AS BIGINT) AS population
+FROM view GROUP BY ALL"""

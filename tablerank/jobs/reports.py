@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerank.functions import display
-from tablerank.jobs.records import transform_records
+from tablerank.jobs.records import ENRICHED_ROWS_SQL, transform_records
 from tablerank.operators import aggregates
 
 
@@ -72,3 +72,107 @@ def kpi_card_text(kpis: DataFrame, group: str = "run_id") -> DataFrame:
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard cards per run: total, mean, top-ten share by size, count."""
     return kpi_card_text(aggregates.kpi_figures(transform_records(spark, data_dir)))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the report queries return.
+# ---------------------------------------------------------------------------
+
+
+_STAT_COLUMNS = ("population_numeric", "percentage_numeric", "population_millions")
+
+
+def _stat_select(name: str, expr: str) -> str:
+    values = ", ".join(f"CAST({expr.format(c=c)} AS DOUBLE) AS {c}" for c in _STAT_COLUMNS)
+    return f"SELECT run_id, '{name}' AS statistic, {values} FROM enriched GROUP BY run_id"
+
+
+SUMMARY_STATISTICS_SQL = f"""{ENRICHED_ROWS_SQL}
+""" + "\nUNION ALL\n".join(
+    _stat_select(name, expr)
+    for name, expr in (
+        ("count", "count({c})"),
+        ("mean", "avg(CAST({c} AS DOUBLE))"),
+        ("std", "stddev_samp(CAST({c} AS DOUBLE))"),
+        ("min", "min({c})"),
+        ("25%", "quantile_cont(CAST({c} AS DOUBLE), 0.25)"),
+        ("50%", "quantile_cont(CAST({c} AS DOUBLE), 0.5)"),
+        ("75%", "quantile_cont(CAST({c} AS DOUBLE), 0.75)"),
+        ("max", "max({c})"),
+    )
+)
+
+# CTE ``ordered``: enriched rows with their positions in page order and in size order.
+_ORDERED_SQL = f"""{ENRICHED_ROWS_SQL},
+ordered AS (
+  SELECT *,
+    ROW_NUMBER() OVER (PARTITION BY run_id
+      ORDER BY rank, population_numeric DESC, percentage_numeric DESC NULLS LAST, country_clean NULLS LAST) AS page_pos,
+    ROW_NUMBER() OVER (PARTITION BY run_id
+      ORDER BY population_numeric DESC, rank, percentage_numeric DESC NULLS LAST) AS size_pos
+  FROM enriched
+)"""
+
+KPI_TOTALS_SQL = f"""{ENRICHED_ROWS_SQL}
+SELECT run_id, TRY_CAST(sum(population_numeric) AS BIGINT) AS total_population,
+       avg(CAST(population_numeric AS DOUBLE)) AS mean_population, count(*) AS country_count
+FROM enriched GROUP BY run_id"""
+
+TOP_K_SHARE_SQL = f"""{_ORDERED_SQL}
+SELECT run_id,
+       coalesce(sum(percentage_numeric) FILTER (WHERE page_pos <= 10), 0.0) AS share_page_order,
+       coalesce(sum(percentage_numeric) FILTER (WHERE size_pos <= 10), 0.0) AS share_size_order
+FROM ordered GROUP BY run_id"""
+
+LEADER_SQL = f"""{_ORDERED_SQL}
+SELECT run_id, country_clean AS leader_country, population_millions AS leader_millions, rank AS leader_rank
+FROM ordered WHERE page_pos = 1"""
+
+CATEGORY_DISTRIBUTION_SQL = f"""{ENRICHED_ROWS_SQL},
+labels AS (
+  SELECT * FROM (VALUES ('Pequeño', 1), ('Mediano', 2), ('Grande', 3), ('Muy Grande', 4), ('Mega Poblado', 5))
+    AS t(population_category, bin_order)
+),
+counts AS (SELECT run_id, population_category, count(*) AS n FROM enriched GROUP BY ALL)
+SELECT r.run_id, l.population_category, CAST(l.bin_order AS INTEGER) AS bin_order,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS row_count
+FROM (SELECT DISTINCT run_id FROM enriched) r CROSS JOIN labels l
+LEFT JOIN counts c ON c.run_id = r.run_id AND c.population_category = l.population_category"""
+
+_REPORT_SQL = f"""{_ORDERED_SQL},
+report AS (
+  SELECT run_id,
+    TRY_CAST(sum(population_numeric) AS BIGINT) AS total_population,
+    avg(CAST(population_numeric AS DOUBLE)) AS mean_population,
+    count(*) AS row_count,
+    max(country_clean) FILTER (WHERE page_pos = 1) AS leader_country,
+    max(population_millions) FILTER (WHERE page_pos = 1) AS leader_millions,
+    coalesce(sum(percentage_numeric) FILTER (WHERE page_pos <= 10), 0.0) AS top10_share,
+    count(*) FILTER (WHERE population_category = 'Pequeño') AS n_pequeno,
+    count(*) FILTER (WHERE population_category = 'Mediano') AS n_mediano,
+    count(*) FILTER (WHERE population_category = 'Grande') AS n_grande,
+    count(*) FILTER (WHERE population_category = 'Muy Grande') AS n_muy_grande,
+    count(*) FILTER (WHERE population_category = 'Mega Poblado') AS n_mega_poblado
+  FROM ordered GROUP BY run_id
+)"""
+
+ANALYSIS_REPORT_SQL = f"""{_REPORT_SQL}
+SELECT * FROM report"""
+
+FORMAT_METRICS_SQL = f"""{_REPORT_SQL}
+SELECT run_id,
+       printf('%.2fB', CAST(total_population AS DOUBLE) / 1e9) AS total_text,
+       printf('%.1fM', mean_population / 1e6) AS mean_text,
+       printf('%.1f%%', top10_share) AS top10_text,
+       format('{{:,}}', total_population) AS total_grouped,
+       printf('%.2f', leader_millions) AS leader_text
+FROM report"""
+
+KPI_CARDS_SQL = f"""{_ORDERED_SQL}
+SELECT run_id,
+       printf('%.2fB', CAST(TRY_CAST(sum(population_numeric) AS BIGINT) AS DOUBLE) / 1e9) AS total_card,
+       'En ' || count(*) || ' países' AS subtitle,
+       printf('%.1fM', avg(CAST(population_numeric AS DOUBLE)) / 1e6) AS mean_card,
+       printf('%.1f%%', coalesce(sum(percentage_numeric) FILTER (WHERE size_pos <= 10), 0.0)) AS top10_card,
+       CAST(count(*) AS VARCHAR) AS count_card
+FROM ordered GROUP BY run_id"""
