@@ -45,3 +45,19 @@ def export_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     table = output_folder(spark, "export_records")
     ingest_export_files(spark, tables.export_files(spark, data_dir), table)
     return ingested_records(spark, table)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the suffix rule returns.
+# ---------------------------------------------------------------------------
+
+SCAN_BY_EXTENSION_SQL = """WITH named AS (
+  SELECT path, regexp_extract(regexp_extract(path, '([^/]*)$', 1), '(\\.[^.]*)$', 1) AS suffix FROM export_files
+),
+chosen AS (
+  SELECT path, suffix,
+         CASE suffix WHEN '.csv' THEN 'csv' WHEN '.xlsx' THEN 'excel' WHEN '.xls' THEN 'excel'
+                     WHEN '.parquet' THEN 'parquet' END AS reader
+  FROM named
+)
+SELECT path, suffix, reader, CASE WHEN reader IS NULL THEN 'unsupported_suffix' END AS error FROM chosen"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerank.functions import urls
+from tablerank.jobs.records import ENRICHED_ROWS_SQL, typed_rows_sql
 from tablerank.operators import history, ordered, records
 from tablerank.sources import tables
 
@@ -107,3 +108,86 @@ def approx_distinct_countries(spark: SparkSession, data_dir: str, rsd: float = 0
         F.count(F.lit(1)).alias("row_count"),
         F.approx_count_distinct("country_clean", rsd).alias("distinct_countries"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the run, snapshot and history queries return.
+# ---------------------------------------------------------------------------
+
+_AUTHORITY_SQL = "regexp_extract(url, '^[^/]*//([^/?#]*)', 1)"
+_HOST_SQL = f"lower(regexp_replace(regexp_replace({_AUTHORITY_SQL}, '^.*@', ''), ':[0-9]*$', ''))"
+_LENIENT_REASON_SQL = f"""CASE WHEN NOT starts_with(url, 'https://') THEN 'not_https'
+       WHEN NOT (contains({_AUTHORITY_SQL}, 'atlaswiki.example') OR contains({_AUTHORITY_SQL}, 'en.atlaswiki.example'))
+         THEN 'domain_not_allowed' END"""
+_STRICT_REASON_SQL = f"""CASE WHEN NOT starts_with(url, 'https://') THEN 'not_https'
+       WHEN NOT ({_HOST_SQL} IN ('atlaswiki.example', 'en.atlaswiki.example')
+                 OR ends_with({_HOST_SQL}, '.atlaswiki.example') OR ends_with({_HOST_SQL}, '.en.atlaswiki.example'))
+         THEN 'domain_not_allowed' END"""
+
+URL_ALLOWLIST_SQL = f"""SELECT run_id, url, ({_LENIENT_REASON_SQL}) IS NULL AS allowed, {_LENIENT_REASON_SQL} AS reason
+FROM scrape_runs"""
+
+URL_HOST_ALLOWLIST_SQL = f"""SELECT run_id, url, CASE WHEN starts_with(url, 'https://') THEN {_HOST_SQL} END AS host,
+       ({_STRICT_REASON_SQL}) IS NULL AS allowed, {_STRICT_REASON_SQL} AS reason
+FROM scrape_runs"""
+
+RUN_METADATA_SQL = f"""WITH {typed_rows_sql("(SELECT DISTINCT * FROM scraped_rows)")},
+counts AS (
+  SELECT run_id, count(*) AS total_records, count(*) FILTER (WHERE population_numeric > 0) AS valid_records,
+         max(rank) AS max_rank
+  FROM typed GROUP BY run_id
+)
+SELECT r.run_id, r.status, r.started_at, r.extraction_seconds, r.transformation_seconds,
+       coalesce(c.total_records, 0) AS total_records, coalesce(c.valid_records, 0) AS valid_records,
+       coalesce(c.total_records - c.valid_records, 0) AS invalid_records,
+       ({_LENIENT_REASON_SQL.replace("url", "r.url")}) IS NULL AS url_allowed,
+       coalesce(r.max_records IS NOT NULL AND c.max_rank > r.max_records, false) AS over_limit
+FROM scrape_runs r LEFT JOIN counts c USING (run_id)"""
+
+SNAPSHOT_DEDUP_SQL = """SELECT snapshot_id, url,
+       first_value(snapshot_id) OVER version AS canonical_snapshot_id,
+       snapshot_id <> first_value(snapshot_id) OVER version AS is_duplicate,
+       count(*) OVER (PARTITION BY url, html) AS version_count
+FROM page_snapshots WHERE html IS NOT NULL
+WINDOW version AS (PARTITION BY url, html ORDER BY fetched_at, snapshot_id
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+
+LATEST_SNAPSHOT_PER_URL_SQL = """SELECT url, arg_max(snapshot_id, (fetched_at, snapshot_id)) AS snapshot_id,
+       max(fetched_at) AS fetched_at, count(*) AS snapshot_count
+FROM page_snapshots WHERE http_status = 200 AND html IS NOT NULL GROUP BY url"""
+
+# CTE ``current``: the latest valid named row per page and country.
+_CURRENT_SQL = f"""{ENRICHED_ROWS_SQL},
+current AS (
+  SELECT page_url, country_clean, run_id, rank, population_numeric, percentage_numeric, extracted_at FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY page_url, country_clean
+      ORDER BY extracted_at DESC, run_id DESC, rank, population_numeric DESC, percentage_numeric DESC NULLS LAST) AS pick
+    FROM valid WHERE country_clean IS NOT NULL AND country_clean <> ''
+  ) WHERE pick = 1
+)"""
+
+CURRENT_POPULATION_UPSERT_SQL = f"""{_CURRENT_SQL}
+SELECT * FROM current"""
+
+COUNTRY_POPULATION_HISTORY_SQL = f"""{ENRICHED_ROWS_SQL},
+per_run AS (
+  SELECT page_url, country_clean, run_id,
+         arg_min(population_numeric, (rank, -population_numeric, extracted_at)) AS population_numeric,
+         arg_min(extracted_at, (rank, -population_numeric, extracted_at)) AS extracted_at
+  FROM valid WHERE country_clean IS NOT NULL AND country_clean <> ''
+  GROUP BY page_url, country_clean, run_id
+)
+SELECT page_url, country_clean, run_id, extracted_at, population_numeric,
+       LAG(population_numeric) OVER w AS previous_population,
+       population_numeric - LAG(population_numeric) OVER w AS change
+FROM per_run
+WINDOW w AS (PARTITION BY page_url, country_clean ORDER BY extracted_at, run_id)"""
+
+WHOLE_TABLE_RUNNING_METRICS_SQL = f"""{_CURRENT_SQL}
+SELECT page_url, country_clean, population_numeric,
+       DENSE_RANK() OVER (ORDER BY population_numeric DESC) AS global_dense_rank,
+       TRY_CAST(sum(population_numeric) OVER (ORDER BY population_numeric DESC, page_url, country_clean
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_population,
+       LAG(population_numeric) OVER (ORDER BY population_numeric DESC, page_url, country_clean)
+         - population_numeric AS gap_to_previous
+FROM current"""

@@ -71,3 +71,11 @@ def ingest_scraped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = tables.scrape_runs(spark, data_dir)
     streams.run_until_caught_up(streams.ingest_stream(source, runs, root, checkpoint))
     return streams.ingested_rows(spark, root)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the final content of the ingested records table.
+# ---------------------------------------------------------------------------
+
+INGEST_SCRAPED_ROWS_SQL = """SELECT DISTINCT * FROM scraped_rows
+WHERE run_id IN (SELECT run_id FROM scrape_runs)"""

@@ -68,9 +68,11 @@ def global_size_metrics(
     ranged = df.orderBy(*order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
 
     local = Window.partitionBy("_range").orderBy(*order)
+    # Dense rank counts distinct values only, so its window orders by the value alone.
+    by_value = Window.partitionBy("_range").orderBy(F.col(value).desc())
     running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = (
-        ranged.withColumn("_local_dense", F.dense_rank().over(local))
+        ranged.withColumn("_local_dense", F.dense_rank().over(by_value))
         .withColumn("_local_sum", F.sum(F.col(value).cast("decimal(38,0)")).over(running))
         .withColumn("_local_prev", F.lag(value).over(local))
     )
