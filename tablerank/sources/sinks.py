@@ -57,6 +57,10 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv` with the given column names and types."""
     options = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
+    # The reader turns a field equal to ``nullValue`` into null, and ``""`` into
+    # the empty value; a marker no text holds keeps the two apart, so unquoted
+    # empty fields come back null and quoted ones as empty strings.
+    options["nullValue"] = "\u0000"
     return spark.read.schema(schema).options(**options).option("multiLine", "true").option("mode", "FAILFAST").csv(path)
 
 
