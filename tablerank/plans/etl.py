@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from tablerank import schemas
 from tablerank.operators import aggregates, views
+from tablerank.operators.metrics import HOT_GROUP_ROWS
 from tablerank.plans.transform import transform_records
 from tablerank.presets import ALLOWED_DOMAINS, DEFAULT_EXPORT_FORMATS, DEFAULT_MAX_RECORDS, RECORD_FIELDS
 from tablerank.sources import pages as page_ops
@@ -23,9 +24,16 @@ SNAPSHOT_KEYS = ("snapshot_id",)
 EXPORT_REPORT = T.StructType([T.StructField("format", T.StringType()), T.StructField("rows_written", T.LongType())])
 
 
-def enrich_snapshots(records: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
-    """Raw records of stored pages -> enriched rows, with each snapshot as one page run."""
-    return transform_records(records, as_of=as_of, group="snapshot_id", keys=SNAPSHOT_KEYS)
+def enrich_snapshots(
+    records: DataFrame, as_of: dt.datetime | str | None = None, max_records: int | None = DEFAULT_MAX_RECORDS
+) -> DataFrame:
+    """Raw records of stored pages -> enriched rows, with each snapshot as one page run.
+
+    With a record limit a snapshot has at most ``max_records`` rows, so the
+    search for oversized groups (which would parse the pages twice) is skipped.
+    """
+    hot_rows = None if max_records is not None else HOT_GROUP_ROWS
+    return transform_records(records, as_of=as_of, group="snapshot_id", keys=SNAPSHOT_KEYS, hot_rows=hot_rows)
 
 
 def snapshot_enriched_records(
@@ -35,7 +43,7 @@ def snapshot_enriched_records(
     domains: Sequence[str] = ALLOWED_DOMAINS,
 ) -> DataFrame:
     """Enriched rows straight from stored pages: extraction and transformation in one job."""
-    return enrich_snapshots(page_ops.extract_records(snapshots, max_records, domains), as_of)
+    return enrich_snapshots(page_ops.extract_records(snapshots, max_records, domains), as_of, max_records)
 
 
 def export(df: DataFrame, formats: Sequence[str], out: str) -> DataFrame:
@@ -87,7 +95,7 @@ def full_etl_run(
     records = page_ops.cells_to_fields(rows.filter(page_ops.has_record_arity())).select(
         "snapshot_id", "rank", *RECORD_FIELDS
     )
-    enriched = enrich_snapshots(records, as_of)
+    enriched = enrich_snapshots(records, as_of, max_records)
     emitted = records.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("total_records"))
     valid = enriched.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("valid_records"))
     status = (

@@ -135,3 +135,22 @@ def test_results_do_not_depend_on_partitioning(spark, enriched):
     shuffled = transform_records(fixtures.golden_rows(spark).repartition(7), as_of=AS_OF)
     assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, enriched.collect()))
     assert records.valid_records(fixtures.golden_rows(spark)).count() == 50
+
+
+def test_split_groups_match_whole_groups(spark):
+    """Cutting every run into small rank and value ranges gives the same metrics."""
+    import os
+
+    from conftest import data_dir
+    from tablerank.sources import tables
+
+    raw = tables.scraped_rows(spark, data_dir("sf0.001"))
+    raw = raw.unionByName(fixtures.scraped_rows(spark, fixtures.EDGE_ROWS, run_id=-1))
+    whole = transform_records(raw, as_of=AS_OF)
+    split = transform_records(raw, as_of=AS_OF, hot_rows=3, rank_range=4, value_bits=3)
+    assert os.path.isdir(data_dir("sf0.001"))
+    assert sorted(map(_rounded, split.collect())) == sorted(map(_rounded, whole.collect()))
+
+
+def _rounded(row):
+    return tuple(float(f"{v:.10g}") if isinstance(v, float) else v for v in row)
