@@ -40,14 +40,25 @@ PARSED_SCHEMA = T.StructType(
     ]
 )
 
+def spread_for_parsing(pages: DataFrame, key: str = "snapshot_id") -> DataFrame:
+    """Pages spread over at least as many partitions as the cluster has cores.
+
+    Parsing costs far more per byte than moving the page, so when the scan
+    yields fewer partitions than cores (a few large files), pages are
+    hash-partitioned by ``key`` first; a scan that is already wide enough is
+    left as it is and adds no shuffle.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartition(cores, key)
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per page with non-null HTML: whether a data table exists, its
     first seven header texts and every row's data-cell texts."""
-    return (
-        pages.filter(F.col("html").isNotNull())
-        .select(F.col("snapshot_id").cast("long"), "html")
-        .mapInArrow(html_table.parse_arrow_batches, PARSED_SCHEMA)
-    )
+    kept = pages.filter(F.col("html").isNotNull()).select(F.col("snapshot_id").cast("long"), "html")
+    return spread_for_parsing(kept).mapInArrow(html_table.parse_arrow_batches, PARSED_SCHEMA)
 
 
 def table_rows(parsed: DataFrame) -> DataFrame:
