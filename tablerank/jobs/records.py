@@ -6,11 +6,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tablerank import schemas
 from tablerank.functions import numeric, text
 from tablerank.operators import records
+from tablerank.plans.transform import enriched_columns
 from tablerank.plans.transform import transform_records as _transform
-from tablerank.sources import tables
+from tablerank.session import output_folder
+from tablerank.sources import run_table, sinks, tables
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,26 +79,38 @@ def processing_stamp(spark: SparkSession, data_dir: str, as_of: dt.datetime | st
     )
 
 
-def transform_records(spark: SparkSession, data_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
-    """The twenty-column enriched table of every page run."""
+def enriched_rows(spark: SparkSession, data_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """The twenty-column enriched table of every page run, as a lazy DataFrame."""
     return _transform(_raw(spark, data_dir), as_of=as_of)
 
 
+def transform_records(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime | str | None = None, table: str | None = None
+) -> DataFrame:
+    """The enriched table written per run to ``table`` (replacing runs written before) and read back.
+
+    Without ``table`` a new folder under the shared checkpoint folder is used.
+    """
+    root = table or output_folder(spark, "enriched")
+    run_table.write_runs(enriched_rows(spark, data_dir, as_of), root)
+    return run_table.read_runs(spark, root, schemas.enriched_schema(enriched_columns(["run_id", "page_url"])))
+
+
 def cumulative_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running share of world population down each run's page order."""
-    return transform_records(spark, data_dir).select(
+    return enriched_rows(spark, data_dir).select(
         "run_id", "rank", "population_numeric", "percentage_numeric", "cumulative_percentage"
     )
 
 
 def population_dense_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense rank of each valid row by population within its run."""
-    return transform_records(spark, data_dir).select("run_id", "rank", "population_numeric", "relative_rank")
+    return enriched_rows(spark, data_dir).select("run_id", "rank", "population_numeric", "relative_rank")
 
 
 def gap_to_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absolute population difference from the previous valid row in page order."""
-    return transform_records(spark, data_dir).select(
+    return enriched_rows(spark, data_dir).select(
         "run_id", "rank", "population_numeric", "population_diff", "population_diff_millions"
     )
 
@@ -113,9 +129,21 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return invalid.withColumn("reason", records.reject_reason("population_clean"))
 
 
-def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct scraped row that fails validation, with why."""
-    return rejected_rows(_raw(spark, data_dir))
+QUARANTINE = T.StructType(
+    list(schemas.SCRAPED_ROWS.fields)
+    + [T.StructField("population_clean", T.StringType()), T.StructField("reason", T.StringType())]
+)
+
+
+def rejected_rows_quarantine(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Every distinct scraped row that fails validation, with why, written to its own table and read back.
+
+    Without ``table`` a new folder under the shared checkpoint folder is used;
+    writing again to the same table replaces its content.
+    """
+    root = table or output_folder(spark, "quarantine")
+    sinks.publish(rejected_rows(_raw(spark, data_dir)), "parquet", root)
+    return sinks.read_published(spark, "parquet", root, QUARANTINE)
 
 
 # ---------------------------------------------------------------------------

@@ -6,38 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerank.functions import display
-from tablerank.jobs.records import ENRICHED_ROWS_SQL, transform_records
+from tablerank.jobs.records import ENRICHED_ROWS_SQL, enriched_rows
 from tablerank.operators import aggregates
 
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight statistics of population, share and millions per run."""
-    return aggregates.summary_statistics(transform_records(spark, data_dir))
+    return aggregates.summary_statistics(enriched_rows(spark, data_dir))
 
 
 def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, mean and count of valid rows per run."""
-    return aggregates.kpi_totals(transform_records(spark, data_dir))
+    return aggregates.kpi_totals(enriched_rows(spark, data_dir))
 
 
 def top_k_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combined share of the first ten rows in page order and in size order, per run."""
-    return aggregates.top_k_share(transform_records(spark, data_dir))
+    return aggregates.top_k_share(enriched_rows(spark, data_dir))
 
 
 def leader(spark: SparkSession, data_dir: str) -> DataFrame:
     """First valid row of each run in page order."""
-    return aggregates.leader(transform_records(spark, data_dir))
+    return aggregates.leader(enriched_rows(spark, data_dir))
 
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows per size class and run, empty classes included."""
-    return aggregates.category_distribution(transform_records(spark, data_dir))
+    return aggregates.category_distribution(enriched_rows(spark, data_dir))
 
 
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report figures of every run."""
-    return aggregates.analysis_report(transform_records(spark, data_dir))
+    return aggregates.analysis_report(enriched_rows(spark, data_dir))
 
 
 def format_report(report: DataFrame, group: str = "run_id") -> DataFrame:
@@ -71,7 +71,7 @@ def kpi_card_text(kpis: DataFrame, group: str = "run_id") -> DataFrame:
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard cards per run: total, mean, top-ten share by size, count."""
-    return kpi_card_text(aggregates.kpi_figures(transform_records(spark, data_dir)))
+    return kpi_card_text(aggregates.kpi_figures(enriched_rows(spark, data_dir)))
 
 
 # ---------------------------------------------------------------------------

@@ -43,11 +43,15 @@ def _exists(path: str) -> bool:
     return fs.get_file_info(p).type != pafs.FileType.NotFound
 
 
-def write_part(df: DataFrame, root: str, table: str, batch: str) -> None:
-    """Write one batch's rows of ``table`` into its own folder (not yet visible)."""
-    df.withColumn("batch", F.lit(batch)).write.mode("errorifexists").parquet(
-        posixpath.join(root, table, f"batch={batch}")
-    )
+def write_part(df: DataFrame, root: str, table: str, batch: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one batch's rows of ``table`` into its own folder (not yet visible).
+
+    ``partition_by`` names columns that split the batch into sub-folders.
+    """
+    writer = df.withColumn("batch", F.lit(batch)).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(posixpath.join(root, table, f"batch={batch}"))
 
 
 def commit(spark: SparkSession, root: str, batch: str, epoch: int | None = None) -> None:

@@ -99,3 +99,19 @@ def test_export_reports_rows_per_format(spark, scratch_dir, enriched):
     report = {r["format"]: r["rows_written"] for r in etl.export(enriched, ["csv", "json", "csv"], out).collect()}
     assert report == {"csv": enriched.count(), "json": enriched.count()}
     assert etl.export(enriched, [], os.path.join(scratch_dir, "none")).count() == 0
+
+
+def test_enriched_table_replaces_rewritten_runs(spark, scratch_dir):
+    from tablerank.sources import run_table
+
+    root = os.path.join(scratch_dir, "runs")
+    first = transform_records(fixtures.golden_rows(spark, run_id=1).unionByName(
+        fixtures.scraped_rows(spark, fixtures.EDGE_ROWS, run_id=2)), as_of="2026-01-01T00:00:00")
+    run_table.write_runs(first, root)
+    # Run 2 is read again with fewer rows; its earlier rows must disappear.
+    again = transform_records(fixtures.scraped_rows(spark, fixtures.EDGE_ROWS[:4], run_id=2), as_of="2026-01-02T00:00:00")
+    run_table.write_runs(again, root)
+    current = run_table.read_runs(spark, root, SCHEMA)
+    counts = {r["run_id"]: r["count"] for r in current.groupBy("run_id").count().collect()}
+    assert counts == {1: 50, 2: 3}
+    assert {r["processed_at"] for r in current.filter("run_id = 2").collect()} == {"2026-01-02 00:00:00"}
