@@ -26,7 +26,11 @@ def run_bucket(key: str = "run_id", buckets: int = RUN_BUCKETS) -> Column:
 def write_runs(df: DataFrame, root: str, key: str = "run_id") -> str:
     """Add ``df``'s runs to the table at ``root``, replacing those runs' earlier rows; returns the batch id."""
     batch = batch_log.new_batch_id()
-    batch_log.write_part(df.withColumn("run_bucket", run_bucket(key)), root, TABLE, batch, ("run_bucket",))
+    # Range-partitioned by bucket, each task writes into one or two bucket
+    # folders, so a batch has about one file per task rather than one per
+    # task and bucket, and each run's rows stay in one file.
+    tagged = df.withColumn("run_bucket", run_bucket(key)).repartitionByRange("run_bucket", key)
+    batch_log.write_part(tagged, root, TABLE, batch, ("run_bucket",))
     batch_log.commit(df.sparkSession, root, batch)
     return batch
 
