@@ -115,6 +115,12 @@ def hierarchy_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def detail_table(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N, continent: str = ALL_CONTINENTS) -> DataFrame:
+    """The dashboard's detail table per run: the first min(top_n, 15) selected rows under display names."""
+    selection = views.dashboard_selection(prepare_view(spark, data_dir), top_n, continent)
+    return views.detail_rows(selection, top_n)
+
+
 def continent_top_n(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataFrame:
     """The largest rows of every run and continent, computed in one pass."""
     selected = views.top_rows(prepare_view(spark, data_dir), ["run_id", "continent"], top_n)
@@ -220,3 +226,8 @@ CATEGORY_BY_CONTINENT_SQL = f"""{_VIEW_SQL}
 SELECT run_id, continent, population_category, count(*) AS row_count,
        TRY_CAST(sum(population_numeric) AS BIGINT) AS population
 FROM view GROUP BY ALL"""
+
+DETAIL_TABLE_SQL = f"""{_VIEW_SQL}
+SELECT run_id, position, country_clean AS "País", population_millions AS "Población (M)",
+       percentage_numeric AS "% Mundial"
+FROM selection WHERE position <= 15"""

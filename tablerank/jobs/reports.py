@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tablerank.functions import display
 from tablerank.jobs.records import ENRICHED_ROWS_SQL, enriched_rows
-from tablerank.operators import aggregates
+from tablerank.operators import aggregates, views
+from tablerank.presets import DEFAULT_HEAD_ROWS
 
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +41,17 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.analysis_report(enriched_rows(spark, data_dir))
 
 
+def display_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every enriched row under the report's display names: rank, name, millions, share, class."""
+    return enriched_rows(spark, data_dir).select("run_id", *views.display_columns())
+
+
+def head_n(spark: SparkSession, data_dir: str, n: int = DEFAULT_HEAD_ROWS) -> DataFrame:
+    """The report's top table per run: the first n valid rows in page order under display names."""
+    top = aggregates.head_rows(enriched_rows(spark, data_dir), n)
+    return top.select("run_id", "position", *views.display_columns())
+
+
 def format_report(report: DataFrame, group: str = "run_id") -> DataFrame:
     """Headline report figures as display text."""
     return report.select(
@@ -176,3 +188,14 @@ SELECT run_id,
        printf('%.1f%%', coalesce(sum(percentage_numeric) FILTER (WHERE size_pos <= 10), 0.0)) AS top10_card,
        CAST(count(*) AS VARCHAR) AS count_card
 FROM ordered GROUP BY run_id"""
+
+_DISPLAY_SQL = (
+    'rank AS "Ranking", country_clean AS "País", population_millions AS "Población (M)", '
+    'percentage_numeric AS "% Mundial", population_category AS "Categoría"'
+)
+
+DISPLAY_PROJECTION_SQL = f"""{ENRICHED_ROWS_SQL}
+SELECT run_id, {_DISPLAY_SQL} FROM enriched"""
+
+HEAD_N_SQL = f"""{_ORDERED_SQL}
+SELECT run_id, page_pos AS position, {_DISPLAY_SQL} FROM ordered WHERE page_pos <= 10"""

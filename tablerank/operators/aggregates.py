@@ -191,3 +191,15 @@ def analysis_report(
         "top10_share",
         *[F.col(f"_c{i}").alias(n) for i, n in enumerate(names, start=1)],
     )
+
+
+def head_rows(enriched: DataFrame, n: int, group: str = "run_id") -> DataFrame:
+    """The first ``n`` valid rows of each group in page order, with ``position``; never sorted by size.
+
+    The per-group limit runs partially before the shuffle, so only each
+    task's first ``n`` rows per group move.
+    """
+    order = Window.partitionBy(group).orderBy(
+        F.col("rank").asc(), F.col(P).desc(), F.col(PCT).desc_nulls_last(), F.col("country_clean").asc_nulls_last()
+    )
+    return enriched.withColumn("position", F.row_number().over(order).cast("long")).filter(F.col("position") <= n)

@@ -20,6 +20,8 @@ from tablerank.presets import (
     DEFAULT_BINS,
     DEFAULT_TOP_N,
     DETAIL_ROWS,
+    DISPLAY_NAMES,
+    DISPLAY_SOURCES,
     VIEW_REQUIRED_COLUMNS,
     SizeBins,
 )
@@ -154,3 +156,14 @@ def category_by_continent(view: DataFrame, group: str = "run_id") -> DataFrame:
     return view.groupBy(group, "continent", "population_category").agg(
         F.count(F.lit(1)).alias("row_count"), F.try_sum(P).alias("population")
     )
+
+
+def display_columns(names: Sequence[str] = DISPLAY_NAMES, sources: Sequence[str] = DISPLAY_SOURCES) -> list[Column]:
+    """The report's display projection: each source column under its display name."""
+    return [F.col(src).alias(name) for src, name in zip(sources, names)]
+
+
+def detail_rows(selection: DataFrame, top_n: int = DEFAULT_TOP_N, group: str = "run_id") -> DataFrame:
+    """The dashboard's detail table: the first ``min(top_n, 15)`` selected rows, name, millions and share."""
+    shown = display_columns(DISPLAY_NAMES[1:4], DISPLAY_SOURCES[1:4])
+    return selection.filter(F.col("position") <= min(top_n, DETAIL_ROWS)).select(group, "position", *shown)

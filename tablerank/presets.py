@@ -22,6 +22,13 @@ RECORD_FIELDS = ("country", "population", "percentage", "date", "source")
 # Statistics of the summary report, in display order.
 SUMMARY_STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 
+# Display names of the report's top table, in column order: rank, name,
+# millions, share of world, size class.  The dashboard's detail table shows the
+# middle three.
+DISPLAY_NAMES = ("Ranking", "País", "Población (M)", "% Mundial", "Categoría")
+DISPLAY_SOURCES = ("rank", "country_clean", "population_millions", "percentage_numeric", "population_category")
+DEFAULT_HEAD_ROWS = 10
+
 # Dashboard defaults.
 DEFAULT_TOP_N = 20
 DETAIL_ROWS = 15

@@ -38,6 +38,9 @@ CASES = {
     "analysis_report": (reports.analysis_report, reports.ANALYSIS_REPORT_SQL),
     "format_metrics": (reports.format_metrics, reports.FORMAT_METRICS_SQL),
     "kpi_cards": (reports.kpi_cards, reports.KPI_CARDS_SQL),
+    "display_projection": (reports.display_projection, reports.DISPLAY_PROJECTION_SQL),
+    "head_n": (reports.head_n, reports.HEAD_N_SQL),
+    "detail_table": (dashboard.detail_table, dashboard.DETAIL_TABLE_SQL),
     "prepare_view": (dashboard.prepare_view, dashboard.PREPARE_VIEW_SQL),
     "group_filter": (dashboard.group_filter, dashboard.GROUP_FILTER_SQL),
     "lookup_with_default": (dashboard.lookup_with_default, dashboard.LOOKUP_WITH_DEFAULT_SQL),
