@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 import fixtures
 from tablerank import schemas
@@ -184,4 +183,3 @@ def test_page_round_trip(spark):
         ((c or "").strip(), (p or ""), (s or "").strip()) for _, c, p, s in raw
     ]
     assert [r["rank"] for r in got] == list(range(1, len(raw) + 1))
-    assert F is not None
