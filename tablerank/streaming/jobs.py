@@ -10,22 +10,18 @@ from pyarrow import fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import StorageLevel
 from pyspark.sql.streaming import StreamingQuery
 
 from tablerank import schemas
 from tablerank.functions import numeric
-from tablerank.operators import history, records
+from tablerank.operators import aggregates, history, records
 from tablerank.plans.transform import enriched_columns, transform_records
 from tablerank.presets import ALLOWED_DOMAINS, DEFAULT_MAX_RECORDS
-from tablerank.sources import batch_log
+from tablerank.sources import batch_log, raw_log
 from tablerank.sources import pages as page_ops
 from tablerank.sources.workbook_source import filesystem
 
-# Timestamps to the microsecond when rows are fingerprinted.
-_TS_MICROS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-RUN_BUCKETS = 64
-
-
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over a landing folder (or a single landed file).
 
@@ -42,11 +38,6 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
     return reader.parquet(path)
 
 
-def row_fingerprint(columns: Sequence[str]) -> Column:
-    """SHA-256 of a row's values; rows identical in every column share it."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), _TS_MICROS), 256)
-
-
 def run_until_caught_up(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -61,11 +52,13 @@ def _start(df: DataFrame, checkpoint: str, output_mode: str, once: bool, sink: C
     return writer.format("parquet").option("path", path).start()
 
 
-def _committed_sink(root: str, table: str, build: Callable[[DataFrame, str], dict[str, DataFrame]] | None = None):
+def _committed_sink(root: str, table: str, build: Callable[[DataFrame, str, list], dict] | None = None):
     """``foreachBatch`` body that writes a micro-batch once and commits it.
 
-    ``build(batch_df, batch_id)`` returns the parts to write; by default the
-    batch itself is written to ``table``.
+    ``build(batch_df, batch_id, kept)`` returns the parts to write, each a
+    DataFrame or a ``(DataFrame, partition_columns)`` pair; by default the
+    batch itself is written to ``table``.  DataFrames it persists for use by
+    several parts go in ``kept`` and are released after the commit.
     """
 
     def sink(batch: DataFrame, epoch: int) -> None:
@@ -73,10 +66,16 @@ def _committed_sink(root: str, table: str, build: Callable[[DataFrame, str], dic
         if batch_log.epoch_committed(spark, root, epoch):
             return
         batch_id = batch_log.new_batch_id(epoch)
-        parts = build(batch, batch_id) if build else {table: batch}
-        for name, part in parts.items():
-            batch_log.write_part(part, root, name, batch_id)
-        batch_log.commit(spark, root, batch_id, epoch)
+        kept: list[DataFrame] = []
+        try:
+            parts = build(batch, batch_id, kept) if build else {table: batch}
+            for name, part in parts.items():
+                df, partition_by = part if isinstance(part, tuple) else (part, ())
+                batch_log.write_part(df, root, name, batch_id, partition_by)
+            batch_log.commit(spark, root, batch_id, epoch)
+        finally:
+            for df in kept:
+                df.unpersist()
 
     return sink
 
@@ -106,25 +105,21 @@ def extract_records_stream(
 def quality_counts_stream(rows: DataFrame, root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep per-run record counts current; a repeated row never counts twice.
 
-    Repeats are removed with streaming de-duplication on (run, row
-    fingerprint); the counts are a streaming aggregate whose changed runs are
-    appended to the ``counts`` table after every micro-batch.
+    Each micro-batch keeps only rows not stored before (compared with the
+    stored rows of the runs it touches), adds them to the raw log and appends
+    fresh counts of every touched run, computed from all of its stored rows.
+    No row fingerprints are held in streaming state.
     """
-    n = records.population_number()
-    distinct = rows.withColumn("_fp", row_fingerprint(schemas.RAW_COLUMNS)).dropDuplicates(["run_id", "_fp"])
-    counts = distinct.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.count_if(numeric.is_valid_population(n)).alias("valid_records"),
-        F.count_if(n.isNull()).alias("null_population"),
-    )
-    counts = counts.select(
-        "run_id",
-        "total_records",
-        "valid_records",
-        (F.col("total_records") - F.col("valid_records")).alias("invalid_records"),
-        "null_population",
-    )
-    return _start(counts, checkpoint, "update", once, sink=_committed_sink(root, "counts"))
+
+    def build(batch: DataFrame, batch_id: str, kept: list) -> dict:
+        spark = batch.sparkSession
+        stored = raw_log.stored_rows(spark, root, raw_log.touched_runs(batch))
+        new = raw_log.new_rows(batch, stored).persist(StorageLevel.MEMORY_AND_DISK)
+        kept.append(new)
+        counts = aggregates.quality_counts(stored.unionByName(new).drop("_fp"))
+        return {**raw_log.parts(new), "counts": counts}
+
+    return _start(rows, checkpoint, "append", once, sink=_committed_sink(root, "counts", build))
 
 
 COUNTS = T.StructType(
@@ -179,13 +174,6 @@ def current_population_table(spark: SparkSession, root: str) -> DataFrame:
 
 # -- enriched rows, revised per run ----------------------------------------------------
 
-RAW_LOG = T.StructType(list(schemas.SCRAPED_ROWS.fields) + [T.StructField("run_bucket", T.IntegerType())])
-
-
-def _run_bucket() -> Column:
-    return F.pmod(F.xxhash64("run_id"), F.lit(RUN_BUCKETS)).cast("int")
-
-
 def transform_records_stream(
     rows: DataFrame,
     root: str,
@@ -195,26 +183,24 @@ def transform_records_stream(
 ) -> StreamingQuery:
     """Maintain the enriched table as scraped rows land, revising each touched run.
 
-    Every micro-batch appends its raw rows to a raw log, then recomputes the
-    enriched rows of the runs it touched from all their raw rows (read back
-    from the runs' hash buckets only) and appends them under the batch's id.
-    Readers keep, per run, the rows of its latest committed batch, so a run's
-    metrics reflect late rows and repeated rows count once.
+    Every micro-batch adds its new rows to the raw log, then recomputes the
+    enriched rows of the runs it touched from all their stored rows (found
+    through the run index, so only those runs' rows are read) and appends
+    them under the batch's id.  Readers keep, per run, the rows of its latest
+    committed batch, so a run's metrics reflect late rows and repeated rows
+    count once.
     """
     as_of = records.resolve_as_of(as_of)
 
-    def build(batch: DataFrame, batch_id: str) -> dict[str, DataFrame]:
+    def build(batch: DataFrame, batch_id: str, kept: list) -> dict:
         spark = batch.sparkSession
-        fresh = batch.select(schemas.RAW_COLUMNS).distinct().withColumn("run_bucket", _run_bucket()).cache()
-        buckets = [r.run_bucket for r in fresh.select("run_bucket").distinct().collect()]
-        stored = batch_log.read_committed(spark, root, "raw", RAW_LOG).drop("batch")
-        stored = stored.filter(F.col("run_bucket").isin(buckets))
-        touched = fresh.select("run_id").distinct()
-        all_rows = stored.unionByName(fresh).join(touched, "run_id", "left_semi").drop("run_bucket")
-        enriched = transform_records(all_rows, as_of=as_of)
-        return {"raw": fresh, "enriched": enriched}
+        stored = raw_log.stored_rows(spark, root, raw_log.touched_runs(batch))
+        new = raw_log.new_rows(batch, stored).persist(StorageLevel.MEMORY_AND_DISK)
+        kept.append(new)
+        enriched = transform_records(stored.unionByName(new).drop("_fp"), as_of=as_of)
+        return {**raw_log.parts(new), "enriched": enriched}
 
-    return _start(rows, checkpoint, "append", once, sink=_committed_sink(root, "raw", build))
+    return _start(rows, checkpoint, "append", once, sink=_committed_sink(root, "enriched", build))
 
 
 def enriched_table(spark: SparkSession, root: str) -> DataFrame:
@@ -231,19 +217,25 @@ QUARANTINE = T.StructType(list(schemas.SCRAPED_ROWS.fields) + [T.StructField("re
 def ingest_stream(rows: DataFrame, runs: DataFrame, root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Load landed rows once each; rows of unknown runs go to a quarantine table.
 
-    Repeats are dropped by streaming de-duplication on the row fingerprint;
-    each micro-batch is split by a semi/anti join with the runs table and both
-    parts are committed together.
+    Each micro-batch keeps only rows not stored before (compared with the
+    stored rows of the runs it touches, not with state that grows with the
+    table), splits them by a semi/anti join with the runs table, and commits
+    both parts with the raw log in one batch.
     """
-    distinct = rows.withColumn("_fp", row_fingerprint(schemas.RAW_COLUMNS)).dropDuplicates(["run_id", "_fp"]).drop("_fp")
     known_runs = runs.select("run_id").distinct()
 
-    def build(batch: DataFrame, batch_id: str) -> dict[str, DataFrame]:
-        known = batch.join(known_runs, "run_id", "left_semi")
-        unknown = batch.join(known_runs, "run_id", "left_anti").withColumn("reason", F.lit("unknown_run"))
-        return {"records": known, "quarantine": unknown}
-
-    return _start(distinct, checkpoint, "append", once, sink=_committed_sink(root, "records", build))
+    def build(batch: DataFrame, batch_id: str, kept: list) -> dict:
+        spark = batch.sparkSession
+        stored = raw_log.stored_rows(spark, root, raw_log.touched_runs(batch))
+        new = raw_log.new_rows(batch, stored).persist(StorageLevel.MEMORY_AND_DISK)
+        kept.append(new)
+        rows_only = new.drop("_fp")
+        known = rows_only.join(known_runs, "run_id", "left_semi")
+        unknown = rows_only.join(known_runs, "run_id", "left_anti").withColumn("reason", F.lit("unknown_run"))
+        # The records table holds the rows, so the log keeps only fingerprints.
+        return {**raw_log.parts(new, keep=("run_id", "_fp")), "records": known, "quarantine": unknown}
+
+    return _start(rows, checkpoint, "append", once, sink=_committed_sink(root, "records", build))
 
 
 def ingested_rows(spark: SparkSession, root: str) -> DataFrame:
