@@ -46,10 +46,11 @@ def spread_for_parsing(pages: DataFrame, key: str = "snapshot_id") -> DataFrame:
     Parsing costs far more per byte than moving the page, so when the scan
     yields fewer partitions than cores (a few large files), pages are
     hash-partitioned by ``key`` first; a scan that is already wide enough is
-    left as it is and adds no shuffle.
+    left as it is and adds no shuffle.  A stream's micro-batches are always
+    spread, since their width is not known when the plan is built.
     """
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= cores:
+    if not pages.isStreaming and pages.rdd.getNumPartitions() >= cores:
         return pages
     return pages.repartition(cores, key)
 

@@ -67,3 +67,14 @@ def test_enriched_runs_are_revised(spark, landing):
     got = streams.enriched_table(spark, out).select(enriched_columns(["run_id", "page_url"]))
     problems = differences(got, con, records.transform_records_sql("2026-03-14 19:03:58"))
     assert not problems, "\n".join(problems)
+
+
+def test_streamed_extraction_equals_batch_extraction(spark):
+    from tablerank.jobs import pages
+    from tablerank.jobs import streams as stream_jobs
+
+    folder = data_dir("sf0.001")
+    streamed = stream_jobs.stream_extract_records(spark, folder)
+    batch = pages.extract_records(spark, folder)
+    assert streamed.count() == batch.count()
+    assert streamed.select(batch.columns).exceptAll(batch).count() == 0
