@@ -50,14 +50,19 @@ def with_clean_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def valid_records(df: DataFrame) -> DataFrame:
-    """Distinct valid raw rows with their cleaned columns.
-
-    The validity filter runs before the de-duplication so only valid rows are
-    shuffled; it depends on the population cell alone, so the order does not
-    change the result.
+def valid_records(df: DataFrame, group: str | None = "run_id") -> DataFrame:
+    """Distinct valid raw rows with their cleaned columns, hash-partitioned by ``group``.
+
+    The validity filter runs before the shuffle so only valid rows move; it
+    depends on the population cell alone, so de-duplicating afterwards gives
+    the same rows.  Partitioning by the page group first lets the
+    de-duplication and any later per-group window or aggregate share that one
+    shuffle; ``group=None`` leaves the partitioning to the de-duplication.
     """
-    return with_clean_columns(distinct_rows(valid_raw(df)))
+    valid = valid_raw(df)
+    if group is not None:
+        valid = valid.repartition(group)
+    return with_clean_columns(distinct_rows(valid))
 
 
 def with_size_class(df: DataFrame, bins: SizeBins = DEFAULT_BINS) -> DataFrame:
