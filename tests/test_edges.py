@@ -104,22 +104,23 @@ def test_half_even_rounding_of_millions(spark):
 
 
 URLS = [
-    ("https://en.wikipedia.org/wiki/X", True, True),
-    ("http://en.wikipedia.org/", False, False),
-    ("HTTPS://en.wikipedia.org/", False, False),
-    ("https://EN.WIKIPEDIA.ORG/", False, True),
-    ("https://wikipedia.org.evil.example/", True, False),
-    ("https://notwikipedia.org/", True, False),
-    ("https://wikipedia.org@evil.example/", True, False),
-    ("https://evil.example/wikipedia.org", False, False),
+    ("https://en.atlaswiki.example/wiki/X", True, True),
+    ("http://en.atlaswiki.example/", False, False),
+    ("HTTPS://en.atlaswiki.example/", False, False),
+    ("https://EN.ATLASWIKI.EXAMPLE/", False, True),
+    ("https://atlaswiki.example.evil.example/", True, False),
+    ("https://notatlaswiki.example/", True, False),
+    ("https://atlaswiki.example@evil.example/", True, False),
+    ("https://evil.example/atlaswiki.example", False, False),
+    ("https://atlaswiki.example:8443/x", True, True),
 ]
 
 
 def test_url_rules(spark):
     df = spark.createDataFrame([(u,) for u, _, _ in URLS], "url string")
     got = df.select(
-        urls.substring_domain_reason("url", ["wikipedia.org"]).isNull().alias("lenient"),
-        urls.host_domain_reason("url", ["wikipedia.org"]).isNull().alias("strict"),
+        urls.substring_domain_reason("url", ["atlaswiki.example"]).isNull().alias("lenient"),
+        urls.host_domain_reason("url", ["atlaswiki.example"]).isNull().alias("strict"),
     ).collect()
     assert [(r["lenient"], r["strict"]) for r in got] == [(a, b) for _, a, b in URLS]
 
