@@ -16,6 +16,7 @@ from collections.abc import Iterator, Sequence
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Rows per sheet, header included, as fixed by the file format.
 MAX_SHEET_ROWS = 1_048_576
@@ -117,6 +118,93 @@ def encode(header: Sequence[str], rows: Sequence[Sequence]) -> bytes:
     return buf.getvalue()
 
 
+_NOT_XML_RE2 = r"[\x00-\x08\x0b-\x1f\x{FFFE}\x{FFFF}]"
+_NOT_XML_CODES = (*range(0, 9), *range(11, 32), 0xFFFE, 0xFFFF)
+
+
+def _sheet_text(text: pa.Array) -> pa.Array:
+    """Text escaped for a sheet cell, column at a time: ``_xHHHH_`` escapes, then XML entities."""
+    text = pc.replace_substring_regex(text, r"_(x[0-9A-Fa-f]{4}_)", r"_x005F_\1")
+    if pc.any(pc.match_substring_regex(text, _NOT_XML_RE2)).as_py():
+        for code in _NOT_XML_CODES:
+            text = pc.replace_substring(text, chr(code), f"_x{code:04X}_")
+    for raw, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+        text = pc.replace_substring(text, raw, entity)
+    return text
+
+
+def _join(*parts) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, "")
+
+
+def _column_cells(values: pa.Array, refs: pa.Array) -> pa.Array:
+    """One ``<c>`` element per value (``""`` for null), built with Arrow kernels."""
+    kind = values.type
+    start = _join('<c r="', refs)
+    if pa.types.is_boolean(kind):
+        cells = _join(start, '" t="b"><v>', pc.cast(pc.cast(values, pa.int8()), pa.string()), "</v></c>")
+    elif pa.types.is_integer(kind) or pa.types.is_floating(kind) or pa.types.is_decimal(kind):
+        text = pc.cast(values, pa.string())
+        cells = _join(start, '"><v>', text, "</v></c>")
+        if pa.types.is_floating(kind):
+            as_text = _join(start, '" t="inlineStr"><is><t xml:space="preserve">', text, "</t></is></c>")
+            cells = pc.if_else(pc.is_finite(values), cells, as_text)
+    else:
+        text = _sheet_text(pc.cast(values, pa.string()))
+        cells = _join(start, '" t="inlineStr"><is><t xml:space="preserve">', text, "</t></is></c>")
+    return pc.fill_null(cells, "")
+
+
+class SheetWriter:
+    """A one-sheet workbook built from Arrow batches, compressed as rows arrive.
+
+    Cell XML is produced a column at a time by Arrow kernels, and only the
+    compressed workbook is held in memory, so a full sheet of a million rows
+    stays small.
+    """
+
+    def __init__(self, header: Sequence[str]) -> None:
+        self.header = list(header)
+        self.letters = [column_letters(i) for i in range(len(self.header))]
+        self.rows = 0
+        self._buffer = io.BytesIO()
+        self._zip = zipfile.ZipFile(self._buffer, "w", zipfile.ZIP_DEFLATED)
+        self._sheet = self._zip.open("xl/worksheets/sheet1.xml", "w", force_zip64=True)
+        cells = "".join(_cell(f"{self.letters[i]}1", name) for i, name in enumerate(self.header))
+        self._put(
+            f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n<worksheet xmlns="{_MAIN_NS}"><sheetData>'
+            f'<row r="1">{cells}</row>'
+        )
+
+    def _put(self, text: str) -> None:
+        self._sheet.write(text.encode("utf-8"))
+
+    def write(self, batch: pa.RecordBatch) -> None:
+        """Append the batch's rows (columns in header order) below the rows written so far."""
+        if batch.num_rows == 0:
+            return
+        if self.rows + 1 + batch.num_rows > MAX_SHEET_ROWS:
+            raise ValueError("too many rows for one sheet")
+        numbers = pc.cast(pa.array(range(self.rows + 2, self.rows + 2 + batch.num_rows), pa.int64()), pa.string())
+        cells = [
+            _column_cells(batch.column(i), _join(letter, numbers)) for i, letter in enumerate(self.letters)
+        ]
+        rows = _join('<row r="', numbers, '">', *cells, "</row>")
+        self._put("".join(rows.to_pylist()))
+        self.rows += batch.num_rows
+
+    def close(self) -> bytes:
+        """The finished workbook's bytes."""
+        self._put("</sheetData></worksheet>")
+        self._sheet.close()
+        self._zip.writestr("[Content_Types].xml", _CONTENT_TYPES)
+        self._zip.writestr("_rels/.rels", _ROOT_RELS)
+        self._zip.writestr("xl/workbook.xml", _WORKBOOK)
+        self._zip.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
+        self._zip.close()
+        return self._buffer.getvalue()
+
+
 def _q(tag: str) -> str:
     return f"{{{_MAIN_NS}}}{tag}"
 

@@ -55,25 +55,29 @@ class _WorkbookWriter(DataSourceArrowWriter):
         part, attempt = (ctx.partitionId(), ctx.attemptNumber()) if ctx else (0, 0)
         fs, root = filesystem(self._staging())
         fs.create_dir(root, recursive=True)
-        staged, pending, book = [], [], 0
+        staged: list[tuple[str, str]] = []
+        sheet: workbook.SheetWriter | None = None
 
-        def flush() -> None:
-            nonlocal pending, book
-            if not pending:
-                return
-            name = f"part-{part:05d}-{book:03d}.xlsx"
+        def flush(sheet: workbook.SheetWriter) -> None:
+            name = f"part-{part:05d}-{len(staged):03d}.xlsx"
             tmp = posixpath.join(root, f"{name}.attempt-{attempt}")
             with fs.open_output_stream(tmp) as out:
-                out.write(workbook.encode(self.columns, pending))
+                out.write(sheet.close())
             staged.append((tmp, name))
-            pending, book = [], book + 1
 
         for batch in iterator:
-            for row in batch.to_pylist():
-                pending.append([row[c] for c in self.columns])
-                if len(pending) >= self.rows_per_book:
-                    flush()
-        flush()
+            start = 0
+            while start < batch.num_rows:
+                if sheet is None:
+                    sheet = workbook.SheetWriter(self.columns)
+                take = min(self.rows_per_book - sheet.rows, batch.num_rows - start)
+                sheet.write(batch.slice(start, take))
+                start += take
+                if sheet.rows >= self.rows_per_book:
+                    flush(sheet)
+                    sheet = None
+        if sheet is not None:
+            flush(sheet)
         return _Staged(staged)
 
     def commit(self, messages: list[_Staged]) -> None:

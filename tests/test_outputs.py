@@ -17,11 +17,13 @@ from tablerank.sources import sinks, workbook
 COLUMNS = enriched_columns(["run_id", "page_url"])
 SCHEMA = schemas.enriched_schema(COLUMNS)
 
-# Made-up awkward text: quotes, commas, a line break, non-ASCII and an empty string.
+# Made-up awkward text: quotes, commas, line breaks, non-ASCII, markup, a control
+# character, a literal escape sequence and an empty string.
 AWKWARD_ROWS = [
     (1, 'Quote "Land", the', "1,000", "1%"),
     (2, "Line\nbreak", "2,000", "2%"),
     (3, "Ñandú 東京", "3,000", ""),
+    (4, "Ctl\x01 _x0041_ & <b>\ttab\r", "4,000", "4%"),
 ]
 
 
