@@ -228,42 +228,53 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     return [_decode_text("".join(t.text or "" for t in si.iter(_q("t")))) for si in root.iter(_q("si"))]
 
 
-def decode(content: bytes) -> tuple[list[str | None], list[tuple[int, list[str | None]]]]:
-    """First sheet of a workbook: header values and ``(sheet_row, values)`` of later rows.
+def _cell_value(c: ET.Element, shared: list[str]) -> str | None:
+    kind = c.get("t", "n")
+    v = c.find(_q("v"))
+    if kind == "inlineStr":
+        is_ = c.find(_q("is"))
+        return _decode_text("".join(t.text or "" for t in is_.iter(_q("t")))) if is_ is not None else ""
+    if kind == "s":
+        return shared[int(v.text)] if v is not None else None
+    if kind == "b":
+        return None if v is None else ("true" if v.text == "1" else "false")
+    if kind == "e":
+        return None
+    return None if v is None or v.text is None else (_decode_text(v.text) if kind == "str" else v.text)
+
+
+def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
+    """``(sheet_row, values)`` of the first sheet, streamed: each row is dropped once read.
 
     Values are text: numbers as written, booleans as ``true``/``false``, blank
     and error cells as None.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared = _shared_strings(z)
-        sheet = z.read(_first_sheet_path(z))
-    rows: list[tuple[int, list[str | None]]] = []
-    for row_no, row in enumerate(ET.fromstring(sheet).iter(_q("row")), start=1):
-        r = int(row.get("r", row_no))
-        values: dict[int, str | None] = {}
-        for col_no, c in enumerate(row.iter(_q("c"))):
-            idx = column_index(c.get("r")) if c.get("r") else col_no
-            kind = c.get("t", "n")
-            v = c.find(_q("v"))
-            if kind == "inlineStr":
-                is_ = c.find(_q("is"))
-                value = _decode_text("".join(t.text or "" for t in is_.iter(_q("t")))) if is_ is not None else ""
-            elif kind == "s":
-                value = shared[int(v.text)] if v is not None else None
-            elif kind == "b":
-                value = None if v is None else ("true" if v.text == "1" else "false")
-            elif kind == "e":
-                value = None
-            else:
-                value = None if v is None or v.text is None else (_decode_text(v.text) if kind == "str" else v.text)
-            values[idx] = value
-        width = max(values) + 1 if values else 0
-        rows.append((r, [values.get(i) for i in range(width)]))
-    if not rows:
+        with z.open(_first_sheet_path(z)) as sheet:
+            row_no = 0
+            for _event, elem in ET.iterparse(sheet, events=("end",)):
+                if elem.tag != _q("row"):
+                    continue
+                row_no += 1
+                r = int(elem.get("r", row_no))
+                values: dict[int, str | None] = {}
+                for col_no, c in enumerate(elem.iter(_q("c"))):
+                    idx = column_index(c.get("r")) if c.get("r") else col_no
+                    values[idx] = _cell_value(c, shared)
+                width = max(values) + 1 if values else 0
+                elem.clear()
+                yield r, [values.get(i) for i in range(width)]
+
+
+def decode(content: bytes) -> tuple[list[str | None], list[tuple[int, list[str | None]]]]:
+    """First sheet of a small workbook: header values and ``(line, values)`` of later rows."""
+    rows = sheet_rows(content)
+    first = next(rows, None)
+    if first is None:
         return [], []
-    header_row, header = rows[0]
-    body = [(r - header_row, vals) for r, vals in rows[1:]]
-    return header, body
+    header_row, header = first
+    return header, [(r - header_row, vals) for r, vals in rows]
 
 
 WORKBOOK_ROWS = pa.schema(
@@ -276,17 +287,32 @@ WORKBOOK_ROWS = pa.schema(
 )
 
 
-def workbook_arrow_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``mapInArrow`` body: ``(path, content)`` -> one row per data row of the first sheet."""
+def workbook_arrow_batches(batches: Iterator[pa.RecordBatch], rows_per_batch: int = 8192) -> Iterator[pa.RecordBatch]:
+    """``mapInArrow`` body: ``(path, content)`` -> one row per data row of the first sheet.
+
+    Rows are streamed out in batches of ``rows_per_batch``, so a full sheet
+    never sits in memory as objects.
+    """
+
+    def empty():
+        return {name: [] for name in WORKBOOK_ROWS.names}
+
     for batch in batches:
-        out = {name: [] for name in WORKBOOK_ROWS.names}
+        out = empty()
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            header, body = decode(content)
-            for line, fields in body:
+            rows = sheet_rows(content)
+            first = next(rows, None)
+            if first is None:
+                continue
+            header_row, header = first
+            for r, fields in rows:
                 out["path"].append(path)
                 out["header"].append(header)
-                out["line"].append(line)
+                out["line"].append(r - header_row)
                 out["fields"].append(fields)
+                if len(out["line"]) >= rows_per_batch:
+                    yield pa.RecordBatch.from_pydict(out, schema=WORKBOOK_ROWS)
+                    out = empty()
         yield pa.RecordBatch.from_pydict(out, schema=WORKBOOK_ROWS)
 
 
