@@ -77,3 +77,33 @@ def test_csv_scan_agrees_with_duckdb(spark, scratch_dir, scale):
     sql = " UNION ALL ".join(f"SELECT * FROM ({p})" for p in parts)
     problems = differences(exports.csv_scan(spark, folder), con, sql)
     assert not problems, "\n".join(problems)
+
+
+def test_export_ingest_skips_loaded_files_and_replaces_changed_ones(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from tablerank.operators import files as file_ops
+    from tablerank.sources import tables
+
+    landed = tables.export_files(spark, os.path.join(data_root(), "sf0.01"))
+    table = os.path.join(scratch_dir, "ingest")
+    first = file_ops.ingest_export_files(spark, landed, table)
+    assert first["new_files"] == landed.count()
+    before = file_ops.ingested_records(spark, table).groupBy("path").count().collect()
+    assert file_ops.ingest_export_files(spark, landed, table)["new_files"] == 0
+
+    # One CSV file lands again with a new time and only its header and first record.
+    path = sorted(r["path"] for r in landed.filter(F.col("path").endswith(".csv")).collect() if r)[0]
+    content = [r["content"] for r in landed.filter(F.col("path") == path).collect()][0]
+    lines = bytes(content).split(b"\n")
+    shorter = b"\n".join(lines[:2]) + b"\n"
+    changed = landed.filter(F.col("path") == path).select(
+        "path",
+        (F.col("modification_time") + F.expr("INTERVAL 1 DAY")).alias("modification_time"),
+        F.lit(len(shorter)).cast("long").alias("length"),
+        F.lit(shorter).alias("content"),
+    )
+    assert file_ops.ingest_export_files(spark, changed, table)["new_files"] == 1
+    after = {r["path"]: r["count"] for r in file_ops.ingested_records(spark, table).groupBy("path").count().collect()}
+    assert after[path] == 1
+    assert {p: n for p, n in after.items() if p != path} == {r["path"]: r["count"] for r in before if r["path"] != path}
