@@ -107,3 +107,44 @@ def test_export_ingest_skips_loaded_files_and_replaces_changed_ones(spark, scrat
     after = {r["path"]: r["count"] for r in file_ops.ingested_records(spark, table).groupBy("path").count().collect()}
     assert after[path] == 1
     assert {p: n for p, n in after.items() if p != path} == {r["path"]: r["count"] for r in before if r["path"] != path}
+
+
+def _json_integral(column: str) -> str:
+    exact = f"TRY_CAST({column} AS DECIMAL(38,10))"
+    return (
+        f"CASE WHEN regexp_matches({column}, {_DECIMAL}) AND {exact} = floor({exact}) "
+        f"AND {exact} BETWEEN -9223372036854775808 AND 9223372036854775807 THEN CAST({exact} AS BIGINT) END"
+    )
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_records_scan_agrees_with_duckdb(spark, scratch_dir, scale):
+    folder = os.path.join(data_root(), scale)
+    files = pq.read_table(os.path.join(folder, "export_files.parquet")).to_pylist()
+    con = duckdb.connect()
+    as_text = ", ".join(f"'{name}': 'VARCHAR'" for name, _ in COLUMNS)
+    parts = []
+    for i, f in enumerate(files):
+        if not f["path"].endswith(".json") or not f["content"]:
+            continue
+        local = os.path.join(scratch_dir, f"{i}.json")
+        with open(local, "wb") as out:
+            out.write(f["content"])
+        source = f"read_json('{local}', format='array', columns={{{as_text}}})"
+        try:
+            con.execute(f"SELECT count(*) FROM {source}").fetchall()
+        except duckdb.Error:
+            continue
+        typed = {
+            "rank": _json_integral("rank"),
+            "population_numeric": _json_integral("population_numeric"),
+            "percentage_numeric": _typed("percentage_numeric", "double"),
+            "population_millions": _typed("population_millions", "double"),
+        }
+        fields = ", ".join(f"{typed.get(name, name)} AS {name}" for name, _ in COLUMNS)
+        path = f["path"].replace("'", "''")
+        parts.append(f"SELECT '{path}' AS path, CAST(row_number() OVER () AS BIGINT) AS line, {fields} FROM {source}")
+    assert parts
+    sql = " UNION ALL ".join(f"SELECT * FROM ({p})" for p in parts)
+    problems = differences(exports.records_scan(spark, folder), con, sql)
+    assert not problems, "\n".join(problems)
