@@ -261,7 +261,13 @@ def daily_volume_stream(
         rows.withWatermark("extracted_at", delay)
         .groupBy(F.window("extracted_at", "1 day"))
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if(numeric.is_valid_population(n)).alias("valid_rows"))
-        .select(F.to_date(F.col("window.start")).alias("day"), "rows", "valid_rows")
+        # Windows start at UTC midnight; the day is taken from epoch seconds so
+        # the session's time zone cannot shift the label.
+        .select(
+            F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window.start")) / 86400).cast("int")).alias("day"),
+            "rows",
+            "valid_rows",
+        )
     )
     return _start(daily, checkpoint, "append", once, path=out)
 
