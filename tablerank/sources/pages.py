@@ -6,8 +6,10 @@ skipping, limiting, filtering short rows and naming fields -- is done by Spark
 expressions.  Filters that do not need the parse (URL rule, missing HTML) are
 applied before it, so rejected pages never reach Python.
 
-Pages are large strings; keep ``spark.sql.execution.arrow.maxRecordsPerBatch``
-modest (a few hundred) so one Arrow batch of pages stays small in the worker.
+Pages are large strings; an Arrow batch of pages is bounded by
+``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by default) as well as
+by its record count, and each input batch yields one output batch, so a
+worker holds a bounded slice of pages however large the corpus.
 """
 
 from __future__ import annotations
