@@ -39,4 +39,8 @@ def read_runs(spark: SparkSession, root: str, schema: T.StructType, key: str = "
     """Current rows: each run's rows from its latest committed batch, with ``schema``'s columns."""
     stored = T.StructType(list(schema.fields) + [T.StructField("run_bucket", T.IntegerType())])
     rows = batch_log.read_committed(spark, root, TABLE, stored)
+    # The commit log is one small record per batch; with a single batch every
+    # row is current and the latest-batch aggregate is not needed.
+    if batch_log.commits(spark, root).limit(2).count() < 2:
+        return rows.select([f.name for f in schema.fields])
     return batch_log.latest_per_key(rows, [key]).select([f.name for f in schema.fields])
