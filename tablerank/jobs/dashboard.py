@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerank.jobs.records import ENRICHED_ROWS_SQL
-from tablerank.operators import lookup, records, views
+from tablerank.operators import lookup, metrics, records, views
 from tablerank.presets import ALL_CONTINENTS, DEFAULT_TOP_N
 from tablerank.sources import tables
 
@@ -15,9 +15,11 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.valid_records(tables.scraped_rows(spark, data_dir))
 
 
-def prepare_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid rows with millions, size class, continent and position by size."""
-    view = views.prepare_view(_valid(spark, data_dir), tables.country_continents(spark, data_dir))
+def _view(spark: SparkSession, data_dir: str, positions: bool = False) -> DataFrame:
+    """The prepared view; with ``positions`` oversized runs are checked for first (one cheap count)."""
+    raw = tables.scraped_rows(spark, data_dir)
+    hot = metrics.hot_groups(raw, "run_id") if positions else None
+    view = views.prepare_view(records.valid_records(raw), tables.country_continents(spark, data_dir), hot=hot)
     return view.select(
         "run_id",
         "rank",
@@ -31,6 +33,11 @@ def prepare_view(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def prepare_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rows with millions, size class, continent and position by size."""
+    return _view(spark, data_dir, positions=True)
+
+
 def group_filter(spark: SparkSession, data_dir: str, continent: str = ALL_CONTINENTS) -> DataFrame:
     """The prepared view restricted to one continent, or whole for 'all'."""
     return views.group_filter(prepare_view(spark, data_dir), continent)
@@ -55,7 +62,7 @@ def dashboard_view(
     spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N, continent: str = ALL_CONTINENTS
 ) -> DataFrame:
     """The dashboard selection of every run with shares, running total and detail flag."""
-    selection = views.dashboard_selection(prepare_view(spark, data_dir), top_n, continent)
+    selection = views.dashboard_selection(_view(spark, data_dir), top_n, continent)
     return selection.select(
         "run_id",
         "position",
@@ -75,7 +82,7 @@ def filtered_top_n(
     spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N, continent: str = ALL_CONTINENTS
 ) -> DataFrame:
     """The top_n largest rows of each run after an optional continent filter."""
-    selected = views.top_rows(views.group_filter(prepare_view(spark, data_dir), continent), ["run_id"], top_n)
+    selected = views.top_rows(views.group_filter(_view(spark, data_dir), continent), ["run_id"], top_n)
     return selected.select("run_id", "position", "rank", "country_clean", "continent", "population_numeric")
 
 
@@ -117,19 +124,19 @@ def hierarchy_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detail_table(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_TOP_N, continent: str = ALL_CONTINENTS) -> DataFrame:
     """The dashboard's detail table per run: the first min(top_n, 15) selected rows under display names."""
-    selection = views.dashboard_selection(prepare_view(spark, data_dir), top_n, continent)
+    selection = views.dashboard_selection(_view(spark, data_dir), top_n, continent)
     return views.detail_rows(selection, top_n)
 
 
 def continent_top_n(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataFrame:
     """The largest rows of every run and continent, computed in one pass."""
-    selected = views.top_rows(prepare_view(spark, data_dir), ["run_id", "continent"], top_n)
+    selected = views.top_rows(_view(spark, data_dir), ["run_id", "continent"], top_n)
     return selected.select("run_id", "continent", "position", "rank", "country_clean", "population_numeric")
 
 
 def category_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows and population per run, continent and size class."""
-    return views.category_by_continent(prepare_view(spark, data_dir))
+    return views.category_by_continent(_view(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------

@@ -154,3 +154,21 @@ def test_split_groups_match_whole_groups(spark):
 
 def _rounded(row):
     return tuple(float(f"{v:.10g}") if isinstance(v, float) else v for v in row)
+
+
+def test_value_range_positions_match_the_window(spark):
+    from conftest import data_dir
+    from tablerank.sources import tables
+
+    raw = tables.scraped_rows(spark, data_dir("sf0.001")).unionByName(
+        fixtures.scraped_rows(spark, fixtures.EDGE_ROWS + [(14, "Tie", "50,000,000", "1%")], run_id=-1)
+    )
+    valid = records.valid_records(raw)
+    lookup = fixtures.continents(spark)
+    plain = views.prepare_view(valid, lookup)
+    every_run = valid.select("run_id").distinct()
+    split = views.prepare_view(valid, lookup, hot=every_run)
+    key = ["run_id", "rank", "country_clean", "population_numeric", "percentage_numeric", "view_position"]
+    assert sorted(map(tuple, split.select(key).collect()), key=repr) == sorted(
+        map(tuple, plain.select(key).collect()), key=repr
+    )
