@@ -7,10 +7,19 @@ from pyspark.sql import functions as F
 
 from tablerank.functions import display
 from tablerank.jobs.records import ENRICHED_ROWS_SQL, enriched_rows
-from tablerank.operators import aggregates, views
+from tablerank.operators import aggregates, metrics, views
+from tablerank.plans.transform import transform_records
+from tablerank.sources import tables
 from tablerank.presets import DEFAULT_HEAD_ROWS
 
 
+def _enriched_and_hot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame | None]:
+    """The enriched rows and the oversized runs (or None), found by one cheap count used for both."""
+    raw = tables.scraped_rows(spark, data_dir)
+    hot = metrics.hot_groups(raw, "run_id")
+    return transform_records(raw, hot_rows=None, hot=hot), hot
+
+
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight statistics of population, share and millions per run."""
     return aggregates.summary_statistics(enriched_rows(spark, data_dir))
@@ -23,7 +32,8 @@ def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combined share of the first ten rows in page order and in size order, per run."""
-    return aggregates.top_k_share(enriched_rows(spark, data_dir))
+    enriched, hot = _enriched_and_hot(spark, data_dir)
+    return aggregates.top_k_share(enriched, hot=hot)
 
 
 def leader(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +48,8 @@ def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report figures of every run."""
-    return aggregates.analysis_report(enriched_rows(spark, data_dir))
+    enriched, hot = _enriched_and_hot(spark, data_dir)
+    return aggregates.analysis_report(enriched, hot=hot)
 
 
 def display_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +94,8 @@ def kpi_card_text(kpis: DataFrame, group: str = "run_id") -> DataFrame:
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard cards per run: total, mean, top-ten share by size, count."""
-    return kpi_card_text(aggregates.kpi_figures(enriched_rows(spark, data_dir)))
+    enriched, hot = _enriched_and_hot(spark, data_dir)
+    return kpi_card_text(aggregates.kpi_figures(enriched, hot=hot))
 
 
 # ---------------------------------------------------------------------------

@@ -76,8 +76,24 @@ def kpi_totals(valid: DataFrame, group: str = "run_id") -> DataFrame:
     )
 
 
-def top_k_share(valid: DataFrame, group: str = "run_id", k: int = TOP_K_SHARE) -> DataFrame:
-    """Summed share of the first ``k`` rows in page order and in size order."""
+def first_k_share(valid: DataFrame, order: Window, k: int, group: str, name: str) -> DataFrame:
+    """Per group, the summed share of the first ``k`` rows in ``order`` (0 when none is non-null).
+
+    Filtering on the row number lets the planner cut every group to ``k``
+    rows before the shuffle (a partial window group limit), so a group of any
+    size sends only ``k`` rows per task across the network.
+    """
+    top = valid.withColumn("_pos", F.row_number().over(order)).filter(F.col("_pos") <= k)
+    return top.groupBy(group).agg(F.coalesce(F.sum(PCT), F.lit(0.0)).alias(name))
+
+
+def split_hot(df: DataFrame, hot: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
+    """``(ordinary, oversized)`` rows, by a broadcast of the bounded set of oversized groups."""
+    flagged = df.join(F.broadcast(hot.select(group, F.lit(True).alias("_hot"))), group, "left")
+    return flagged.filter(F.col("_hot").isNull()).drop("_hot"), flagged.filter(F.col("_hot")).drop("_hot")
+
+
+def _top_k_share_one_pass(valid: DataFrame, group: str, k: int) -> DataFrame:
     ranked = valid.withColumn("_page_pos", F.row_number().over(page_order(group))).withColumn(
         "_size_pos", F.row_number().over(size_order(group))
     )
@@ -87,15 +103,33 @@ def top_k_share(valid: DataFrame, group: str = "run_id", k: int = TOP_K_SHARE) -
     )
 
 
-def kpi_figures(valid: DataFrame, group: str = "run_id", k: int = TOP_K_SHARE) -> DataFrame:
-    """Dashboard card figures in one aggregate: total, mean, count and top-k share by size."""
-    ranked = valid.withColumn("_size_pos", F.row_number().over(size_order(group)))
-    return ranked.groupBy(group).agg(
+def top_k_share(valid: DataFrame, group: str = "run_id", k: int = TOP_K_SHARE, hot: DataFrame | None = None) -> DataFrame:
+    """Summed share of the first ``k`` rows in page order and in size order.
+
+    Ordinary groups are numbered in one pass over their partition; ``hot``
+    groups are cut to ``k`` rows per task before any shuffle.
+    """
+    if hot is None:
+        return _top_k_share_one_pass(valid, group, k)
+    plain, large = split_hot(valid, hot, group)
+    page = first_k_share(large, page_order(group), k, group, "share_page_order")
+    size = first_k_share(large, size_order(group), k, group, "share_size_order")
+    return _top_k_share_one_pass(plain, group, k).unionByName(page.join(size, group))
+
+
+def kpi_figures(valid: DataFrame, group: str = "run_id", k: int = TOP_K_SHARE, hot: DataFrame | None = None) -> DataFrame:
+    """Dashboard card figures: total, mean, count and top-k share by size."""
+    figures = [
         total_population().alias("total_population"),
         mean_population().alias("mean_population"),
         F.count(F.lit(1)).alias("country_count"),
-        F.coalesce(F.sum(F.when(F.col("_size_pos") <= k, F.col(PCT))), F.lit(0.0)).alias("share_size_order"),
-    )
+    ]
+    if hot is None:
+        ranked = valid.withColumn("_size_pos", F.row_number().over(size_order(group)))
+        share = F.coalesce(F.sum(F.when(F.col("_size_pos") <= k, F.col(PCT))), F.lit(0.0)).alias("share_size_order")
+        return ranked.groupBy(group).agg(*figures, share)
+    shares = top_k_share(valid, group, k, hot).select(group, "share_size_order")
+    return valid.groupBy(group).agg(*figures).join(shares, group)
 
 
 def leader(enriched: DataFrame, group: str = "run_id") -> DataFrame:
@@ -167,19 +201,36 @@ def summary_statistics(
 
 
 def analysis_report(
-    enriched: DataFrame, group: str = "run_id", k: int = TOP_K_SHARE, bins: SizeBins = DEFAULT_BINS
+    enriched: DataFrame,
+    group: str = "run_id",
+    k: int = TOP_K_SHARE,
+    bins: SizeBins = DEFAULT_BINS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
-    """The console report per group: totals, mean, count, leader, top-k share and class counts."""
-    ranked = enriched.withColumn("_page_pos", F.row_number().over(page_order(group)))
+    """The console report per group: totals, mean, count, leader, top-k share and class counts.
+
+    One pass with the page-order number for ordinary groups; ``hot`` groups
+    take their top-k share from rows cut to ``k`` per task before the shuffle.
+    """
     first = F.min_by(F.struct("country_clean", "population_millions"), page_order_key())
-    out = ranked.groupBy(group).agg(
+    figures = [
         total_population().alias("total_population"),
         mean_population().alias("mean_population"),
         F.count(F.lit(1)).alias("row_count"),
         first.alias("_l"),
-        F.coalesce(F.sum(F.when(F.col("_page_pos") <= k, F.col(PCT))), F.lit(0.0)).alias("top10_share"),
         *class_counts(enriched, bins),
-    )
+    ]
+    share = F.coalesce(F.sum(F.when(F.col("_page_pos") <= k, F.col(PCT))), F.lit(0.0)).alias("top10_share")
+    if hot is None:
+        ranked = enriched.withColumn("_page_pos", F.row_number().over(page_order(group)))
+        out = ranked.groupBy(group).agg(*figures, share)
+    else:
+        plain, large = split_hot(enriched, hot, group)
+        ranked = plain.withColumn("_page_pos", F.row_number().over(page_order(group)))
+        large_out = large.groupBy(group).agg(*figures).join(
+            first_k_share(large, page_order(group), k, group, "top10_share"), group
+        )
+        out = ranked.groupBy(group).agg(*figures, share).unionByName(large_out)
     names = ["n_pequeno", "n_mediano", "n_grande", "n_muy_grande", "n_mega_poblado"]
     return out.select(
         group,

@@ -24,6 +24,7 @@ def transform_records(
     hot_rows: int | None = metrics.HOT_GROUP_ROWS,
     rank_range: int = metrics.RANK_RANGE,
     value_bits: int = metrics.VALUE_RANGE_BITS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Clean, validate, classify, stamp and rank raw records.
 
@@ -37,9 +38,11 @@ def transform_records(
     gives the same rows.  ``hot_rows=None`` skips the search for oversized
     groups, for inputs whose groups are bounded by construction (a limited
     number of records per page) or expensive to read twice.  ``rank_range``
-    and ``value_bits`` size the pieces an oversized group is cut into.
+    and ``value_bits`` size the pieces an oversized group is cut into.  A
+    caller that has already found the oversized groups passes them as ``hot``.
     """
-    hot = metrics.hot_groups(raw, group, hot_rows) if hot_rows is not None else None
+    if hot is None and hot_rows is not None:
+        hot = metrics.hot_groups(raw, group, hot_rows)
     valid = metrics.partition_by_page(records.valid_raw(raw), group, hot, rank_range)
     valid = records.with_clean_columns(records.distinct_rows(valid))
     valid = records.with_size_class(valid, bins)

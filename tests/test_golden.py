@@ -172,3 +172,15 @@ def test_value_range_positions_match_the_window(spark):
     assert sorted(map(tuple, split.select(key).collect()), key=repr) == sorted(
         map(tuple, plain.select(key).collect()), key=repr
     )
+
+
+def test_report_figures_of_oversized_runs_match(spark):
+    from conftest import data_dir
+    from tablerank.sources import tables
+
+    enriched = transform_records(tables.scraped_rows(spark, data_dir("sf0.001")), as_of=AS_OF).cache()
+    every_run = enriched.select("run_id").distinct()
+    for build in (aggregates.analysis_report, aggregates.top_k_share, aggregates.kpi_figures):
+        plain = build(enriched)
+        split = build(enriched, hot=every_run).select(plain.columns)
+        assert sorted(map(_rounded, split.collect()), key=repr) == sorted(map(_rounded, plain.collect()), key=repr)
