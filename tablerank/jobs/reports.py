@@ -22,7 +22,8 @@ def _enriched_and_hot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight statistics of population, share and millions per run."""
-    return aggregates.summary_statistics(enriched_rows(spark, data_dir))
+    enriched, hot = _enriched_and_hot(spark, data_dir)
+    return aggregates.summary_statistics(enriched, hot=hot)
 
 
 def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:

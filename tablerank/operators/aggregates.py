@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablerank.presets import DEFAULT_BINS, SUMMARY_STATISTICS, TOP_K_SHARE, SizeBins
+from tablerank.session import checkpoint_dir
 
 P = "population_numeric"
 PCT = "percentage_numeric"
@@ -163,28 +164,80 @@ def category_distribution(enriched: DataFrame, group: str = "run_id", bins: Size
     ).select(group, "population_category", F.col("bin_order").cast("int"), F.col("row_count").cast("long"))
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def exact_quartiles(rows: DataFrame, group: str, column: str, name: str) -> DataFrame:
+    """Per group, the interpolated quartiles of ``column`` as array ``name``, without holding a group in one task.
+
+    The non-null values are sorted by ``(group, value)`` over range
+    partitions, checkpointed so the ranges stay fixed, and numbered by range
+    offset plus position within the range; only the rows at the two order
+    statistics around each quartile are kept and interpolated.
+    """
+    checkpoint_dir(rows.sparkSession)
+    values = rows.select(group, F.col(column).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
+    ranged = values.orderBy(group, "_x").withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    counts = ranged.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select(
+        group,
+        "_range",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_n").over(Window.partitionBy(group)).alias("_total"),
+    )
+    local = Window.partitionBy(group, "_range").orderBy("_x")
+    numbered = ranged.withColumn("_local", F.row_number().over(local)).join(counts, [group, "_range"])
+    numbered = numbered.withColumn("_pos", F.col("_before") + F.col("_local") - 1)
+    targets = [(F.col("_total") - 1) * F.lit(q) for q in QUARTILES]
+    wanted = F.lit(False)
+    for t in targets:
+        wanted = wanted | (F.col("_pos") == F.floor(t)) | (F.col("_pos") == F.ceil(t))
+    picked = numbered.filter(wanted)
+    parts = []
+    for t in targets:
+        lo = F.max(F.when(F.col("_pos") == F.floor(t), F.col("_x")))
+        hi = F.max(F.when(F.col("_pos") == F.ceil(t), F.col("_x")))
+        pos = F.max(t)
+        parts.append(F.when(F.ceil(pos) == F.floor(pos), lo).otherwise((F.ceil(pos) - pos) * lo + (pos - F.floor(pos)) * hi))
+    return picked.groupBy(group).agg(F.array(*parts).alias(name))
+
+
 def summary_statistics(
     enriched: DataFrame,
     group: str = "run_id",
     columns: tuple[str, ...] = (P, PCT, "population_millions"),
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max of each column, per group.
 
-    Quartiles are exact (linear interpolation between order statistics), so the
-    aggregate keeps each group's distinct values; groups are single page tables.
+    Quartiles are exact (linear interpolation between order statistics).  For
+    ordinary groups the aggregate keeps each group's distinct values; ``hot``
+    groups get theirs from :func:`exact_quartiles`, which never holds a group
+    in one task.
     """
-    aggs = []
-    for i, c in enumerate(columns):
+
+    def moments(i: int, c: str) -> list[Column]:
         x = F.col(c).cast("double")
-        aggs += [
+        return [
             F.count(x).cast("double").alias(f"count_{i}"),
             F.avg(x).alias(f"mean_{i}"),
             F.stddev_samp(x).alias(f"std_{i}"),
             F.min(x).alias(f"min_{i}"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q_{i}"),
             F.max(x).alias(f"max_{i}"),
         ]
-    stats = enriched.groupBy(group).agg(*aggs)
+
+    quartiles = [F.percentile(F.col(c).cast("double"), F.array(*[F.lit(q) for q in QUARTILES])).alias(f"q_{i}")
+                 for i, c in enumerate(columns)]
+    aggs = [a for i, c in enumerate(columns) for a in moments(i, c)]
+    if hot is None:
+        stats = enriched.groupBy(group).agg(*aggs, *quartiles)
+    else:
+        plain, large = split_hot(enriched, hot, group)
+        large_stats = large.groupBy(group).agg(*aggs)
+        for i, c in enumerate(columns):
+            large_stats = large_stats.join(exact_quartiles(large, group, c, f"q_{i}"), group, "left")
+        stats = plain.groupBy(group).agg(*aggs, *quartiles).unionByName(large_stats)
     fields = {"count": "count_{}", "mean": "mean_{}", "std": "std_{}", "min": "min_{}", "max": "max_{}"}
     rows = []
     for name in SUMMARY_STATISTICS:

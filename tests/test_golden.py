@@ -178,9 +178,21 @@ def test_report_figures_of_oversized_runs_match(spark):
     from conftest import data_dir
     from tablerank.sources import tables
 
-    enriched = transform_records(tables.scraped_rows(spark, data_dir("sf0.001")), as_of=AS_OF).cache()
+    raw = tables.scraped_rows(spark, data_dir("sf0.001")).unionByName(
+        fixtures.scraped_rows(spark, fixtures.EDGE_ROWS, run_id=-1)
+    )
+    enriched = transform_records(raw, as_of=AS_OF).cache()
     every_run = enriched.select("run_id").distinct()
-    for build in (aggregates.analysis_report, aggregates.top_k_share, aggregates.kpi_figures):
-        plain = build(enriched)
-        split = build(enriched, hot=every_run).select(plain.columns)
-        assert sorted(map(_rounded, split.collect()), key=repr) == sorted(map(_rounded, plain.collect()), key=repr)
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")
+    previous = {key: spark.conf.get(key) for key in keys}
+    # Many small sort ranges, so quartile positions cross range borders.
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for build in (aggregates.analysis_report, aggregates.top_k_share, aggregates.kpi_figures, aggregates.summary_statistics):
+            plain = build(enriched)
+            split = build(enriched, hot=every_run).select(plain.columns)
+            assert sorted(map(_rounded, split.collect()), key=repr) == sorted(map(_rounded, plain.collect()), key=repr)
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
