@@ -148,3 +148,31 @@ def test_records_scan_agrees_with_duckdb(spark, scratch_dir, scale):
     sql = " UNION ALL ".join(f"SELECT * FROM ({p})" for p in parts)
     problems = differences(exports.records_scan(spark, folder), con, sql)
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_input_contract_agrees_with_duckdb_headers(spark, scratch_dir, scale):
+    folder = os.path.join(data_root(), scale)
+    files = pq.read_table(os.path.join(folder, "export_files.parquet")).to_pylist()
+    con = duckdb.connect()
+    required = ["country_clean", "population_numeric", "percentage_numeric"]
+    expected = {}
+    for i, f in enumerate(files):
+        if not f["path"].endswith(".csv"):
+            continue
+        if not f["content"]:
+            expected[f["path"]] = (required, False)
+            continue
+        local = os.path.join(scratch_dir, f"{i}.csv")
+        with open(local, "wb") as out:
+            out.write(f["content"])
+        source = (
+            f"read_csv('{local}', header=true, all_varchar=true, null_padding=true, strict_mode=false, "
+            f"quote='\"', escape='\"', delim=',')"
+        )
+        header = [c[0] for c in con.execute(f"SELECT * FROM {source} LIMIT 0").description]
+        rows = con.execute(f"SELECT count(*) FROM {source}").fetchone()[0]
+        missing = [c for c in required if c not in header]
+        expected[f["path"]] = (missing, not missing and rows > 0)
+    got = {r["path"]: (list(r["missing_columns"]), r["passes"]) for r in exports.input_contract(spark, folder).collect()}
+    assert got == expected
