@@ -176,3 +176,54 @@ def test_input_contract_agrees_with_duckdb_headers(spark, scratch_dir, scale):
         expected[f["path"]] = (missing, not missing and rows > 0)
     got = {r["path"]: (list(r["missing_columns"]), r["passes"]) for r in exports.input_contract(spark, folder).collect()}
     assert got == expected
+
+
+def test_dashboard_from_files_agrees_with_duckdb(spark, scratch_dir):
+    folder = os.path.join(data_root(), "sf0.01")
+    files = pq.read_table(os.path.join(folder, "export_files.parquet")).to_pylist()
+    con = duckdb.connect()
+    lookup = os.path.join(folder, "country_continents.parquet")
+    con.execute(f"CREATE VIEW lookup AS SELECT country, min(continent) AS continent FROM read_parquet('{lookup}') GROUP BY 1")
+    parts = []
+    for i, f in enumerate(files):
+        if not f["path"].endswith(".csv") or not f["content"]:
+            continue
+        local = os.path.join(scratch_dir, f"{i}.csv")
+        with open(local, "wb") as out:
+            out.write(f["content"])
+        source = (
+            f"read_csv('{local}', header=true, all_varchar=true, null_padding=true, strict_mode=false, "
+            f"quote='\"', escape='\"', delim=',')"
+        )
+        header = [c[0] for c in con.execute(f"SELECT * FROM {source} LIMIT 0").description]
+        if not {"country_clean", "population_numeric", "percentage_numeric"} <= set(header):
+            continue
+        millions = (
+            _typed("population_millions", "double")
+            if "population_millions" in header
+            else "round_even(CAST(p AS DOUBLE) / 1e6 * 100, 0) / 100"
+        )
+        continent = "nullif(r.continent, '')" if "continent" in header else "coalesce(l.continent, 'Other')"
+        path = f["path"].replace("'", "''")
+        parts.append(
+            f"""SELECT '{path}' AS path, line, country_clean, {continent} AS continent, p AS population_numeric,
+                   {millions} AS population_millions
+            FROM (SELECT *, {_typed("population_numeric", "int_point_zero")} AS p,
+                         row_number() OVER () AS line
+                  FROM (SELECT * REPLACE (nullif(country_clean, '') AS country_clean) FROM {source})) r
+            LEFT JOIN lookup l ON l.country = r.country_clean"""
+        )
+    assert parts
+    rows = " UNION ALL ".join(f"SELECT * FROM ({p})" for p in parts)
+    sql = f"""WITH rows AS ({rows}),
+    top AS (
+      SELECT *, ROW_NUMBER() OVER (PARTITION BY path ORDER BY population_numeric DESC NULLS LAST, line) AS position
+      FROM rows
+    )
+    SELECT path, CAST(position AS BIGINT) AS position, country_clean, continent, population_numeric, population_millions,
+           CAST(population_numeric AS DOUBLE) / sum(CAST(population_numeric AS DOUBLE)) OVER (PARTITION BY path) AS share_of_selection,
+           sum(CAST(population_numeric AS DOUBLE)) OVER (PARTITION BY path ORDER BY position
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / 1e9 AS cumulative_pop
+    FROM top WHERE position <= 20"""
+    problems = differences(exports.dashboard_from_files(spark, folder), con, sql)
+    assert not problems, "\n".join(problems)
