@@ -13,6 +13,9 @@ Layout:
 * ``plans``      -- composite jobs built from the steps above.
 * ``streaming``  -- Structured Streaming versions of the incremental jobs.
 * ``jobs``       -- one ``(spark, data_dir)`` entry point per named query.
+
+``python -m tablerank`` runs the whole scrape job over stored snapshots from
+the command line.
 """
 
 __version__ = "0.1.0"
