@@ -78,3 +78,20 @@ def test_streamed_extraction_equals_batch_extraction(spark):
     batch = pages.extract_records(spark, folder)
     assert streamed.count() == batch.count()
     assert streamed.select(batch.columns).exceptAll(batch).count() == 0
+
+
+def test_daily_volume_days_carry_their_full_counts(spark):
+    from tablerank.jobs import streams as stream_jobs
+
+    folder = data_dir("sf0.001")
+    got = {r["day"]: (r["rows"], r["valid_rows"]) for r in stream_jobs.stream_daily_volume_watermarked(spark, folder).collect()}
+    assert got
+    con = duckdb_tables(folder)
+    sql = f"""WITH {records.typed_rows_sql("scraped_rows")}
+SELECT CAST(timezone('UTC', extracted_at) AS DATE) AS day, count(*) AS n,
+       count(*) FILTER (WHERE population_numeric > 0) AS valid
+FROM typed GROUP BY 1"""
+    expected = {d: (n, v) for d, n, v in con.execute(sql).fetchall()}
+    # Days still inside the watermark delay are not emitted yet; every emitted day is complete.
+    assert set(got) <= set(expected)
+    assert all(got[d] == expected[d] for d in got)
