@@ -47,23 +47,27 @@ def _windows(rows: DataFrame, key: str, length: int) -> DataFrame:
     """``key``, ``position``, ``template`` (hash) and ``slots`` of every window of ``length`` words."""
     split = rows.select(key, _words("text").alias("words")).filter(F.size("words") >= length)
     # One struct that later steps refer to more than once, so it is computed once per text.
+    slots = F.transform("words", lambda w: F.when(_is_number(w) | _is_marked(w), w))
     typed = split.select(
         key,
         F.struct(
             F.transform(
-                "words", lambda w: F.when(_is_number(w), "0").when(_is_marked(w), F.substring(w, 1, 1)).otherwise(w)
+                "words",
+                lambda w: F.xxhash64(F.when(_is_number(w), "0").when(_is_marked(w), F.substring(w, 1, 1)).otherwise(w)),
             ).alias("template"),
-            F.transform("words", lambda w: F.when(_is_number(w) | _is_marked(w), w)).alias("slots"),
+            F.when(F.exists("words", lambda w: _is_number(w) | _is_marked(w)), slots).alias("slots"),
         ).alias("w"),
     )
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size("w.template") - length + 1),
-        lambda i: F.struct(
+    # Words are taken by their place: cutting an array would copy all of it for every window.
+    def window(i: Column) -> Column:
+        places = [i + k for k in range(length)]
+        return F.struct(
             i.alias("position"),
-            F.xxhash64(F.slice("w.template", i, length)).alias("template"),
-            F.array_join(F.slice("w.slots", i, length), " ").alias("slots"),
-        ),
-    )
+            F.xxhash64(*(F.get("w.template", p) for p in places)).alias("template"),
+            F.when(F.col("w.slots").isNotNull(), F.concat_ws(" ", *(F.get("w.slots", p) for p in places))).alias("slots"),
+        )
+
+    windows = F.transform(F.sequence(F.lit(0), F.size("w.template") - length), window)
     return typed.select(key, F.explode(windows).alias("window")).select(key, "window.*")
 
 
@@ -99,7 +103,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MI
         schema = f"doc_id {key['doc_id']}, item_id {key['item_id']}, windows long, share double, changed_slots int"
         return docs.sparkSession.createDataFrame([], schema)
     # One stretch: windows whose places differ by the same number.
-    values = F.arrays_zip(F.split("slots", " ").alias("new"), F.split("item_slots", " ").alias("old"))
+    values = F.arrays_zip(
+        F.split(F.coalesce("slots", F.lit("")), " ").alias("new"),
+        F.split(F.coalesce("item_slots", F.lit("")), " ").alias("old"),
+    )
     stretches = (
         found.groupBy("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift"))
         .agg(F.countDistinct("item_position").alias("windows"), F.collect_set(values).alias("values"))

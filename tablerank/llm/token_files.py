@@ -38,7 +38,7 @@ for _module in (sys.modules[__name__], texts, tokens, workbook_source):
 MAGIC = b"IDPLANE1"
 CHUNK_IDS = 1 << 16
 #: Documents in a file, about; a very large corpus gets larger files instead of more.
-FILE_DOCUMENTS = 8_192
+FILE_DOCUMENTS = 4_096
 MOST_FILES = 5_000
 
 
@@ -199,7 +199,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
     files = (
         docs.select("doc_id", "text")
         .mapInArrow(encode, "part int, doc_id long, ids binary")
-        .repartition(min(parts, int(spark.conf.get("spark.sql.shuffle.partitions"))), "part")
+        .repartition(parts, "part")
         .sortWithinPartitions("part", F.col("doc_id").asc_nulls_first())
         .mapInArrow(write, "part int, path string, documents long, ids long")
     )

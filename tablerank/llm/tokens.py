@@ -8,7 +8,7 @@ from collections.abc import Iterable
 import numpy as np
 
 #: Words whose ids a task remembers before it starts afresh.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 _JOINED_WORDS = 2_000
 
 
@@ -28,6 +28,11 @@ class Encoder:
         self._by_word = self._ids("Alpha. \n beta ") == b"".join(alone)
         self._markers = [t.content.lower().encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._cache: dict[bytes, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        if suffix:
+            self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def _ids(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -53,18 +58,29 @@ class Encoder:
         stems = {w: w[:-1] for w in words if len(w) > 1 and w[-1] in b".," and 0x61 <= w[-2] <= 0x7A}
         needed = {stems.get(w, w) for w in words} | ({b".", b","} if stems else set())
         missing = [w.decode() for w in needed if w not in self._cache]
-        for first in range(0, len(missing), _JOINED_WORDS):
-            part = missing[first : first + _JOINED_WORDS]
+        # A run of lower-case letters is a single piece, whose last id says so.
+        plain = [w for w in missing if w.isalpha() and w == w.lower()] if self._ends_word.any() else []
+        for first in range(0, len(plain), _JOINED_WORDS):
+            part = plain[first : first + _JOINED_WORDS]
+            ids = self._tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids
+            self._remember(part, ids, np.concatenate([[0], np.flatnonzero(self._ends_word[ids]) + 1]))
+        known = set(plain)
+        mixed = [w for w in missing if w not in known]
+        for first in range(0, len(mixed), _JOINED_WORDS):
+            part = mixed[first : first + _JOINED_WORDS]
             encoding = self._tokenizer.encode(" ".join(part), add_special_tokens=False)
             starts = np.cumsum([0] + [len(w) + 1 for w in part])
             begins = np.fromiter((o[0] for o in encoding.offsets), dtype=np.int64, count=len(encoding.ids))
-            bounds = np.searchsorted(begins, starts) * 4
-            ids = np.array(encoding.ids, dtype="<u4").tobytes()
-            for word, a, b in zip(part, bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                self._cache[word.encode()] = ids[a:b]
+            self._remember(part, encoding.ids, np.searchsorted(begins, starts))
         for word, stem in stems.items():
             self._cache[word] = self._cache[stem] + self._cache[word[-1:]]
 
+    def _remember(self, words: list[str], ids: list[int], bounds: np.ndarray) -> None:
+        data = np.array(ids, dtype="<u4").tobytes()
+        places = (bounds * 4).tolist()
+        for word, a, b in zip(words, places[:-1], places[1:], strict=True):
+            self._cache[word.encode()] = data[a:b]
+
 
 def definition(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """The text of a tokenizer file; by default file ``name`` of the folder in ``TOKENIZER_DIR``.
