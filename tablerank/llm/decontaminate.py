@@ -45,7 +45,7 @@ def _is_marked(word: Column) -> Column:
 
 def _windows(rows: DataFrame, key: str, length: int) -> DataFrame:
     """``key``, ``position``, ``template`` (hash) and ``slots`` of every window of ``length`` words."""
-    split = rows.select(key, _words("text").alias("words")).filter(F.size("words") >= length)
+    split = rows.select(key, _words("text").alias("words"))
     # One struct that later steps refer to more than once, so it is computed once per text.
     slots = F.transform("words", lambda w: F.when(_is_number(w) | _is_marked(w), w))
     typed = split.select(
@@ -67,7 +67,8 @@ def _windows(rows: DataFrame, key: str, length: int) -> DataFrame:
             F.when(F.col("w.slots").isNotNull(), F.concat_ws(" ", *(F.get("w.slots", p) for p in places))).alias("slots"),
         )
 
-    windows = F.transform(F.sequence(F.lit(0), F.size("w.template") - length), window)
+    last = F.size("w.template") - length
+    windows = F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), window))
     return typed.select(key, F.explode(windows).alias("window")).select(key, "window.*")
 
 
