@@ -105,7 +105,8 @@ def fit(docs: DataFrame, target: DataFrame) -> Losses:
             yield pa.RecordBatch.from_arrays(arrays, ["bigram", "target", "background"])
 
     ids = target.select("doc_id").filter("doc_id IS NOT NULL").distinct().withColumn("chosen", F.lit(True))
-    tagged = docs.select("doc_id", "text").join(ids, "doc_id", "left")
+    # The ids have no size bound, so they are never broadcast.
+    tagged = docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left")
     counts = (
         tagged.select("text", F.coalesce("chosen", F.lit(False)).alias("chosen"))
         .mapInArrow(count, "bigram long, target long, background long")
