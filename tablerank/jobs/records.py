@@ -91,7 +91,7 @@ def transform_records(
     Without ``table`` a new folder under the shared checkpoint folder is used.
     """
     root = table or output_folder(spark, "enriched")
-    run_table.write_runs(enriched_rows(spark, data_dir, as_of), root)
+    run_table.write_runs(enriched_rows(spark, data_dir, as_of), root, processed=_raw(spark, data_dir).select("run_id"))
     return run_table.read_runs(spark, root, schemas.enriched_schema(enriched_columns(["run_id", "page_url"])))
 
 

@@ -39,6 +39,7 @@ def split_csv(content: bytes | None) -> tuple[str, list[str], list[list[str]]]:
         return UNPARSABLE, [], []
     if text.startswith("\ufeff"):
         text = text[1:]
+    csv.field_size_limit(2**31 - 1)  # the default rejects fields over 131,072 characters
     try:
         records = [r for r in csv.reader(io.StringIO(text, newline=""), strict=False) if r]
     except csv.Error:

@@ -83,7 +83,9 @@ def _double_text(text: Column) -> Column:
 def _integral_number(text: Column) -> Column:
     """A JSON number that is integral and within 64 bits, as a long."""
     exact = text.try_cast("decimal(38,10)")
-    fits = (exact == F.floor(exact)) & exact.between(-(2**63), 2**63 - 1)
+    # The cast rounds, so digits after the point are judged as text.
+    whole = text.rlike(r"[eE]") | text.rlike(r"^[+-]?[0-9]+(\.0*)?$")
+    fits = whole & (exact == F.floor(exact)) & exact.between(-(2**63), 2**63 - 1)
     return F.when(text.rlike(DECIMAL_LITERAL) & fits, exact.cast("long"))
 
 
@@ -163,11 +165,17 @@ JSON_RECORDS = "array<map<string,string>>"
 
 
 def parse_json_files(files: DataFrame) -> DataFrame:
-    """Per ``.json`` file: its records as string maps, or null when it is not one array of objects."""
+    """Per ``.json`` file: its records as string maps, or null when it is not one array of objects.
+
+    The parser stops after the first value, so the text is parsed inside an
+    object and inside an array: whatever follows the first value breaks one of
+    the two, even text that closes the other.
+    """
     text = F.regexp_replace(F.decode(F.col("content"), "UTF-8"), "^\uFEFF", "")
     is_array = F.ltrim(text).startswith("[")
-    parsed = F.from_json(text, JSON_RECORDS)
-    whole = F.when(is_array & F.forall(parsed, lambda m: m.isNotNull()), parsed)
+    parsed = F.from_json(F.concat(F.lit('{"r":'), text, F.lit("}")), f"r {JSON_RECORDS}")["r"]
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{JSON_RECORDS}>")) == 1
+    whole = F.when(is_array & alone & F.forall(parsed, lambda m: m.isNotNull()), parsed)
     return files.filter(F.col("path").endswith(".json")).select(
         "path", F.col("length"), whole.alias("records")
     )
