@@ -193,7 +193,7 @@ SELECTION_RUNNING_TOTAL_SQL = f"""{_VIEW_SQL}
 SELECT run_id, position, country_clean, cumulative_pop FROM selection"""
 
 SHARE_OF_SELECTION_SQL = f"""{_VIEW_SQL}
-SELECT run_id, country_clean, TRY_CAST(sum(population_numeric) AS BIGINT) AS population,
+SELECT run_id, country_clean, CAST(sum(population_numeric) AS DECIMAL(38,0)) AS population,
        sum(CAST(population_numeric AS DOUBLE))
          / sum(sum(CAST(population_numeric AS DOUBLE))) OVER (PARTITION BY run_id) AS share
 FROM selection GROUP BY run_id, country_clean"""
@@ -205,13 +205,13 @@ _HIERARCHY_SQL = f"""{_VIEW_SQL},
 named AS (SELECT * FROM selection WHERE country_clean IS NOT NULL AND country_clean <> ''),
 nodes AS (
   SELECT run_id, 'continent' AS level, continent, CAST(NULL AS VARCHAR) AS country_clean,
-         TRY_CAST(sum(population_numeric) AS BIGINT) AS population,
+         CAST(sum(population_numeric) AS DECIMAL(38,0)) AS population,
          sum(CAST(population_numeric AS DOUBLE) * population_millions)
            / sum(CAST(population_numeric AS DOUBLE)) AS weighted_millions
   FROM named GROUP BY run_id, continent
   UNION ALL
   SELECT run_id, 'country', continent, country_clean,
-         TRY_CAST(sum(population_numeric) AS BIGINT),
+         CAST(sum(population_numeric) AS DECIMAL(38,0)),
          sum(CAST(population_numeric AS DOUBLE) * population_millions) / sum(CAST(population_numeric AS DOUBLE))
   FROM named GROUP BY run_id, continent, country_clean
 )"""
@@ -231,7 +231,7 @@ SELECT run_id, continent, position, rank, country_clean, population_numeric FROM
 
 CATEGORY_BY_CONTINENT_SQL = f"""{_VIEW_SQL}
 SELECT run_id, continent, population_category, count(*) AS row_count,
-       TRY_CAST(sum(population_numeric) AS BIGINT) AS population
+       CAST(sum(population_numeric) AS DECIMAL(38,0)) AS population
 FROM view GROUP BY ALL"""
 
 DETAIL_TABLE_SQL = f"""{_VIEW_SQL}

@@ -186,8 +186,8 @@ WINDOW w AS (PARTITION BY page_url, country_clean ORDER BY extracted_at, run_id)
 WHOLE_TABLE_RUNNING_METRICS_SQL = f"""{_CURRENT_SQL}
 SELECT page_url, country_clean, population_numeric,
        DENSE_RANK() OVER (ORDER BY population_numeric DESC) AS global_dense_rank,
-       TRY_CAST(sum(population_numeric) OVER (ORDER BY population_numeric DESC, page_url, country_clean
-         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_population,
+       CAST(sum(population_numeric) OVER (ORDER BY population_numeric DESC, page_url, country_clean
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,0)) AS running_population,
        LAG(population_numeric) OVER (ORDER BY population_numeric DESC, page_url, country_clean)
          - population_numeric AS gap_to_previous
 FROM current"""

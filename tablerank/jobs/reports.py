@@ -139,7 +139,7 @@ ordered AS (
 )"""
 
 KPI_TOTALS_SQL = f"""{ENRICHED_ROWS_SQL}
-SELECT run_id, TRY_CAST(sum(population_numeric) AS BIGINT) AS total_population,
+SELECT run_id, CAST(sum(population_numeric) AS DECIMAL(38,0)) AS total_population,
        avg(CAST(population_numeric AS DOUBLE)) AS mean_population, count(*) AS country_count
 FROM enriched GROUP BY run_id"""
 
@@ -167,7 +167,7 @@ LEFT JOIN counts c ON c.run_id = r.run_id AND c.population_category = l.populati
 _REPORT_SQL = f"""{_ORDERED_SQL},
 report AS (
   SELECT run_id,
-    TRY_CAST(sum(population_numeric) AS BIGINT) AS total_population,
+    CAST(sum(population_numeric) AS DECIMAL(38,0)) AS total_population,
     avg(CAST(population_numeric AS DOUBLE)) AS mean_population,
     count(*) AS row_count,
     max(country_clean) FILTER (WHERE page_pos = 1) AS leader_country,
@@ -189,13 +189,13 @@ SELECT run_id,
        printf('%.2fB', CAST(total_population AS DOUBLE) / 1e9) AS total_text,
        printf('%.1fM', mean_population / 1e6) AS mean_text,
        printf('%.1f%%', top10_share) AS top10_text,
-       format('{{:,}}', total_population) AS total_grouped,
+       format('{{:,}}', TRY_CAST(total_population AS BIGINT)) AS total_grouped,
        printf('%.2f', leader_millions) AS leader_text
 FROM report"""
 
 KPI_CARDS_SQL = f"""{_ORDERED_SQL}
 SELECT run_id,
-       printf('%.2fB', CAST(TRY_CAST(sum(population_numeric) AS BIGINT) AS DOUBLE) / 1e9) AS total_card,
+       printf('%.2fB', CAST(CAST(sum(population_numeric) AS DECIMAL(38,0)) AS DOUBLE) / 1e9) AS total_card,
        'En ' || count(*) || ' países' AS subtitle,
        printf('%.1fM', avg(CAST(population_numeric AS DOUBLE)) / 1e6) AS mean_card,
        printf('%.1f%%', coalesce(sum(percentage_numeric) FILTER (WHERE size_pos <= 10), 0.0)) AS top10_card,

@@ -18,8 +18,8 @@ PCT = "percentage_numeric"
 
 
 def total_population() -> Column:
-    """Sum of population as a long; null when the exact total does not fit in 64 bits."""
-    return F.try_sum(P)
+    """Exact sum of population, which can pass 64 bits."""
+    return F.sum(F.col(P).cast("decimal(19,0)")).cast("decimal(38,0)")
 
 
 def mean_population() -> Column:

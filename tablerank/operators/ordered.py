@@ -104,6 +104,6 @@ def global_size_metrics(
     return rows.select(
         *df.columns,
         (F.col("_ndv_before") + F.col("_local_dense") - F.col("_shared")).cast("long").alias("global_dense_rank"),
-        (F.col("_sum_before") + F.col("_local_sum")).try_cast("long").alias("running_population"),
+        (F.col("_sum_before") + F.col("_local_sum")).cast("decimal(38,0)").alias("running_population"),
         (F.coalesce(F.col("_local_prev"), F.col("_prev_last")) - F.col(value)).cast("long").alias("gap_to_previous"),
     )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablerank.functions import numeric
+from tablerank.operators.aggregates import total_population
 from tablerank.operators.lookup import with_continent
 from tablerank.presets import (
     ALL_CONTINENTS,
@@ -145,7 +146,7 @@ def dashboard_selection(
 def share_by_name(selection: DataFrame, group: str = "run_id") -> DataFrame:
     """Each name's share of its selection's total; equal names are summed, null is one name."""
     per_name = selection.groupBy(group, "country_clean").agg(
-        F.try_sum(P).alias("population"), F.sum(F.col(P).cast("double")).alias("_population")
+        total_population().alias("population"), F.sum(F.col(P).cast("double")).alias("_population")
     )
     share = F.col("_population") / F.sum("_population").over(Window.partitionBy(group))
     return per_name.withColumn("share", share).drop("_population")
@@ -165,7 +166,7 @@ def hierarchy(selection: DataFrame, group: str = "run_id") -> DataFrame:
     nodes = named.groupingSets(
         [[group, "continent"], [group, "continent", "country_clean"]], group, "continent", "country_clean"
     ).agg(
-        F.try_sum(P).alias("population"),
+        total_population().alias("population"),
         F.sum(F.col(P).cast("double")).alias("_population"),
         F.sum(F.col(P).cast("double") * F.col("population_millions")).alias("_weighted"),
         F.grouping_id().alias("_gid"),
@@ -183,7 +184,7 @@ def hierarchy(selection: DataFrame, group: str = "run_id") -> DataFrame:
 def category_by_continent(view: DataFrame, group: str = "run_id") -> DataFrame:
     """Rows and population per continent and size class."""
     return view.groupBy(group, "continent", "population_category").agg(
-        F.count(F.lit(1)).alias("row_count"), F.try_sum(P).alias("population")
+        F.count(F.lit(1)).alias("row_count"), total_population().alias("population")
     )
 
 

@@ -52,3 +52,12 @@ def test_a_run_worked_on_again_without_rows_disappears(spark, scratch_dir):
     again = spark.createDataFrame([(2, "e")], schema)
     run_table.write_runs(again, root, processed=spark.createDataFrame([(1,), (2,)], "run_id long"))
     assert sorted(map(tuple, run_table.read_runs(spark, root, schema).collect())) == [(2, "e"), (3, "d")]
+
+
+def test_totals_beyond_64_bits_are_exact(spark):
+    from decimal import Decimal
+
+    from tablerank.operators.aggregates import total_population
+
+    rows = spark.createDataFrame([(2**63 - 1,), (2**63 - 1,), (3,)], "population_numeric long")
+    assert rows.agg(total_population()).first()[0] == Decimal(2**64 + 1)
