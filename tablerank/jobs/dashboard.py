@@ -11,6 +11,19 @@ from tablerank.presets import ALL_CONTINENTS, DEFAULT_TOP_N
 from tablerank.sources import tables
 
 
+VIEW_COLUMNS = (
+    "run_id",
+    "rank",
+    "country_clean",
+    "population_numeric",
+    "percentage_numeric",
+    "population_millions",
+    "population_category",
+    "continent",
+    "view_position",
+)
+
+
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.valid_records(tables.scraped_rows(spark, data_dir))
 
@@ -20,17 +33,7 @@ def _view(spark: SparkSession, data_dir: str, positions: bool = False) -> DataFr
     raw = tables.scraped_rows(spark, data_dir)
     hot = metrics.hot_groups(raw, "run_id") if positions else None
     view = views.prepare_view(records.valid_records(raw), tables.country_continents(spark, data_dir), hot=hot)
-    return view.select(
-        "run_id",
-        "rank",
-        "country_clean",
-        "population_numeric",
-        "percentage_numeric",
-        "population_millions",
-        "population_category",
-        "continent",
-        "view_position",
-    )
+    return view.select(*VIEW_COLUMNS)
 
 
 def prepare_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablerank.jobs.dashboard import VIEW_COLUMNS
+from tablerank.operators import views
 from tablerank.sources import exports, tables
+from tablerank.sources.data_file import COLUMNS, read_data_file
 
 
 def scan_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +41,25 @@ def dashboard_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection
 
 
+def dashboard_table(path: str, lookup: DataFrame) -> DataFrame:
+    """The prepared dashboard table of one data file, one row per record, equal ones included.
+
+    Fails when the file is absent, of an unknown kind or lacks a required
+    column.  A continent column of the file is kept; otherwise ``lookup`` gives it.
+    Without a ``run_id`` the whole file is one page run.
+    """
+    rows = read_data_file(lookup.sparkSession, path)
+    views.require_columns(rows)
+    own = "continent" in rows.columns
+    for field in COLUMNS.fields:
+        if field.name in ("run_id", "rank") and field.name not in rows.columns:
+            rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
+    view = views.prepare_view(rows.withColumnRenamed("continent", "_own"), lookup)
+    if own:
+        view = view.withColumn("continent", F.col("_own"))
+    return view.select(*VIEW_COLUMNS)
+
+
 def export_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable landed export loaded once into one typed records table."""
     from tablerank.operators.files import ingest_export_files, ingested_records

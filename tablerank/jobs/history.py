@@ -157,7 +157,7 @@ LATEST_SNAPSHOT_PER_URL_SQL = """SELECT url, arg_max(snapshot_id, (fetched_at, s
 FROM page_snapshots WHERE http_status = 200 AND html IS NOT NULL GROUP BY url"""
 
 # CTE ``current``: the latest valid named row per page and country.
-_CURRENT_SQL = f"""{ENRICHED_ROWS_SQL},
+CURRENT_SQL = f"""{ENRICHED_ROWS_SQL},
 current AS (
   SELECT page_url, country_clean, run_id, rank, population_numeric, percentage_numeric, extracted_at FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY page_url, country_clean
@@ -166,7 +166,7 @@ current AS (
   ) WHERE pick = 1
 )"""
 
-CURRENT_POPULATION_UPSERT_SQL = f"""{_CURRENT_SQL}
+CURRENT_POPULATION_UPSERT_SQL = f"""{CURRENT_SQL}
 SELECT * FROM current"""
 
 COUNTRY_POPULATION_HISTORY_SQL = f"""{ENRICHED_ROWS_SQL},
@@ -183,7 +183,7 @@ SELECT page_url, country_clean, run_id, extracted_at, population_numeric,
 FROM per_run
 WINDOW w AS (PARTITION BY page_url, country_clean ORDER BY extracted_at, run_id)"""
 
-WHOLE_TABLE_RUNNING_METRICS_SQL = f"""{_CURRENT_SQL}
+WHOLE_TABLE_RUNNING_METRICS_SQL = f"""{CURRENT_SQL}
 SELECT page_url, country_clean, population_numeric,
        DENSE_RANK() OVER (ORDER BY population_numeric DESC) AS global_dense_rank,
        CAST(sum(population_numeric) OVER (ORDER BY population_numeric DESC, page_url, country_clean

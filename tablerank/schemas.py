@@ -67,6 +67,9 @@ TABLES = {
     "scraped_rows": SCRAPED_ROWS,
     "country_continents": COUNTRY_CONTINENTS,
     "export_files": EXPORT_FILES,
+    "place_snapshots": PAGE_SNAPSHOTS,
+    "place_runs": SCRAPE_RUNS,
+    "place_rows": SCRAPED_ROWS,
 }
 
 RAW_COLUMNS = [f.name for f in SCRAPED_ROWS.fields]

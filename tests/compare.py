@@ -15,6 +15,8 @@ TABLES = (
     "page_snapshots",
     "country_continents",
     "export_files",
+    "place_runs",
+    "place_rows",
 )
 
 

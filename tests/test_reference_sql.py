@@ -12,7 +12,7 @@ import pytest
 
 from compare import differences, duckdb_tables
 from conftest import data_root
-from tablerank.jobs import dashboard, exports, history, outputs, records, reports, streams
+from tablerank.jobs import audits, dashboard, exports, history, outputs, records, reports, streams
 
 AS_OF = "2026-03-14T19:03:58"
 AS_OF_TEXT = "2026-03-14 19:03:58"
@@ -65,6 +65,9 @@ CASES = {
     "whole_table_running_metrics": (history.whole_table_running_metrics, history.WHOLE_TABLE_RUNNING_METRICS_SQL),
     "scan_by_extension": (exports.scan_by_extension, exports.SCAN_BY_EXTENSION_SQL),
     "multi_format_export": (outputs.multi_format_export, outputs.MULTI_FORMAT_EXPORT_SQL),
+    "run_row_limit_audit": (audits.run_row_limit_audit, audits.RUN_ROW_LIMIT_AUDIT_SQL),
+    "cross_page_check": (audits.cross_page_check, audits.CROSS_PAGE_CHECK_SQL),
+    "continent_lookup_gaps": (audits.continent_lookup_gaps, audits.CONTINENT_LOOKUP_GAPS_SQL),
     "stream_quality_counts": (streams.stream_quality_counts, records.QUALITY_COUNTS_SQL),
     "stream_current_population": (streams.stream_current_population, history.CURRENT_POPULATION_UPSERT_SQL),
     "ingest_scraped_rows": (streams.ingest_scraped_rows, streams.INGEST_SCRAPED_ROWS_SQL),
