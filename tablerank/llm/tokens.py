@@ -7,7 +7,7 @@ from collections.abc import Iterable
 
 import numpy as np
 
-#: Words whose ids a task remembers before it starts afresh.
+#: Words whose ids a task remembers before it forgets those that its latest texts don't hold.
 CACHED_WORDS = 400_000
 _JOINED_WORDS = 2_000
 
@@ -45,10 +45,10 @@ class Encoder:
         # A text with an added token's string is encoded whole, as its case matters.
         whole = {i for i, t in enumerate(lowered) if any(m in t for m in self._markers)}
         words = [[] if i in whole else t.split() for i, t in enumerate(lowered)]
-        new = {w for ws in words for w in ws if w not in self._cache}
+        present = set().union(*words)
+        new = present.difference(self._cache)
         if len(self._cache) + len(new) > CACHED_WORDS:
-            self._cache = {}
-            new = {w for ws in words for w in ws}
+            self._cache = {w: self._cache[w] for w in present - new}
         self._learn(new)
         ids = self._cache.__getitem__
         return [self._ids(t.decode()) if i in whole else b"".join(map(ids, ws)) for i, (t, ws) in enumerate(zip(texts, words, strict=True))]
