@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablerank.llm import texts, tokens
-from tablerank.llm.tokens import Encoder
 from tablerank.sources.worker import ship_by_value
 
 for _module in (sys.modules[__name__], texts, tokens):
@@ -121,10 +120,10 @@ def measure(docs: DataFrame, definition: str, end_tokens: int = 1) -> DataFrame:
     ``cluster`` is equal for texts with the same words but for white space and
     the case of A-Z, and null for texts without words.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
+    shipped = tokens.ship(docs.sparkSession, definition)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shipped.value)
+        encoder = tokens.shared_encoder(shipped)
         for batch in texts.pieces(batches):
             values = texts.utf8(batch)
             lengths = [len(ids) // 4 + end_tokens for ids in encoder.encode(values)]

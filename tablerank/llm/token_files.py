@@ -27,7 +27,6 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tablerank.llm import texts, tokens
-from tablerank.llm.tokens import Encoder
 from tablerank.sources import workbook_source
 from tablerank.sources.workbook_source import filesystem
 from tablerank.sources.worker import ship_by_value
@@ -160,11 +159,11 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
     parts = max(1, min(MOST_FILES, math.ceil(docs.count() / FILE_DOCUMENTS)))
     steps = [i / parts for i in range(1, parts)]
     borders = np.array(sorted(set(docs.stat.approxQuantile("doc_id", steps, 0.1 / parts) if steps else [])))
-    shipped = spark.sparkContext.broadcast(definition)
+    shipped = tokens.ship(spark, definition)
     ending = b"" if end_id is None else struct.pack("<I", end_id)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shipped.value)
+        encoder = tokens.shared_encoder(shipped)
         for batch in texts.pieces(batches):
             ids = [x + ending for x in encoder.encode(texts.utf8(batch))]
             keys = batch.column("doc_id")

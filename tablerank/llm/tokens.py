@@ -6,12 +6,20 @@ import os
 from collections.abc import Iterable
 
 import numpy as np
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 
 #: Words whose ids a task remembers before it forgets those that its latest texts don't hold.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 _JOINED_WORDS = 2_000
 
 
+def _is_letters(word: bytes) -> bool:
+    """Whether a word with characters beyond ASCII is made of letters in lower case."""
+    text = word.decode()
+    return text.isalpha() and text == text.lower()
+
+
 class Encoder:
     """Encodes texts as little-endian unsigned 32-bit ids, without special tokens.
 
@@ -33,6 +41,7 @@ class Encoder:
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         if suffix:
             self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self._ends_words = bool(self._ends_word.any())
 
     def _ids(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -57,29 +66,46 @@ class Encoder:
         """Remember the ids of words; a stop or comma after a letter is a token of its own."""
         stems = {w: w[:-1] for w in words if len(w) > 1 and w[-1] in b".," and 0x61 <= w[-2] <= 0x7A}
         needed = {stems.get(w, w) for w in words} | ({b".", b","} if stems else set())
-        missing = [w.decode() for w in needed if w not in self._cache]
         # A run of lower-case letters is a single piece, whose last id says so.
-        plain = [w for w in missing if w.isalpha() and w == w.lower()] if self._ends_word.any() else []
+        plain, mixed = [], []
+        for w in needed:
+            if w not in self._cache:
+                (plain if self._ends_words and (w.isalpha() or _is_letters(w)) else mixed).append(w)
         for first in range(0, len(plain), _JOINED_WORDS):
             part = plain[first : first + _JOINED_WORDS]
-            ids = self._tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids
+            ids = self._tokenizer.encode_batch_fast([b" ".join(part).decode()], add_special_tokens=False)[0].ids
             self._remember(part, ids, np.concatenate([[0], np.flatnonzero(self._ends_word[ids]) + 1]))
-        known = set(plain)
-        mixed = [w for w in missing if w not in known]
         for first in range(0, len(mixed), _JOINED_WORDS):
             part = mixed[first : first + _JOINED_WORDS]
-            encoding = self._tokenizer.encode(" ".join(part), add_special_tokens=False)
-            starts = np.cumsum([0] + [len(w) + 1 for w in part])
+            encoding = self._tokenizer.encode(b" ".join(part).decode(), add_special_tokens=False)
+            starts = np.cumsum([0] + [len(w.decode()) + 1 for w in part])
             begins = np.fromiter((o[0] for o in encoding.offsets), dtype=np.int64, count=len(encoding.ids))
             self._remember(part, encoding.ids, np.searchsorted(begins, starts))
         for word, stem in stems.items():
             self._cache[word] = self._cache[stem] + self._cache[word[-1:]]
 
-    def _remember(self, words: list[str], ids: list[int], bounds: np.ndarray) -> None:
+    def _remember(self, words: list[bytes], ids: list[int], bounds: np.ndarray) -> None:
         data = np.array(ids, dtype="<u4").tobytes()
         places = (bounds * 4).tolist()
         for word, a, b in zip(words, places[:-1], places[1:], strict=True):
-            self._cache[word.encode()] = data[a:b]
+            self._cache[word] = data[a:b]
+
+
+def ship(spark: SparkSession, definition: str) -> Broadcast:
+    """Send a definition to the tasks, for :func:`shared_encoder`."""
+    return spark.sparkContext.broadcast({"definition": definition})
+
+
+def shared_encoder(shipped: Broadcast) -> Encoder:
+    """The encoder of this worker process.
+
+    A process keeps a broadcast value as long as its tasks use it, so the encoder
+    is stored there and the next task finds the words of those before it.
+    """
+    held = shipped.value
+    if "encoder" not in held:
+        held["encoder"] = Encoder(held["definition"])
+    return held["encoder"]
 
 
 def definition(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
