@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 #: Words whose ids a task remembers before it forgets those that its latest texts don't hold.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_200_000
 _JOINED_WORDS = 2_000
 
 
