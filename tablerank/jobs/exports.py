@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerank.jobs.dashboard import VIEW_COLUMNS
+from tablerank.operators import files as file_jobs
 from tablerank.operators import views
-from tablerank.sources import exports, tables
+from tablerank.session import output_folder
+from tablerank.sources import exports, sinks, tables
 from tablerank.sources.data_file import COLUMNS, read_data_file
 
 
@@ -27,17 +29,30 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.csv_scan(tables.export_files(spark, data_dir))
 
 
-def records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed records of every JSON export that is one array of objects."""
-    rows, _rejected = exports.records_scan(tables.export_files(spark, data_dir))
+def _record_rejects(rejected: DataFrame, folder: str | None) -> None:
+    """Write rejected files with their reasons, replacing an earlier list in the same ``folder``."""
+    sinks.publish(rejected, "parquet", folder or output_folder(rejected.sparkSession, "rejected_files"))
+
+
+def records_scan(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Typed records of every JSON export that is one array of objects.
+
+    Other files are listed with the reason in folder ``rejects``, by default a
+    new one under the shared checkpoint folder.
+    """
+    rows, rejected = exports.records_scan(tables.export_files(spark, data_dir))
+    _record_rejects(rejected, rejects)
     return rows
 
 
-def dashboard_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dashboard selections built straight from landed export files."""
-    from tablerank.operators.files import dashboard_from_files as build
+def dashboard_from_files(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Dashboard selections built straight from landed export files.
 
-    selection, _rejected = build(tables.export_files(spark, data_dir), tables.country_continents(spark, data_dir))
+    Files that can't be used are listed as in :func:`records_scan`.
+    """
+    files = tables.export_files(spark, data_dir)
+    selection, rejected = file_jobs.dashboard_from_files(files, tables.country_continents(spark, data_dir))
+    _record_rejects(rejected, rejects)
     return selection
 
 
@@ -62,12 +77,9 @@ def dashboard_table(path: str, lookup: DataFrame) -> DataFrame:
 
 def export_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable landed export loaded once into one typed records table."""
-    from tablerank.operators.files import ingest_export_files, ingested_records
-    from tablerank.session import output_folder
-
     table = output_folder(spark, "export_records")
-    ingest_export_files(spark, tables.export_files(spark, data_dir), table)
-    return ingested_records(spark, table)
+    file_jobs.ingest_export_files(spark, tables.export_files(spark, data_dir), table)
+    return file_jobs.ingested_records(spark, table)
 
 
 # ---------------------------------------------------------------------------

@@ -79,7 +79,7 @@ def column_index(ref: str) -> int:
 
 
 def _encode_text(text: str) -> str:
-    text = _ESCAPED.sub(lambda m: "_x005F" + m.group(0), text)
+    text = text.replace("_x", "_x005F_x")
     text = _NOT_XML.sub(lambda m: f"_x{ord(m.group(0)):04X}_", text)
     return escape(text)
 
@@ -124,7 +124,7 @@ _NOT_XML_CODES = (*range(0, 9), *range(11, 32), 0xFFFE, 0xFFFF)
 
 def _sheet_text(text: pa.Array) -> pa.Array:
     """Text escaped for a sheet cell, column at a time: ``_xHHHH_`` escapes, then XML entities."""
-    text = pc.replace_substring_regex(text, r"_(x[0-9A-Fa-f]{4}_)", r"_x005F_\1")
+    text = pc.replace_substring(text, "_x", "_x005F_x")
     if pc.any(pc.match_substring_regex(text, _NOT_XML_RE2)).as_py():
         for code in _NOT_XML_CODES:
             text = pc.replace_substring(text, chr(code), f"_x{code:04X}_")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 
 import pytest
 
+from tablerank import schemas
+from tablerank.jobs import exports
 from tablerank.jobs.exports import dashboard_table
 from tablerank.operators.views import MissingColumns
 from tablerank.sources import sinks
@@ -63,3 +66,31 @@ def test_unknown_suffix_and_missing_columns_fail(spark, scratch_dir, lookup):
     path = _one_file(spark, sinks.write_csv, df, posixpath.join(scratch_dir, "f"), ".csv")
     with pytest.raises(MissingColumns, match="population_numeric"):
         dashboard_table(path, lookup)
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [(exports.records_scan, {"/in/two.json"}), (exports.dashboard_from_files, {"/in/good.json", "/in/two.json", "/in/notes.txt"})],
+)
+def test_rejected_files_are_listed_with_a_reason(spark, scratch_dir, lookup, job, expected):
+    record = b'[{"country_clean": "Peru", "population_numeric": 20, "percentage_numeric": 1.0}]'
+    table = b"country_clean,population_numeric,percentage_numeric\nPeru,20,1.0\n"
+    contents = {"good.json": record, "two.json": record * 2, "good.csv": table, "notes.txt": b"made up"}
+    day = dt.datetime(2026, 1, 1)
+    files = [(f"/in/{name}", day, len(content), bytearray(content)) for name, content in contents.items()]
+    tables = posixpath.join(scratch_dir, "tables")
+    spark.createDataFrame(files, schemas.EXPORT_FILES).write.parquet(f"{tables}/export_files.parquet")
+    lookup.write.parquet(f"{tables}/country_continents.parquet")
+
+    rejects = posixpath.join(scratch_dir, "rejects")
+    assert job(spark, tables, rejects=rejects).count() == 1
+    listed = spark.read.parquet(sinks.current_version(rejects)).collect()
+    assert {r.path for r in listed} == expected and all(r.reason for r in listed)
+
+
+def test_workbook_text_that_looks_escaped_is_unchanged(spark, scratch_dir):
+    texts = ["_x0041_x0042_", "_x005F_", "_x", "a_x000D_\x01", "__x0041__"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    sinks.write_workbooks(df, posixpath.join(scratch_dir, "books"))
+    found = sinks.read_workbooks(spark, posixpath.join(scratch_dir, "books"), df.schema)
+    assert sorted(r.t for r in found.collect()) == sorted(texts)
