@@ -191,6 +191,10 @@ def similar(sets: list[bytes], percent: int) -> np.ndarray:
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs``, with all their columns, without those that a kept near-duplicate stands for."""
+    """The rows of ``docs``, with all their columns, without those that a kept near-duplicate stands for.
+
+    Rows that share an id are one document: they stay or go together.  Rows
+    without an id stay.
+    """
     removed = near_texts(docs, words, percent).filter("NOT kept").select("doc_id").distinct()
     return docs.join(removed, "doc_id", "left_anti")

@@ -93,13 +93,15 @@ def find_secrets(text: str | None, allow: re.Pattern[str]) -> list[tuple[int, in
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    base = list(found)
+    taken = bytearray(len(text))  # a 1 for every place inside a pattern's finding
+    for start, _, end in found:
+        taken[start:end] = b"\x01" * (end - start)
     for m in CANDIDATE.finditer(text):
         kind = character_class(m[0])
         if kind and not allow.fullmatch(m[0]):
             for start, end in random_stretches(m[0], MIN_ENTROPY[kind]):
                 start, end = m.start() + start, m.start() + end
-                if not any(s < end and start < e for s, _, e in base):
+                if taken.find(1, start, end) < 0:
                     found.append((start, 3, end))
     return sorted(found)
 

@@ -54,6 +54,7 @@ PATTERNS = {
     "card": re.compile(r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"),
     "name": re.compile(rf"(?:\b(?:{_TITLES})\.? )?\b{_NAME}(?:[ -]{_NAME})*"),
 }
+_WORD = re.compile(rf"\b{_NAME}\b")
 _TITLED = re.compile(rf"(?:{_TITLES})\.? ")
 
 
@@ -202,17 +203,23 @@ def replace_entities(text: str | None, key: bytes) -> tuple[str | None, dict[str
         return text, counts
     hints = {"email": "@", "phone": "(+", "ip": ".", "ssn": "-", "card": ""}
     found: list[tuple[int, int, str]] = []
+    taken = bytearray(len(text))  # a 1 for every place inside an entity
+
+    def add(m: re.Match[str], kind: str) -> None:
+        if taken.find(1, m.start(), m.end()) < 0:
+            taken[m.start() : m.end()] = b"\x01" * len(m[0])
+            found.append((m.start(), m.end(), kind))
+
     if any(c in text for c in "0123456789@"):
         for kind in SURROGATES:
             if not hints[kind] or any(c in text for c in hints[kind]):
                 for m in PATTERNS[kind].finditer(text):
-                    if all(m.end() <= start or end <= m.start() for start, end, _ in found):
-                        found.append((m.start(), m.end(), kind))
+                    add(m, kind)
     if names := _names(text):
         # Later mentions by one part of the name follow the same surrogate.
-        for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(names)))})\b", text):
-            if all(m.end() <= start or end <= m.start() for start, end, _ in found):
-                found.append((m.start(), m.end(), "name"))
+        for m in _WORD.finditer(text):
+            if m[0] in names:
+                add(m, "name")
     parts, last = [], 0
     for start, end, kind in sorted(found):
         parts += [text[last:start], SURROGATES.get(kind, _name)(text[start:end], key)]

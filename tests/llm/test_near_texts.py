@@ -57,6 +57,13 @@ def test_stage_keeps_one_of_each_group(spark):
     assert near_texts.near_texts(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_stay_or_go_together(spark):
+    text = sentence(random.Random(4), 30)
+    rows = [(2, text), (2, text), (1, text), (1, text), (None, text), (3, None), (3, None)]
+    kept = near_texts.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 1, 3, 3]
+
+
 def test_components_follow_long_chains(spark):
     order = list(range(200))
     random.Random(2).shuffle(order)

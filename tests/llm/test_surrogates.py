@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 from rows import ODD, documents
@@ -46,6 +47,14 @@ def test_names_keep_gender_and_script_and_stay_the_same_in_a_text():
     assert new[0] in s.GIVEN_NAMES["cyrillic", "m"] and re.fullmatch("[А-Я][а-я]+", new[1]) and new[1] != "Петров"
 
 
+def test_long_texts_with_many_entities_take_linear_time():
+    text = " ".join(f"Mr. Karo{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]} wrote to u{i}@mail.example.com." for i in range(20_000))
+    start = time.process_time()
+    new, counts = s.replace_entities(text, KEY)
+    assert counts == {"email": 20_000, "name": 20_000} and len(new) == len(text)
+    assert time.process_time() - start < 30
+
+
 def test_clean_texts_and_columns_stay(spark):
     clean = [*ODD, "Version 2.0, section 1.2. The End. 12,345.67 units; token = 'f3ef4d6b2755a36d7d9c25bd72c4d5'"]
     docs = documents(spark, clean)
