@@ -13,11 +13,9 @@ Parquet under ``--out``.  The Spark session's settings (master, memory,
 from __future__ import annotations
 
 import argparse
-import posixpath
 
 from pyspark.sql import SparkSession
 
-from tablerank.operators import aggregates
 from tablerank.plans import etl
 from tablerank.presets import DEFAULT_MAX_RECORDS
 from tablerank.sources import sinks, tables
@@ -34,15 +32,14 @@ def main(argv: list[str] | None = None) -> None:
 
     formats = sinks.check_formats([f for f in args.formats.split(",") if f])
     spark = SparkSession.builder.appName("tablerank").getOrCreate()
-    snapshots = tables.page_snapshots(spark, args.tables)
-    max_records = args.max_records or None
-    status, enriched = etl.full_etl_run(snapshots, args.out, formats, args.as_of, max_records)
-    sinks.publish(status, "parquet", posixpath.join(args.out, "status"))
-    report = aggregates.analysis_report(enriched, group="snapshot_id")
-    sinks.publish(report, "parquet", posixpath.join(args.out, "report"))
-    if "csv" in formats:
-        dashboard = etl.dashboard_from_export(spark, args.out, tables.country_continents(spark, args.tables))
-        sinks.publish(dashboard, "parquet", posixpath.join(args.out, "dashboard"))
+    etl.cli_main_run(
+        tables.page_snapshots(spark, args.tables),
+        tables.country_continents(spark, args.tables),
+        args.out,
+        formats,
+        args.as_of,
+        args.max_records or None,
+    )
 
 
 if __name__ == "__main__":

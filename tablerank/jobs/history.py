@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tablerank.functions import urls
 from tablerank.jobs.records import ENRICHED_ROWS_SQL, typed_rows_sql
 from tablerank.operators import history, ordered, records
-from tablerank.sources import tables
+from tablerank.session import output_folder
+from tablerank.sources import current_table, tables
 
 
 def url_allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,14 +66,27 @@ def latest_snapshot_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.valid_records(tables.scraped_rows(spark, data_dir))
+    return records.valid_records(tables.scraped_rows(spark, data_dir), group=None)
 
 
-def current_population_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per page and country, the latest valid population seen."""
+def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.current_population(records.with_clean_columns(records.valid_raw(tables.scraped_rows(spark, data_dir))))
 
 
+def current_population_upsert(
+    spark: SparkSession, data_dir: str, table: str | None = None, batch: int = 0
+) -> DataFrame:
+    """Per page and country, the latest valid population seen, merged into ``table``.
+
+    ``batch`` numbers the rows in ``data_dir``; a batch that ``table`` already
+    holds is not merged again.  Without ``table`` a new folder under the shared
+    checkpoint folder is used.
+    """
+    root = table or output_folder(spark, "current_population")
+    current_table.merge(_current(spark, data_dir), root, batch)
+    return current_table.read(spark, root)
+
+
 def country_population_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page and country, population reported by each run in time order with the change."""
     return history.population_history(records.with_clean_columns(records.valid_raw(tables.scraped_rows(spark, data_dir))))
@@ -80,7 +94,7 @@ def country_population_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whole_table_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense rank, running total and gap over the whole current table as one group."""
-    current = current_population_upsert(spark, data_dir).select("page_url", "country_clean", "population_numeric")
+    current = _current(spark, data_dir).select("page_url", "country_clean", "population_numeric")
     return ordered.global_size_metrics(current, "population_numeric", ["page_url", "country_clean"])
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerank.presets import DEFAULT_MAX_RECORDS
+from tablerank.session import checkpoint_dir, output_folder
 from tablerank.sources import pages as page_ops
-from tablerank.sources import tables
+from tablerank.sources import sinks, tables
 
 
 def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +63,17 @@ def cells_to_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_ops.cells_to_fields(rows)
 
 
-def extract_records(spark: SparkSession, data_dir: str, max_records: int = DEFAULT_MAX_RECORDS) -> DataFrame:
-    """Raw records of every stored page that passes the URL rule."""
-    return page_ops.extract_records(tables.page_snapshots(spark, data_dir), max_records)
+def extract_records(
+    spark: SparkSession, data_dir: str, max_records: int = DEFAULT_MAX_RECORDS, rejects: str | None = None
+) -> DataFrame:
+    """Raw records of every stored page that passes the URL rule.
+
+    Other pages, and those without a data table, are listed with the reason in
+    folder ``rejects``, by default a new one under the shared checkpoint folder.
+    """
+    checkpoint_dir(spark)
+    checked = page_ops.extraction_status(tables.page_snapshots(spark, data_dir))
+    parsed = page_ops.parse_pages(checked.filter("reject_reason IS NULL")).checkpoint()
+    rejected = page_ops.rejected_pages(checked.select("snapshot_id", "url", "reject_reason"), parsed)
+    sinks.publish(rejected, "parquet", rejects or output_folder(spark, "rejected_pages"))
+    return page_ops.parsed_records(parsed, max_records)

@@ -21,7 +21,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.valid_records(_raw(spark, data_dir))
+    return records.valid_records(_raw(spark, data_dir), group=None)
 
 
 def clean_digits(spark: SparkSession, data_dir: str) -> DataFrame:

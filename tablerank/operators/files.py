@@ -48,7 +48,11 @@ def text_rows(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     legacy = tagged.filter(suffix == ".xls").select("path", F.lit(exports.UNPARSABLE).alias("reason"))
     binary = tagged.filter((suffix == ".xlsx") | (suffix == ".parquet"))
     empty_binary = binary.filter(F.col("length") == 0).select("path", F.lit(exports.EMPTY).alias("reason"))
-    binary = binary.filter(F.col("length") > 0)
+    binary = binary.filter(F.col("length") > 0).select("path", "content")
+    damaged = binary.mapInArrow(workbook.readable_files(False), binary.schema).select(
+        "path", F.lit(exports.UNPARSABLE).alias("reason")
+    )
+    binary = binary.mapInArrow(workbook.readable_files(True), binary.schema)
 
     split = exports.split_csv_files(tagged.filter(F.col("_reader") == "csv"))
     csv_files = split.filter(F.col("line").isNull())
@@ -65,7 +69,7 @@ def text_rows(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         workbook.parquet_arrow_batches, sinks.WORKBOOK_ROWS
     )
     rows = csv_rows.unionByName(book_rows).unionByName(parquet_rows)
-    rejected = unsupported.unionByName(legacy).unionByName(empty_binary).unionByName(csv_rejected)
+    rejected = unsupported.unionByName(legacy).unionByName(empty_binary).unionByName(damaged).unionByName(csv_rejected)
     return rows, rejected
 
 

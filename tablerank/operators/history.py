@@ -68,6 +68,8 @@ def named_valid(valid: DataFrame) -> DataFrame:
 def current_population(valid: DataFrame) -> DataFrame:
     """Per (page_url, country_clean) the latest valid row.
 
+    Results of several batches can be put together and passed in again.
+
     Latest means the greatest ``extracted_at``; ties go to the greater run id,
     the smaller rank, the greater population, the greater share (nulls lowest).
     Rows may be repeated or arrive in any order without changing the result.

@@ -15,7 +15,8 @@ from tablerank import schemas
 from tablerank.operators import aggregates, views
 from tablerank.operators.metrics import HOT_GROUP_ROWS
 from tablerank.plans.transform import transform_records
-from tablerank.presets import ALLOWED_DOMAINS, DEFAULT_EXPORT_FORMATS, DEFAULT_MAX_RECORDS, RECORD_FIELDS
+from tablerank.presets import ALLOWED_DOMAINS, DEFAULT_EXPORT_FORMATS, DEFAULT_MAX_RECORDS
+from tablerank.session import checkpoint_dir
 from tablerank.sources import pages as page_ops
 from tablerank.sources import sinks
 
@@ -84,17 +85,14 @@ def full_etl_run(
     Returns ``(status, enriched)``.  ``status`` has one row per snapshot:
     ``bad_url``, ``no_html``, ``no_table``, ``no_rows`` or ``ok`` with the
     records emitted, valid and invalid (all 0 unless ``ok``).  Each page is
-    parsed once; the parse is kept for both the status and the records.
+    parsed once; the parse is written to the checkpoint folder for both the
+    status and the records.
     """
     formats = sinks.check_formats(formats)
     checked = page_ops.extraction_status(snapshots, domains)
-    parsed = page_ops.parse_pages(checked.filter(F.col("reject_reason").isNull())).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    rows = page_ops.slice_rows(page_ops.table_rows(parsed), max_records)
-    records = page_ops.cells_to_fields(rows.filter(page_ops.has_record_arity())).select(
-        "snapshot_id", "rank", *RECORD_FIELDS
-    )
+    checkpoint_dir(snapshots.sparkSession)
+    parsed = page_ops.parse_pages(checked.filter(F.col("reject_reason").isNull())).checkpoint()
+    records = page_ops.parsed_records(parsed, max_records)
     enriched = enrich_snapshots(records, as_of, max_records)
     emitted = records.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("total_records"))
     valid = enriched.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("valid_records"))
@@ -138,16 +136,22 @@ def cli_main_run(
     snapshots: DataFrame,
     lookup_table: DataFrame,
     out: str,
+    formats: Sequence[str] = ("csv", "excel", "json"),
     as_of: dt.datetime | str | None = None,
     max_records: int | None = DEFAULT_MAX_RECORDS,
     domains: Sequence[str] = ALLOWED_DOMAINS,
-) -> tuple[DataFrame, DataFrame]:
-    """The command-line job: export CSV, Excel and JSON, report, and build the dashboard from the CSV.
+) -> DataFrame:
+    """The command-line job: export the enriched rows, then write what is derived from them.
 
-    Returns ``(report, dashboard)``: the analysis report per snapshot over the
-    enriched rows, and the dashboard selection computed from the CSV export.
+    ``out`` gets a folder per format and, as Parquet, ``status`` (per-snapshot
+    counts), ``report`` and, with CSV among the formats, ``dashboard`` (the
+    selection computed from the CSV read back).  Returns the report.
     """
-    _status, enriched = full_etl_run(snapshots, out, ("csv", "excel", "json"), as_of, max_records, domains)
+    status, enriched = full_etl_run(snapshots, out, formats, as_of, max_records, domains)
+    sinks.publish(status, "parquet", posixpath.join(out, "status"))
     report = aggregates.analysis_report(enriched, group="snapshot_id")
-    dashboard = dashboard_from_export(enriched.sparkSession, out, lookup_table)
-    return report, dashboard
+    written = sinks.publish(report, "parquet", posixpath.join(out, "report"))
+    if "csv" in formats:
+        dashboard = dashboard_from_export(enriched.sparkSession, out, lookup_table)
+        sinks.publish(dashboard, "parquet", posixpath.join(out, "dashboard"))
+    return enriched.sparkSession.read.schema(report.schema).parquet(written)

@@ -45,14 +45,14 @@ PARSED_SCHEMA = T.StructType(
 def spread_for_parsing(pages: DataFrame, key: str = "snapshot_id") -> DataFrame:
     """Pages spread over at least as many partitions as the cluster has cores.
 
-    Parsing costs far more per byte than moving the page, so when the scan
-    yields fewer partitions than cores (a few large files), pages are
-    hash-partitioned by ``key`` first; a scan that is already wide enough is
-    left as it is and adds no shuffle.  A stream's micro-batches are always
-    spread, since their width is not known when the plan is built.
+    Parsing costs far more per byte than moving the page, so pages that come
+    from fewer files than cores are hash-partitioned by ``key`` first; a table
+    of more files gives wide scans and adds no shuffle.  Only the file list is
+    looked at, so nothing runs while the plan is built.  A stream's
+    micro-batches are always spread.
     """
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if not pages.isStreaming and pages.rdd.getNumPartitions() >= cores:
+    if not pages.isStreaming and len(pages.inputFiles()) >= cores:
         return pages
     return pages.repartition(cores, key)
 
@@ -115,6 +115,19 @@ def url_reason(url: str = "url", domains: Sequence[str] = ALLOWED_DOMAINS) -> Co
     return urls.substring_domain_reason(url, domains)
 
 
+def rejected_pages(checked: DataFrame, parsed: DataFrame) -> DataFrame:
+    """``(snapshot_id, url, reason)`` of pages without records to read: ``bad_url``, ``no_html`` or ``no_table``.
+
+    ``checked`` comes from :func:`extraction_status` and ``parsed`` holds the parse of its accepted pages.
+    """
+    early = checked.filter(F.col("reject_reason").isNotNull()).select(
+        "snapshot_id", "url", F.col("reject_reason").alias("reason")
+    )
+    bare = parsed.filter(~F.col("has_table")).select("snapshot_id").distinct()
+    late = checked.filter(F.col("reject_reason").isNull()).select("snapshot_id", "url").join(bare, "snapshot_id", "left_semi")
+    return early.unionByName(late.withColumn("reason", F.lit("no_table")))
+
+
 def extraction_status(pages: DataFrame, domains: Sequence[str] = ALLOWED_DOMAINS) -> DataFrame:
     """Pages with ``reject_reason`` from the checks made before parsing: bad URL, no HTML."""
     return pages.withColumn(
@@ -131,7 +144,10 @@ def extract_records(
     domains: Sequence[str] = ALLOWED_DOMAINS,
 ) -> DataFrame:
     """Stored pages -> raw records ``(snapshot_id, rank, country, population, percentage, date, source)``."""
-    allowed = pages.filter(url_reason("url", domains).isNull())
-    rows = slice_rows(table_rows(parse_pages(allowed)), max_records)
-    records = cells_to_fields(rows.filter(has_record_arity()))
-    return records.select("snapshot_id", "rank", *RECORD_FIELDS)
+    return parsed_records(parse_pages(pages.filter(url_reason("url", domains).isNull())), max_records)
+
+
+def parsed_records(parsed: DataFrame, max_records: int | None = DEFAULT_MAX_RECORDS) -> DataFrame:
+    """Raw records of parsed pages."""
+    rows = slice_rows(table_rows(parsed), max_records)
+    return cells_to_fields(rows.filter(has_record_arity())).select("snapshot_id", "rank", *RECORD_FIELDS)

@@ -12,7 +12,8 @@ import math
 import re
 import xml.etree.ElementTree as ET
 import zipfile
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Callable, Iterator, Sequence
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -332,3 +333,28 @@ def parquet_arrow_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
                 out["line"].append(line)
                 out["fields"].append([None if v is None else (repr(v) if isinstance(v, float) else str(v)) for v in values])
         yield pa.RecordBatch.from_pydict(out, schema=WORKBOOK_ROWS)
+
+
+#: What the readers raise on damaged files.
+_DAMAGED = (zipfile.BadZipFile, zlib.error, ET.ParseError, pa.ArrowInvalid, KeyError, ValueError, EOFError, OSError)
+
+
+def readable_files(wanted: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A ``mapInArrow`` body that keeps the ``(path, content)`` workbooks and Parquet files that can be read, or the others."""
+
+    def is_readable(file: pa.RecordBatch) -> bool:
+        read = parquet_arrow_batches if file.column("path")[0].as_py().endswith(".parquet") else workbook_arrow_batches
+        try:
+            for _ in read(iter([file])):
+                pass
+        except _DAMAGED:
+            return False
+        return True
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                if is_readable(batch.slice(i, 1)) == wanted:
+                    yield batch.slice(i, 1)
+
+    return keep

@@ -18,7 +18,7 @@ from tablerank.functions import numeric
 from tablerank.operators import aggregates, history, records
 from tablerank.plans.transform import enriched_columns, transform_records
 from tablerank.presets import ALLOWED_DOMAINS, DEFAULT_MAX_RECORDS
-from tablerank.sources import batch_log, raw_log
+from tablerank.sources import batch_log, current_table, raw_log
 from tablerank.sources import pages as page_ops
 from tablerank.sources.workbook_source import filesystem
 
@@ -141,19 +141,6 @@ def current_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # -- current population per page and country ---------------------------------------
 
-CURRENT = T.StructType(
-    [
-        T.StructField("page_url", T.StringType()),
-        T.StructField("country_clean", T.StringType()),
-        T.StructField("run_id", T.LongType()),
-        T.StructField("rank", T.LongType()),
-        T.StructField("population_numeric", T.LongType()),
-        T.StructField("percentage_numeric", T.DoubleType()),
-        T.StructField("extracted_at", T.TimestampType()),
-    ]
-)
-
-
 def current_population_stream(rows: DataFrame, root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Upsert the latest population per page and country as rows land.
 
@@ -168,7 +155,7 @@ def current_population_stream(rows: DataFrame, root: str, checkpoint: str, once:
 
 
 def current_population_table(spark: SparkSession, root: str) -> DataFrame:
-    rows = batch_log.read_committed(spark, root, "current", CURRENT)
+    rows = batch_log.read_committed(spark, root, "current", current_table.SCHEMA)
     return batch_log.latest_per_key(rows, ["page_url", "country_clean"]).drop("batch")
 
 

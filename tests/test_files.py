@@ -11,6 +11,8 @@ import pytest
 from compare import differences
 from conftest import data_root
 from tablerank.jobs import exports
+from tablerank.operators.files import text_rows
+from tablerank.sources import workbook
 
 # DuckDB's reading of the same bytes, typed by the export rules: integers as
 # integer literals (population may end in '.0'), shares and millions as plain
@@ -227,3 +229,13 @@ def test_dashboard_from_files_agrees_with_duckdb(spark, scratch_dir):
     FROM top WHERE position <= 20"""
     problems = differences(exports.dashboard_from_files(spark, folder), con, sql)
     assert not problems, "\n".join(problems)
+
+
+def test_damaged_workbooks_and_parquet_files_are_rejected(spark):
+    good = workbook.encode(["country_clean", "population_numeric", "percentage_numeric"], [["A", 5, 1.5]])
+    # Made-up files: a whole workbook, one cut off, and bytes of neither format.
+    files = [("/in/good.xlsx", good), ("/in/cut.xlsx", good[:200]), ("/in/text.xlsx", b"plain"), ("/in/text.parquet", b"plain")]
+    table = spark.createDataFrame([(p, len(c), bytearray(c)) for p, c in files], "path string, length long, content binary")
+    rows, rejected = text_rows(table)
+    assert [(r.path, r.fields) for r in rows.collect()] == [("/in/good.xlsx", ["A", "5", "1.5"])]
+    assert {(r.path, r.reason) for r in rejected.collect()} == {(p, "unparsable") for p, _ in files[1:]}
