@@ -91,7 +91,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     hashes, bounds = words.hashes, words.bounds
     counts = np.diff(bounds)
     rolled = np.zeros(len(hashes), dtype=np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(hashes))):
         rolled[: len(hashes) - k] = mix(rolled[: len(hashes) - k] * np.uint64(31) + hashes[k:] + np.uint64(k + 1))
     keep = np.ones(len(hashes), dtype=bool)
     for k in range(1, size):  # the last words of a text start no full shingle

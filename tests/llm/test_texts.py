@@ -25,6 +25,13 @@ def test_words_and_shingles_equal_exactly_where_the_words_do():
         assert len(set(seen.values())) == len(seen)
 
 
+def test_few_words_in_all_give_one_shingle_or_more():
+    for size in (3, 5):
+        for count in range(6):
+            hashes, bounds = texts.shingles(texts.Words([b" ".join([b"a", b"b", b"c", b"d", b"e"][:count])]), size)
+            assert len(hashes) == bounds[1] == min(count, max(1, count - size + 1))
+
+
 def test_null_texts_have_no_words():
     words = texts.Words([None, b"one", None])
     assert [len(words.hashes[words.of(i)]) for i in range(3)] == [0, 1, 0]
