@@ -83,6 +83,19 @@ def random_stretches(token: str, least: float) -> Iterator[tuple[int, int]]:
         yield begin, end
 
 
+def free_parts(taken: bytearray, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The parts of ``start`` to ``end`` that hold no 1 in ``taken``."""
+    while start < end:
+        stop = taken.find(1, start, end)
+        if stop < 0:
+            stop = end
+        if stop > start:
+            yield start, stop
+        start = taken.find(0, stop, end)
+        if start < 0:
+            return
+
+
 def find_secrets(text: str | None, allow: re.Pattern[str]) -> list[tuple[int, int, int]]:
     """Findings ``(start, kind, end)`` in order; ``kind`` is a position in :data:`KINDS`."""
     if not text:
@@ -97,12 +110,13 @@ def find_secrets(text: str | None, allow: re.Pattern[str]) -> list[tuple[int, in
     for start, _, end in found:
         taken[start:end] = b"\x01" * (end - start)
     for m in CANDIDATE.finditer(text):
-        kind = character_class(m[0])
-        if kind and not allow.fullmatch(m[0]):
-            for start, end in random_stretches(m[0], MIN_ENTROPY[kind]):
-                start, end = m.start() + start, m.start() + end
-                if taken.find(1, start, end) < 0:
-                    found.append((start, 3, end))
+        if allow.fullmatch(m[0]):
+            continue
+        for begin, stop in free_parts(taken, m.start(), m.end()):
+            part = text[begin:stop]
+            kind = character_class(part) if len(part) >= WINDOW else None
+            if kind and not allow.fullmatch(part):
+                found += [(begin + a, 3, begin + b) for a, b in random_stretches(part, MIN_ENTROPY[kind])]
     return sorted(found)
 
 
