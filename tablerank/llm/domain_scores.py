@@ -1,19 +1,24 @@
-"""Score texts by how much better a target model predicts them than a background losses.
+"""Score texts by how much better a target model predicts them than a background model.
 
 Two bigram models with the same vocabulary, smoothing and order are counted,
 one on the texts of a target domain and one on all texts.  The difference of
 their losses, token by token, tells whether a text reads like the target
 domain rather than like text in general.
+
+Every word and bigram counts, however rare.  The texts are dealt into groups;
+each group sends its own counts to the tasks that add them up by entry, and
+gets back what the other groups add to them.  No task and
+no driver holds a whole model.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,150 +28,171 @@ from tablerank.sources.worker import ship_by_value
 for _module in (sys.modules[__name__], texts):
     ship_by_value(_module)
 
-#: Words and bigrams need this share of all tokens to get an entry of their
-#: own, so a model has at most 100,000 words and 1,000,000 bigrams however
-#: large the corpus is.  Rarer words share one entry; after a rarer bigram the
-#: word's own frequency counts.
-WORD_SHARE = 1e-5
-BIGRAM_SHARE = 1e-6
+#: Text in a group, and text whose counts are added up in one task, on average.
+GROUP_BYTES = 4 << 20
+COUNT_BYTES = 16 << 20
 #: Weight of the bigram frequency against the word frequency.
 BIGRAM_WEIGHT = 0.7
 _ADDED = 0.5
+#: Stands for the start of a text among the hashes of words.
+_START = np.uint64(0x5851F42D4C957F2D)
+_NAMES = ["range", "part", "size", "entries", "counts"]
+_TYPES = [pa.int64()] * 3 + [pa.binary()] * 2
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """Hashes of the shared words in ascending order; word ``i`` has number ``i + 2``."""
-
-    words: np.ndarray
+def pack(values: np.ndarray) -> bytes:
+    """64-bit integers with their first bytes together, then their second ones and so on, compressed."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
-    #: Numbers of the start of a text and of all other words.
-    START, OTHER = 0, 1
 
-    @property
-    def size(self) -> int:
-        return len(self.words) + 2
+def unpack(data: bytes, size: int) -> np.ndarray:
+    """The ``size`` integers of :func:`pack`."""
+    planes = np.frombuffer(pa.decompress(data, size * 8, codec="zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view(np.int64).ravel()
 
-    def bigrams(self, words: texts.Words) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each word, and of each word with the one before it."""
-        hashes = words.hashes
-        numbers = np.full(len(hashes), self.OTHER, dtype=np.int64)
-        if len(self.words) and len(hashes):
-            place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-            known = self.words[place] == hashes
-            numbers[known] = place[known] + 2
-        before = np.concatenate([[self.START], numbers[:-1]]) if len(numbers) else numbers
-        firsts = words.bounds[:-1][np.diff(words.bounds) > 0]
-        before[firsts] = self.START
-        return numbers, before * self.size + numbers
 
+class Entries:
+    """The words and bigrams of a group of texts: hashes in ascending order and a row of counts for each.
 
-@dataclass(frozen=True)
-class Losses:
-    """Losses in nats of both models (columns: target, background) by word and by bigram."""
+    The counts are those of the entry in the target domain and in all texts,
+    and how often a word has another one after it in either.
+    """
 
-    vocabulary: Vocabulary
-    by_word: np.ndarray
-    bigrams: np.ndarray
-    by_bigram: np.ndarray
+    def __init__(self, rows: pa.Table):
+        marks = rows.column("chosen")
+        chosen = pc.unique(rows.filter(marks).column("doc_id"))
+        self.rows = rows.filter(pc.invert(marks))
+        found = texts.Words(self.rows.column("text").cast(pa.large_binary()).to_pylist())
+        self.bounds, hashes = found.bounds, found.hashes
+        self.words, place = np.unique(np.append(hashes, _START), return_inverse=True)
+        self.word, start = place[:-1], place[-1]
+        self.before = np.append(start, self.word)[:-1]
+        self.before[self.bounds[:-1][np.diff(self.bounds) > 0]] = start
+        self.pairs, self.pair = np.unique(
+            texts.mix(self.words[self.before] * np.uint64(31) + hashes), return_inverse=True
+        )
+        in_target = pc.is_in(self.rows.column("doc_id"), value_set=chosen).to_numpy().astype(np.float64)
+        weights = np.repeat(in_target, np.diff(self.bounds))
+
+        def count(places: np.ndarray, size: int) -> list[np.ndarray]:
+            return [np.bincount(places, w, size).astype(np.int64) for w in (weights, None)]
+
+        words, pairs = len(self.words), len(self.pairs)
+        self.word_counts = np.stack(count(self.word, words) + count(self.before, words), axis=1)
+        self.pair_counts = np.stack(count(self.pair, pairs) + [np.zeros(pairs, np.int64)] * 2, axis=1)
 
+    @property
+    def order(self) -> np.ndarray:
+        """Places of all entries, words before bigrams, in the order of their hashes."""
+        return np.argsort(np.concatenate([self.words, self.pairs]), kind="stable")
 
-def shared_vocabulary(docs: DataFrame, share: float = WORD_SHARE) -> tuple[Vocabulary, int]:
-    """The words with at least ``share`` of all tokens in ``docs``, and the number of tokens."""
+    def add(self, others: np.ndarray) -> None:
+        """Add the counts of other groups, given in ascending order of the entries' hashes."""
+        counts = np.empty_like(others)
+        counts[self.order] = others
+        self.word_counts += counts[: len(self.words)]
+        self.pair_counts += counts[len(self.words) :]
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in texts.pieces(batches):
-            words, counts = np.unique(texts.Words(texts.utf8(batch)).hashes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
+    def losses(self, tokens: np.ndarray, size: int) -> np.ndarray:
+        """Losses in nats of every word in both models, which hold ``tokens`` words and ``size`` entries for words."""
+        frequency = (self.word_counts[:, :2] + _ADDED) / (tokens + _ADDED * size)
+        following = self.pair_counts[self.pair, :2] / np.maximum(self.word_counts[self.before, 2:], 1)
+        return -np.log(BIGRAM_WEIGHT * following + (1 - BIGRAM_WEIGHT) * frequency[self.word])
 
-    counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = counts.persist()
-    try:
-        total = counts.agg(F.sum("n")).first()[0] or 0
-        common = counts.filter(F.col("n") >= share * total).select("word").toArrow()
-    finally:
-        counts.unpersist()
-    return Vocabulary(np.sort(common.column("word").to_numpy().view(np.uint64))), total
 
+def model_size(docs: DataFrame, ids: DataFrame) -> tuple[np.ndarray, int]:
+    """The number of words in the target domain and in all texts, and the number of different words."""
 
-def fit(docs: DataFrame, target: DataFrame) -> Losses:
-    """Count both models over all of ``docs``; the target domain is the rows whose ``doc_id`` is in ``target``."""
-    vocabulary, total = shared_vocabulary(docs)
-    size = vocabulary.size
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.pieces(batches):
-            words = texts.Words(texts.utf8(batch))
-            _, pairs = vocabulary.bigrams(words)
-            chosen = np.repeat(batch.column("chosen").to_numpy(zero_copy_only=False), np.diff(words.bounds))
-            grams, place, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-            in_target = np.bincount(place, weights=chosen, minlength=len(grams)).astype(np.int64)
-            arrays = [pa.array(grams, pa.int64()), pa.array(in_target), pa.array(counts, pa.int64())]
-            yield pa.RecordBatch.from_arrays(arrays, ["bigram", "target", "background"])
-
-    ids = target.select("doc_id").filter("doc_id IS NOT NULL").distinct().withColumn("chosen", F.lit(True))
-    # The ids have no size bound, so they are never broadcast.
-    tagged = docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left")
-    counts = (
-        tagged.select("text", F.coalesce("chosen", F.lit(False)).alias("chosen"))
-        .mapInArrow(count, "bigram long, target long, background long")
-        .groupBy("bigram")
-        .agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-        .persist()
-    )
-    try:
-        sums = [F.sum("target").alias("target"), F.sum("background").alias("background")]
-        by_word = counts.groupBy((F.col("bigram") % size).alias("word")).agg(*sums).toArrow()
-        by_context = counts.groupBy(F.floor(F.col("bigram") / size).alias("word")).agg(*sums).toArrow()
-        kept = counts.filter(F.col("background") >= BIGRAM_SHARE * total).orderBy("bigram").toArrow()
-    finally:
-        counts.unpersist()
-
-    def table(rows: pa.Table) -> np.ndarray:
-        full = np.zeros((size, 2))
-        full[rows.column("word").to_numpy()] = _columns(rows)
-        return full
-
-    words, contexts = table(by_word), table(by_context)
-    frequency = (words + _ADDED) / (words.sum(axis=0) + _ADDED * size)
-    bigrams = kept.column("bigram").to_numpy()
-    following = _columns(kept) / np.maximum(contexts[bigrams // size], 1)
-    blended = BIGRAM_WEIGHT * following + (1 - BIGRAM_WEIGHT) * frequency[bigrams % size]
-    return Losses(vocabulary, -np.log((1 - BIGRAM_WEIGHT) * frequency), bigrams, -np.log(blended))
+            found = np.unique(texts.Words(texts.utf8(batch)).hashes)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["word"])
 
+    def lengths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in texts.pieces(batches):
+            counts = np.diff(texts.Words(texts.utf8(batch)).bounds)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64())], ["doc_id", "n"])
 
-def _columns(rows: pa.Table) -> np.ndarray:
-    return np.stack([rows.column(c).to_numpy() for c in ("target", "background")], axis=1).astype(np.float64)
+    different = docs.select("text").mapInArrow(words, "word long").distinct().count()
+    # The ids have no size bound, so they are never broadcast.
+    counted = docs.select("doc_id", "text").mapInArrow(lengths, "doc_id long, n long")
+    marked = counted.join(ids.withColumn("chosen", F.lit(True)).hint("merge"), "doc_id", "left")
+    sums = marked.agg(F.sum(F.when(F.col("chosen"), F.col("n"))), F.sum("n")).first()
+    return np.array([n or 0 for n in sums], dtype=np.float64), different
 
 
-def score(docs: DataFrame, losses: Losses) -> DataFrame:
+def domain_scores(docs: DataFrame, target: DataFrame) -> DataFrame:
     """Mean losses of every row of ``docs`` and their ``difference``: negative for texts like the target domain.
 
-    Null texts and texts without words have ``n_tokens`` 0 and null losses.
+    The target domain is the rows whose ``doc_id`` is in ``target``.  Null texts
+    and texts without words have ``n_tokens`` 0 and null losses.
     """
-
-    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in texts.pieces(batches):
-            words = texts.Words(texts.utf8(batch))
-            numbers, pairs = losses.vocabulary.bigrams(words)
-            values = losses.by_word[numbers]
-            if len(losses.bigrams) and len(pairs):
-                place = np.minimum(np.searchsorted(losses.bigrams, pairs), len(losses.bigrams) - 1)
-                known = losses.bigrams[place] == pairs
-                values[known] = losses.by_bigram[place[known]]
-            counts = np.diff(words.bounds)
-            sums = np.concatenate([np.zeros((1, 2)), np.cumsum(values, axis=0)])
-            means = (sums[words.bounds[1:]] - sums[words.bounds[:-1]]) / np.maximum(counts, 1)[:, None]
-            empty = counts == 0
-            columns = [means[:, 0], means[:, 1], means[:, 0] - means[:, 1]]
-            arrays = [batch.column("doc_id"), pa.array(counts, pa.int64()), *(pa.array(c, mask=empty) for c in columns)]
-            names = ["doc_id", "n_tokens", "target_loss", "background_loss", "difference"]
-            yield pa.RecordBatch.from_arrays(arrays, names)
-
-    schema = "doc_id long, n_tokens long, target_loss double, background_loss double, difference double"
-    return docs.select("doc_id", "text").mapInArrow(apply, schema)
-
-
-def domain_scores(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """Fit both models on ``docs`` and score every row (see :func:`fit` and :func:`score`)."""
-    return score(docs, fit(docs, target))
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    ids = target.select(F.col("doc_id").cast("long")).filter("doc_id IS NOT NULL").distinct()
+    tokens, different = model_size(docs, ids)
+    size = different + 2  # the start of a text and unseen words have entries too
+    total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # A row with an id goes where the id's mark goes.
+    group = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(1 + total_bytes // GROUP_BYTES))
+    rows = docs.withColumn("chosen", F.lit(False)).unionByName(
+        ids.select("doc_id", F.lit(None).cast("string").alias("text"), F.lit(True).alias("chosen"))
+    )
+    rows = rows.withColumn("part", group)
+
+    ranges = 1 + total_bytes // COUNT_BYTES
+    limits = np.array([(i << 64) // ranges for i in range(1, ranges)], dtype=np.uint64)
+
+    def count(table: pa.Table) -> pa.Table:
+        """The entries of a group and their counts, a row for each range of hashes."""
+        entries = Entries(table)
+        order = entries.order
+        keys = np.concatenate([entries.words, entries.pairs])[order]
+        counts = np.concatenate([entries.word_counts, entries.pair_counts])[order]
+        bounds = np.concatenate([[0], np.searchsorted(keys, limits), [len(keys)]])
+        part = table.column("part")[0].as_py()
+        found = [(i, a, b) for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a]
+        rows = [(i, part, b - a, pack(keys[a:b]), pack(counts[a:b].T)) for i, a, b in found]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _TYPES, strict=True)], _NAMES)
+
+    def add_up(table: pa.Table) -> pa.Table:
+        """For each group, what the other groups add to the counts of its entries."""
+        sizes = table.column("size").to_pylist()
+        keys = [unpack(k, n) for k, n in zip(table.column("entries").to_pylist(), sizes, strict=True)]
+        packed = table.column("counts").to_pylist()
+        own = np.concatenate([unpack(c, 4 * n).reshape(4, n) for c, n in zip(packed, sizes, strict=True)], axis=1)
+        different, place = np.unique(np.concatenate(keys), return_inverse=True)
+        for counts in own:
+            sums = np.zeros(len(different), dtype=np.int64)
+            np.add.at(sums, place, counts)
+            counts[:] = sums[place] - counts
+        others = [pack(c) for c in np.split(own, np.cumsum(sizes)[:-1], axis=1)]
+        return table.select(["range", "part", "size"]).append_column("counts", pa.array(others, pa.binary()))
+
+    def score(table: pa.Table, totals: pa.Table) -> pa.Table:
+        entries = Entries(table)
+        totals = totals.sort_by("range")
+        packed = zip(totals.column("counts").to_pylist(), totals.column("size").to_pylist(), strict=True)
+        entries.add(np.concatenate([unpack(c, 4 * n).reshape(4, n) for c, n in packed], axis=1).T)
+        bounds = entries.bounds
+        counts = np.diff(bounds)
+        sums = np.concatenate([np.zeros((1, 2)), np.cumsum(entries.losses(tokens, size), axis=0)])
+        means = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(counts, 1)[:, None]
+        columns = [means[:, 0], means[:, 1], means[:, 0] - means[:, 1]]
+        arrays = [entries.rows.column("doc_id"), pa.array(counts, pa.int64())]
+        arrays += [pa.array(c, mask=counts == 0) for c in columns]
+        return pa.table(arrays, ["doc_id", "n_tokens", "target_loss", "background_loss", "difference"])
+
+    totals = (
+        rows.groupBy("part")
+        .applyInArrow(count, "range long, part long, size long, entries binary, counts binary")
+        .groupBy("range")
+        .applyInArrow(add_up, "range long, part long, size long, counts binary")
+    )
+    return (
+        rows.groupBy("part")
+        .cogroup(totals.groupBy("part"))
+        .applyInArrow(
+            score, "doc_id long, n_tokens long, target_loss double, background_loss double, difference double"
+        )
+    )

@@ -9,7 +9,17 @@ from tablerank.llm import domain_scores
 
 def test_scores_match_plain_counts(spark):
     rng = random.Random(2)
-    texts = [" ".join(rng.choices("a b c d e f".split(), weights=[9, 5, 3, 2, 1, 1], k=rng.randint(1, 40))) for _ in range(60)]
+    check_scores(spark, [" ".join(rng.choices("a b c d e f".split(), weights=[9, 5, 3, 2, 1, 1], k=rng.randint(1, 40))) for _ in range(60)])
+
+
+def test_rare_words_count_in_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(domain_scores, "GROUP_BYTES", 100_000)
+    monkeypatch.setattr(domain_scores, "COUNT_BYTES", 300_000)
+    common = "a b c d " * 2000
+    check_scores(spark, [f"{common} rare{i % 40} word{i % 7} {common if i % 2 else ''}" for i in range(60)])
+
+
+def check_scores(spark, texts):
     chosen = set(range(0, 60, 3))
     docs = documents(spark, texts)
     target = spark.createDataFrame([(i,) for i in chosen], "doc_id long")
