@@ -3,7 +3,8 @@
 Numbers, names and units become typed placeholders.  Windows of the resulting
 template words are hashed and joined.  Where they agree, the values behind the
 placeholders are compared: a question that was given new values replaces each
-old value by the same new one everywhere, which chance matches don't.
+old value by the same new one everywhere.  Windows where a changed value
+disagrees with that don't count.
 
 Everything runs as DataFrame expressions.
 """
@@ -108,22 +109,35 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MI
         F.split(F.coalesce("slots", F.lit("")), " ").alias("new"),
         F.split(F.coalesce("item_slots", F.lit("")), " ").alias("old"),
     )
-    stretches = (
-        found.groupBy("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift"))
-        .agg(F.countDistinct("item_position").alias("windows"), F.collect_set(values).alias("values"))
-        .withColumn("values", F.array_distinct(F.flatten("values")))
+    stretches = found.groupBy("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift")).agg(
+        F.collect_set(F.struct("item_position", values.alias("values"))).alias("hits")
     )
-    one_to_one = (F.size(F.array_distinct("values.new")) == F.size("values")) & (
-        F.size(F.array_distinct("values.old")) == F.size("values")
+    # An old value with several new ones is a chance match there: only windows with such a change are left out.
+    pairs = F.array_distinct(F.flatten("hits.values"))
+    stretches = stretches.withColumn("pairs", pairs).withColumn(
+        "doubtful",
+        F.filter(
+            "pairs",
+            lambda v: (v["new"] != v["old"])
+            & F.exists("pairs", lambda other: (other["old"] == v["old"]) & (other["new"] != v["new"])),
+        ),
+    )
+    stretches = stretches.withColumn(
+        "hits", F.filter("hits", lambda hit: ~F.arrays_overlap(hit["values"], F.col("doubtful")))
+    ).select(
+        "doc_id",
+        "item_id",
+        "shift",
+        F.array_distinct("hits.item_position").alias("places"),
+        F.array_distinct(F.flatten("hits.values")).alias("values"),
     )
     item_windows = named.groupBy("item_id").agg(
         F.max(F.greatest(F.size(_words("text")) - WINDOW_WORDS + 1, F.lit(1))).alias("item_windows")
     )
     changed = F.size(F.filter("values", lambda v: v["new"] != v["old"]))
     return (
-        stretches.filter(one_to_one)
-        .groupBy("doc_id", "item_id")
-        .agg(F.max(F.struct("windows", (-changed).alias("same"))).alias("best"))
+        stretches.groupBy("doc_id", "item_id")
+        .agg(F.max(F.struct(F.size("places").alias("windows"), (-changed).alias("same"))).alias("best"))
         .join(item_windows, "item_id")
         .select(
             "doc_id",

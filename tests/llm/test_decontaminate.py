@@ -30,6 +30,17 @@ def test_exact_and_changed_questions_are_found(spark):
     assert {len(texts) - 1 - r.doc_id for r in kept.collect()} == set(range(len(texts))) - {0, 1, 3, 5}
 
 
+def found_in(spark, texts, question=QUESTION):
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    return sorted(len(texts) - 1 - r.doc_id for r in benchmark_leaks(documents(spark, texts), items).collect())
+
+
+def test_new_values_may_coincide(spark):
+    equal = QUESTION.replace("12.5", "30")
+    assert found_in(spark, [QUESTION.replace("30", "7")]) == [0]
+    assert found_in(spark, [equal.replace("30", "48", 1)], equal) == [0]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["some text"])
     items = spark.createDataFrame([(1, "some text")], "item_id long, text string")
