@@ -11,12 +11,14 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 8
 #: Part of a question's windows that must be found in one stretch of the text.
 MIN_SHARE = 0.4
+#: Stretches whose shifts differ by at most so many words are parts of one copy.
+NEAR_WORDS = 8
 #: The windows of the benchmark are broadcast up to this number (about 100 MB).
 BROADCAST_WINDOWS = 1_000_000
 
@@ -31,6 +33,7 @@ _UNITS = (
 def _words(text: str) -> Column:
     """Lower-case words; names within a sentence and units after a number carry a mark."""
     named = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})", _NAME)
+    named = F.regexp_replace(named, rf"(?<={_NAME}\p{{L}}{{1,40}}) {_NAME}", _NAME)  # all parts of a name are one word
     joined = F.regexp_replace(named, r"(?<=[0-9])[.,](?=[0-9])", "")
     marked = F.regexp_replace(joined, rf"(?i)(?<=[0-9]) ?(?=(?:{_UNITS})(?![\p{{L}}\p{{N}}]))", f" {_UNIT}")
     return F.array_remove(F.split(F.lower(marked), rf"[^\p{{L}}\p{{N}}{_NAME}{_UNIT}]+"), "")
@@ -77,7 +80,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MI
     """Pairs of a row of ``docs`` (``doc_id``, ``text``) and a ``benchmark`` item (``item_id``, ``text``) found in it.
 
     Returns ``doc_id``, ``item_id``, ``windows`` (matching windows in the best
-    stretch), ``share`` (their part of the item's windows, at least
+    copy), ``share`` (their part of the item's windows, at least
     ``min_share``) and ``changed_slots`` (slot values that differ).  Items
     shorter than a window are looked for whole.
 
@@ -86,6 +89,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MI
     rows don't repeat results.
     """
     named = benchmark.select("item_id", "text").filter("text IS NOT NULL").distinct()
+    # Lower-case items find copies that write the names in another case.
+    has_name = F.exists(_words("text"), lambda w: w.startswith(_NAME))
+    named = named.select(F.struct("item_id", F.lit(True).alias("names")).alias("item"), "text").unionByName(
+        named.filter(has_name).select(F.struct("item_id", F.lit(False).alias("names")).alias("item"), F.lower("text").alias("text"))
+    )
     # At most WINDOW_WORDS values: the lengths of short items, and the full window.
     size = F.least(F.size(_words("text")), F.lit(WINDOW_WORDS))
     lengths = sorted(r[0] for r in named.select(size).distinct().collect() if r[0] > 0)
@@ -93,8 +101,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MI
     for length in lengths:
         item_words = F.size(_words("text"))
         fitting = named.filter(item_words >= length if length == WINDOW_WORDS else item_words == length)
-        items = _windows(fitting, "item_id", length).select(
-            "item_id", F.col("position").alias("item_position"), "template", F.col("slots").alias("item_slots")
+        items = _windows(fitting, "item", length).select(
+            "item", F.col("position").alias("item_position"), "template", F.col("slots").alias("item_slots")
         )
         if items.count() <= BROADCAST_WINDOWS:
             items = F.broadcast(items)
@@ -109,7 +117,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MI
         F.split(F.coalesce("slots", F.lit("")), " ").alias("new"),
         F.split(F.coalesce("item_slots", F.lit("")), " ").alias("old"),
     )
-    stretches = found.groupBy("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift")).agg(
+    stretches = found.groupBy("doc_id", "item", (F.col("position") - F.col("item_position")).alias("shift")).agg(
         F.collect_set(F.struct("item_position", values.alias("values"))).alias("hits")
     )
     # An old value with several new ones is a chance match there: only windows with such a change are left out.
@@ -126,26 +134,42 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MI
         "hits", F.filter("hits", lambda hit: ~F.arrays_overlap(hit["values"], F.col("doubtful")))
     ).select(
         "doc_id",
-        "item_id",
+        "item",
         "shift",
         F.array_distinct("hits.item_position").alias("places"),
         F.array_distinct(F.flatten("hits.values")).alias("values"),
     )
-    item_windows = named.groupBy("item_id").agg(
+    # Words put in or left out move the rest of a question, so neighbouring stretches count together.
+    by_shift = Window.partitionBy("doc_id", "item").orderBy("shift")
+    apart = F.coalesce(F.col("shift") - F.lag("shift").over(by_shift) > NEAR_WORDS, F.lit(False))
+    stretches = (
+        stretches.filter(F.size("places") > 0)
+        .withColumn("apart", apart.cast("long"))
+        .withColumn("copy", F.sum("apart").over(by_shift))
+        .groupBy("doc_id", "item", "copy")
+        .agg(
+            F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
+            F.array_distinct(F.flatten(F.collect_list("values"))).alias("values"),
+        )
+    )
+    item_windows = named.groupBy("item").agg(
         F.max(F.greatest(F.size(_words("text")) - WINDOW_WORDS + 1, F.lit(1))).alias("item_windows")
     )
     changed = F.size(F.filter("values", lambda v: v["new"] != v["old"]))
     return (
-        stretches.groupBy("doc_id", "item_id")
-        .agg(F.max(F.struct(F.size("places").alias("windows"), (-changed).alias("same"))).alias("best"))
-        .join(item_windows, "item_id")
+        stretches.join(item_windows, "item")
         .select(
             "doc_id",
-            "item_id",
-            F.col("best.windows").alias("windows"),
-            (F.col("best.windows") / F.col("item_windows")).alias("share"),
-            (-F.col("best.same")).alias("changed_slots"),
+            "item.item_id",
+            F.struct(
+                (F.size("places") / F.col("item_windows")).alias("share"),
+                F.size("places").cast("long").alias("windows"),
+                (-changed).alias("same"),
+            ).alias("match"),
         )
+        .groupBy("doc_id", "item_id")
+        .agg(F.max("match").alias("best"))
+        .select("doc_id", "item_id", "best.windows", "best.share", (-F.col("best.same")).alias("changed_slots"))
         .filter(F.col("share") >= min_share)
     )
 

@@ -41,6 +41,11 @@ def test_new_values_may_coincide(spark):
     assert found_in(spark, [equal.replace("30", "48", 1)], equal) == [0]
 
 
+def test_inserted_words_and_names_in_other_forms(spark):
+    texts = [QUESTION.replace("then", "and then"), QUESTION.replace("Alice", "Mary Ann"), QUESTION.lower(), QUESTION.upper()]
+    assert found_in(spark, texts) == [0, 1, 2, 3]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["some text"])
     items = spark.createDataFrame([(1, "some text")], "item_id long, text string")
