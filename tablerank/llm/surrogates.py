@@ -48,6 +48,7 @@ PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"),
     "phone": re.compile(
         r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){1,4}(?!\w)|\(\d{3}\) ?\d{3}[ .-]?\d{4}(?!\w)"
+        r"|(?<![\w.+-])(?<!\d )(?:1[ .-])?\d{3}([ .-])\d{3}\1\d{4}(?![\w-]|[ .]\d)"
     ),
     "ip": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|\.\d)"),
     "ssn": re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
@@ -127,7 +128,7 @@ def _digits(text: str, new: str) -> str:
 
 def _phone(text: str, key: bytes) -> str:
     """The country code stays; the same number written differently gets the same digits."""
-    code = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|", text)[0]
+    code = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|1(?=[ .-])|", text)[0]
     rest = text[len(code) :]
     digits = re.sub(r"\D", "", rest)
     return code + _digits(rest, permute_text(digits, _TEXT_CLASS, key, "phone"))
@@ -192,7 +193,7 @@ def _names(text: str) -> set[str]:
             words = re.split("[ -]", m[0][titled.end() :] if titled else m[0])
             start = 0 if titled else next((i for i, w in enumerate(words[:-1]) if w in _LIST_OF), None)
             if start is not None:
-                found.update(words[start : start + 3])
+                found.update(words[start:])
     return found
 
 
@@ -201,7 +202,7 @@ def replace_entities(text: str | None, key: bytes) -> tuple[str | None, dict[str
     counts: dict[str, int] = {}
     if not text:
         return text, counts
-    hints = {"email": "@", "phone": "(+", "ip": ".", "ssn": "-", "card": ""}
+    hints = {"email": "@", "phone": "(+-. ", "ip": ".", "ssn": "-", "card": ""}
     found: list[tuple[int, int, str]] = []
     taken = bytearray(len(text))  # a 1 for every place inside an entity
 

@@ -47,6 +47,19 @@ def test_names_keep_gender_and_script_and_stay_the_same_in_a_text():
     assert new[0] in s.GIVEN_NAMES["cyrillic", "m"] and re.fullmatch("[А-Я][а-я]+", new[1]) and new[1] != "Петров"
 
 
+def test_all_parts_of_a_name_are_replaced():
+    new, counts = s.replace_entities("Dr. Ana María García López called. López left.", KEY)
+    assert counts == {"name": 5} and not re.search("Ana|María|García|López", new)
+
+
+def test_phone_numbers_without_a_plus_sign_or_brackets():
+    numbers = ["555-123-4567", "555.123.4567", "555 123 4567", "1-555-123-4567", "(555) 123-4567"]
+    found = [s.replace_entities(f"Call {n}.", KEY) for n in numbers]
+    assert all(counts == {"phone": 1} for _, counts in found)
+    assert len({re.sub(r"\D", "", new)[-10:] for new, _ in found}) == 1 and "555" not in found[0][0][:8]
+    assert s.replace_entities("4111 1111 1111 1111", KEY)[1] == {"card": 1}
+
+
 def test_long_texts_with_many_entities_take_linear_time():
     text = " ".join(f"Mr. Karo{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]} wrote to u{i}@mail.example.com." for i in range(20_000))
     start = time.process_time()
