@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import sys
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -33,6 +34,8 @@ _WORD = ~texts.byte_class(SEPARATORS + b" \t")
 LOT_BYTES = 4 << 20
 #: Occurrences that a task sorts before it sends them on.
 RUN_SIZE = 8_000_000
+#: Different word sequences that a task counts before it sends them on.
+TALLY_SIZE = 1_000_000
 #: Text whose word sequences share a range of hashes, on average.
 RANGE_BYTES = 64 << 20
 #: The first pass tells word sequences apart by this many bits of their hashes.
@@ -74,10 +77,12 @@ class Lot:
                 at, codes = at[accepted], codes[accepted]
             yield size, at, codes
 
-    def phrase(self, at: int, size: int) -> str:
-        """The words from ``at`` on, in lower case, with single spaces."""
-        words = (self.data[self.starts[i] : self.ends[i]] for i in range(at, at + size))
-        return b" ".join(words).lower().decode("utf-8", "replace")
+    def phrases(self, at: np.ndarray, size: int) -> list[bytes]:
+        """The ``size`` words from each place on, in lower case, with single spaces."""
+        data = self.data.lower().replace(b"\t", b" ")
+        spans = zip(self.starts[at].tolist(), self.ends[at + size - 1].tolist(), strict=True)
+        found = (data[start:end] for start, end in spans)
+        return [b" ".join(p.split()) if b"  " in p else p for p in found]
 
 
 def lots(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Lot, list[str]]]:
@@ -184,6 +189,44 @@ class Filter:
         return accepted
 
 
+class Tally:
+    """Counts of word sequences over several lots, with a text for each."""
+
+    def __init__(self) -> None:
+        self.words: Counter[str] = Counter()
+        self.codes, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.sizes, self.phrases, self.langs = np.zeros(0, np.int32), np.zeros(0, object), np.zeros(0, object)
+
+    def add(self, lot: Lot, langs: np.ndarray, longest: int, sieve: Filter) -> None:
+        for lang, words in zip(langs.tolist(), np.bincount(lot.text, minlength=len(langs)).tolist(), strict=True):
+            self.words[lang] += words
+        for size, at, codes in lot.sequences(longest, sieve):
+            codes, first, counts = np.unique(codes, return_index=True, return_counts=True)
+            place = np.searchsorted(self.codes, codes)
+            old = np.append(self.codes, np.uint64(0))[place] == codes
+            old &= place < len(self.codes)
+            self.counts[place[old]] += counts[old]
+            place, at = place[~old], at[first[~old]]
+            self.codes = np.insert(self.codes, place, codes[~old])
+            self.counts = np.insert(self.counts, place, counts[~old])
+            self.sizes = np.insert(self.sizes, place, size)
+            phrases = np.empty(len(at), dtype=object)
+            phrases[:] = lot.phrases(at, size)
+            self.phrases = np.insert(self.phrases, place, phrases)
+            self.langs = np.insert(self.langs, place, langs[lot.text[at]])
+
+    def rows(self) -> pa.RecordBatch:
+        """A row for each sequence, and one with 0 words and the number of words for each language."""
+        none = np.zeros(len(self.words), np.int32)
+        columns = [
+            pa.array([*self.words, *self.langs], pa.string()),
+            pa.array(np.append(none, self.sizes)),
+            pa.array([*[b""] * len(none), *self.phrases], pa.string()),
+            pa.array(np.append(np.array([*self.words.values()], np.int64), self.counts)),
+        ]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "f"])
+
+
 def survivors(docs: DataFrame, ranges: int, threshold: int, longest: int) -> dict[int, bytes]:
     """Slices of the filter that accepts all word sequences occurring ``threshold`` times or more."""
     sieve = Filter(ranges)
@@ -242,26 +285,19 @@ def phrase_counts(docs: DataFrame, threshold: int, longest: int) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sieve = Filter(ranges)
         sieve.load(slices.value)
+        tally = Tally()
         for lot, langs in lots(batches):
-            words = np.bincount(lot.text, minlength=len(langs)).tolist()
-            yield _counted(langs, 0, [""] * len(langs), words)
-            for size, at, codes in lot.sequences(longest, sieve):
-                _, first, counts = np.unique(codes, return_index=True, return_counts=True)
-                found = at[first]
-                phrases = [lot.phrase(i, size) for i in found.tolist()]
-                yield _counted([langs[i] for i in lot.text[found].tolist()], size, phrases, counts)
+            tally.add(lot, np.array(langs, dtype=object), longest, sieve)
+            if len(tally.codes) >= TALLY_SIZE:
+                yield tally.rows()
+                tally = Tally()
+        yield tally.rows()
 
     found = docs.mapInArrow(count, "lang string, words int, phrase string, f long")
     counted = found.groupBy("lang", "words", "phrase").agg(F.sum("f").alias("f"))
     return counted.filter((F.col("words") == 0) | (F.col("f") >= threshold))
 
 
-def _counted(langs: list[str], size: int, phrases: list[str], counts: np.ndarray | list[int]) -> pa.RecordBatch:
-    sizes = pa.array(np.full(len(langs), size, np.int32))
-    columns = [pa.array(langs, pa.string()), sizes, pa.array(phrases, pa.string()), pa.array(counts, pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "f"])
-
-
 def collocations(docs: DataFrame, threshold: int = 100, longest: int = 5, first: int = 2000) -> DataFrame:
     """The ``first`` phrases of each language in ``docs`` (``text``, ``lang``) whose words attract each other most.
 

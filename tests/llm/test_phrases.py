@@ -54,6 +54,7 @@ def table(spark, rows):
 def test_phrases_equal_a_plain_count(spark, monkeypatch, first):
     monkeypatch.setattr(phrases, "RANGE_BYTES", 10_000)
     monkeypatch.setattr(phrases, "RUN_SIZE", 5_000)
+    monkeypatch.setattr(phrases, "TALLY_SIZE", 100)
     rng = random.Random(3)
     words = ["New", "york", "ÉTÉ", "été", "is", "a", "big", "city", "the", "\x00", "san", "josé"]
     texts = []
