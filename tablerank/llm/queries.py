@@ -1,7 +1,7 @@
 """The operators applied to whole tables: functions of ``(spark, folder)``.
 
-``folder`` holds ``documents``, ``embeddings``, ``labels`` and ``benchmark`` as
-``<name>.parquet``.
+``folder`` holds ``documents``, ``embeddings``, ``labels``, ``benchmark`` and
+``pages`` as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ from tablerank.llm import (
     decontaminate,
     domain_scores,
     licenses,
+    main_text,
     near_texts,
     near_vectors,
     packing,
+    phrases,
     secrets,
     surrogates,
     token_files,
@@ -91,3 +93,13 @@ def domain_differences(spark: SparkSession, folder: str) -> DataFrame:
     """How much every document reads like those labelled as good, rather than like all documents."""
     good = table(spark, folder, "labels").filter("quality = 1")
     return domain_scores.domain_scores(table(spark, folder, "documents"), good)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words occur together most strikingly."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.main_texts(table(spark, folder, "pages"))
