@@ -31,11 +31,11 @@ _SEPARATOR = texts.byte_class(SEPARATORS)
 _WORD = ~texts.byte_class(SEPARATORS + b" \t")
 
 #: Text handled at once in a task; longer texts are cut between pieces.
-LOT_BYTES = 4 << 20
+LOT_BYTES = 2 << 20
 #: Occurrences that a task sorts before it sends them on.
-RUN_SIZE = 8_000_000
+RUN_SIZE = 4_000_000
 #: Different word sequences that a task counts before it sends them on.
-TALLY_SIZE = 1_000_000
+TALLY_SIZE = 500_000
 #: Text whose word sequences share a range of hashes, on average.
 RANGE_BYTES = 64 << 20
 #: The first pass tells word sequences apart by this many bits of their hashes.
