@@ -37,7 +37,7 @@ RUN_SIZE = 4_000_000
 #: Different word sequences that a task counts before it sends them on.
 TALLY_SIZE = 500_000
 #: Text whose word sequences share a range of hashes, on average.
-RANGE_BYTES = 64 << 20
+RANGE_BYTES = 32 << 20
 #: The first pass tells word sequences apart by this many bits of their hashes.
 CODE_BITS = 44
 #: Size of the filter that hands the survivors of the first pass to the second one.  The second pass counts
@@ -194,10 +194,12 @@ class Tally:
 
     def __init__(self) -> None:
         self.words: Counter[str] = Counter()
+        self.seeds: dict[str, int] = {}
         self.codes, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.sizes, self.phrases, self.langs = np.zeros(0, np.int32), np.zeros(0, object), np.zeros(0, object)
 
     def add(self, lot: Lot, langs: np.ndarray, longest: int, sieve: Filter) -> None:
+        self.seeds.update(zip(langs.tolist(), lot.seeds.tolist(), strict=True))
         for lang, words in zip(langs.tolist(), np.bincount(lot.text, minlength=len(langs)).tolist(), strict=True):
             self.words[lang] += words
         for size, at, codes in lot.sequences(longest, sieve):
@@ -215,16 +217,33 @@ class Tally:
             self.phrases = np.insert(self.phrases, place, phrases)
             self.langs = np.insert(self.langs, place, langs[lot.text[at]])
 
-    def rows(self) -> pa.RecordBatch:
-        """A row for each sequence, and one with 0 words and the number of words for each language."""
-        none = np.zeros(len(self.words), np.int32)
-        columns = [
-            pa.array([*self.words, *self.langs], pa.string()),
-            pa.array(np.append(none, self.sizes)),
-            pa.array([*[b""] * len(none), *self.phrases], pa.string()),
-            pa.array(np.append(np.array([*self.words.values()], np.int64), self.counts)),
-        ]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "f"])
+    def rows(self, sieve: Filter) -> Iterator[pa.RecordBatch]:
+        """Lists of all sequences, a row for each range of hashes.
+
+        A sequence of 0 words stands for each language and holds its number of words.
+        """
+        langs = list(self.words)
+        codes = np.append(np.array([self.seeds[lang] for lang in langs], np.uint64), self.codes)
+        order = np.argsort(codes, kind="stable")
+        columns = {
+            "codes": pa.array(codes.view(np.int64)),
+            "langs": pa.array([*langs, *self.langs], pa.string()),
+            "words": pa.array(np.append(np.zeros(len(langs), np.int32), self.sizes)),
+            "phrases": pa.array([*[b""] * len(langs), *self.phrases], pa.string()),
+            "counts": pa.array(np.append(np.array([self.words[lang] for lang in langs], np.int64), self.counts)),
+        }
+        columns = {name: column.take(pa.array(order)) for name, column in columns.items()}
+        own = sieve.range_of(codes[order] >> np.uint64(64 - CODE_BITS))
+        for a, b in _runs_of(own):
+            lists = [pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), c[a:b]) for c in columns.values()]
+            yield pa.RecordBatch.from_arrays([pa.array([int(own[a])]), *lists], ["range", *columns])
+
+
+def _runs_of(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where each run of equal values starts and ends."""
+    if len(values):
+        cuts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
+        yield from zip(cuts[:-1], cuts[1:], strict=True)
 
 
 def survivors(docs: DataFrame, ranges: int, threshold: int, longest: int) -> dict[int, bytes]:
@@ -253,7 +272,8 @@ def survivors(docs: DataFrame, ranges: int, threshold: int, longest: int) -> dic
         return pa.table([rows.column("range")[:1], pa.array([found])], ["range", "bits"])
 
     dealt = docs.mapInArrow(runs, "range long, mass long, size long, codes binary, counts binary")
-    return {r["range"]: bytes(r["bits"]) for r in dealt.groupBy("range").applyInArrow(summarise, "range long, bits binary").collect()}
+    found = dealt.repartition(ranges, "range").groupBy("range").applyInArrow(summarise, "range long, bits binary")
+    return {r["range"]: bytes(r["bits"]) for r in found.collect()}
 
 
 def _run(waiting: list[np.ndarray], sieve: Filter) -> Iterator[pa.RecordBatch]:
@@ -265,8 +285,7 @@ def _run(waiting: list[np.ndarray], sieve: Filter) -> Iterator[pa.RecordBatch]:
     counts = np.diff(np.append(first, len(codes)))
     codes = codes[first]
     own = sieve.range_of(codes)
-    bounds = np.flatnonzero(np.append(True, own[1:] != own[:-1])).tolist() + [len(codes)]
-    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+    for a, b in _runs_of(own):
         steps = np.diff(codes[a:b], prepend=np.uint64(0))
         row = [int(own[a]), int(counts[a:b].sum()), b - a, domain_scores.pack(steps), domain_scores.pack(counts[a:b])]
         yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row], ["range", "mass", "size", "codes", "counts"])
@@ -289,13 +308,27 @@ def phrase_counts(docs: DataFrame, threshold: int, longest: int) -> DataFrame:
         for lot, langs in lots(batches):
             tally.add(lot, np.array(langs, dtype=object), longest, sieve)
             if len(tally.codes) >= TALLY_SIZE:
-                yield tally.rows()
+                yield from tally.rows(sieve)
                 tally = Tally()
-        yield tally.rows()
-
-    found = docs.mapInArrow(count, "lang string, words int, phrase string, f long")
-    counted = found.groupBy("lang", "words", "phrase").agg(F.sum("f").alias("f"))
-    return counted.filter((F.col("words") == 0) | (F.col("f") >= threshold))
+        yield from tally.rows(sieve)
+
+    def add_lists(rows: pa.Table) -> pa.Table:
+        """The sums over all lists of a range, of sequences that are frequent."""
+        flat = {name: pa.chunked_array([c.flatten() for c in rows.column(name).chunks]) for name in rows.column_names[1:]}
+        _, first, place = np.unique(flat["codes"].to_numpy(), return_index=True, return_inverse=True)
+        sums = np.zeros(len(first), np.int64)
+        np.add.at(sums, place, flat["counts"].to_numpy())
+        kept = (sums >= threshold) | (flat["words"].to_numpy()[first] == 0)
+        found = [flat[name].take(pa.array(first[kept])) for name in ("langs", "words", "phrases")]
+        return pa.table([*found, pa.array(sums[kept])], ["lang", "words", "phrase", "f"])
+
+    lists = "langs array<string>, words array<int>, phrases array<string>, counts array<long>"
+    found = docs.mapInArrow(count, f"range long, codes array<long>, {lists}")
+    return (
+        found.repartition(ranges, "range")
+        .groupBy("range")
+        .applyInArrow(add_lists, "lang string, words int, phrase string, f long")
+    )
 
 
 def collocations(docs: DataFrame, threshold: int = 100, longest: int = 5, first: int = 2000) -> DataFrame:
