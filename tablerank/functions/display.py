@@ -16,8 +16,8 @@ def fixed(x: Column, decimals: int) -> Column:
 
 
 def grouped_integer(x: Column) -> Column:
-    """An integer with ``,`` between groups of three digits."""
-    return F.format_number(x.cast("long"), 0)
+    """An integer, also one beyond 64 bits, with ``,`` between groups of three digits."""
+    return F.format_number(x, 0)
 
 
 def billions_text(x: Column) -> Column:

@@ -102,7 +102,7 @@ def selection_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def share_of_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name's share of its selection's total population (the pie)."""
     return views.share_by_name(dashboard_view(spark, data_dir)).select(
-        "run_id", "country_clean", F.col("population").cast("long"), "share"
+        "run_id", "country_clean", "population", "share"
     )
 
 
@@ -114,7 +114,7 @@ def selection_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selection population per continent and per continent and country (the treemap)."""
     return views.hierarchy(dashboard_view(spark, data_dir)).select(
-        "run_id", "level", "continent", "country_clean", F.col("population").cast("long")
+        "run_id", "level", "continent", "country_clean", "population"
     )
 
 

@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,7 +43,13 @@ class UnknownFormat(ValueError):
 
 # -- CSV ------------------------------------------------------------------------
 
-def write_csv(df: DataFrame, path: str) -> None:
+def _writer(df: DataFrame, by: str | None) -> DataFrameWriter:
+    """A writer into a new folder, with a sub-folder ``<by>=<value>`` for each value if ``by`` is given."""
+    writer = df.write.mode("errorifexists")
+    return writer.partitionBy(by) if by else writer
+
+
+def write_csv(df: DataFrame, path: str, by: str | None = None) -> None:
     """CSV part files with a header and a UTF-8 byte-order mark, into the new folder ``path``.
 
     The mark is carried by the first header name, so every part file starts
@@ -51,7 +57,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     strings are written as ``""``.
     """
     first = df.columns[0]
-    df.withColumnRenamed(first, BOM + first).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    _writer(df.withColumnRenamed(first, BOM + first), by).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -66,9 +72,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 # -- JSON -----------------------------------------------------------------------
 
-def write_json(df: DataFrame, path: str) -> None:
+def write_json(df: DataFrame, path: str, by: str | None = None) -> None:
     """One JSON object per line with every key, nulls included; non-ASCII text unescaped."""
-    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    _writer(df, by).option("ignoreNullFields", "false").json(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -77,8 +83,8 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
 # -- Parquet --------------------------------------------------------------------
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").parquet(path)
+def write_parquet(df: DataFrame, path: str, by: str | None = None) -> None:
+    _writer(df, by).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -93,18 +99,24 @@ ship_by_value(workbook)
 ship_by_value(workbook_source)
 
 
-def write_workbooks(df: DataFrame, path: str, rows_per_workbook: int = workbook.MAX_SHEET_ROWS - 1) -> None:
+def write_workbooks(
+    df: DataFrame, path: str, by: str | None = None, rows_per_workbook: int = workbook.MAX_SHEET_ROWS - 1
+) -> None:
     """Workbooks of one sheet (header row, no index) into the new folder ``path``.
 
     A task writes one workbook per ``rows_per_workbook`` rows, so no sheet
-    exceeds the format's row limit.
+    exceeds the format's row limit.  With ``by``, each value of that column gets
+    workbooks of its own in a sub-folder ``<by>=<value>``, without the column.
     """
     df.sparkSession.dataSource.register(WorkbookDataSource)
+    if by:
+        df = df.select(*(c for c in df.columns if c != by), by).sortWithinPartitions(by)
     (
         df.write.format(WorkbookDataSource.name())
         .mode("append")
         .option("path", path)
         .option("rowsPerWorkbook", str(rows_per_workbook))
+        .option("splitByLast", str(bool(by)).lower())
         .save()
     )
 
