@@ -11,19 +11,28 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablerank.session import checkpoint_dir
+
 WINDOW_WORDS = 8
 #: Part of a question's windows that must be found in one stretch of the text.
 MIN_SHARE = 0.4
 #: Stretches whose shifts differ by at most so many words are parts of one copy.
 NEAR_WORDS = 8
-#: The windows of the benchmark are broadcast up to this number (about 100 MB).
+#: Windows with fewer words outside slots match only with equal values.
+FIXED_WORDS = 4
+#: Windows of the benchmark that are broadcast at once (about 100 MB); more are looked for in several passes.
 BROADCAST_WINDOWS = 1_000_000
+#: Documents with a matching window are marked by a broadcast up to this number, and by a shuffle beyond it.
+BROADCAST_IDS = 1_000_000
 
 # Marks in front of words whose value is a slot; numbers show by their first digit.
-_NAME, _UNIT, _AFTER = "", "", ""
+_NAME, _UNIT, _AFTER = "\ue001", "\ue002", "\ue003"
 _UNITS = (
     "km|cm|mm|m|miles?|feet|ft|inch(?:es)?|kg|mg|g|lbs?|pounds?|tons?|litres?|liters?|ml|l|"
     "seconds?|minutes?|min|hours?|h|days?|weeks?|months?|years?|percent|dollars?|euros?|cents?|usd|eur"
@@ -31,10 +40,11 @@ _UNITS = (
 
 
 def _words(text: str) -> Column:
-    """Lower-case words; names within a sentence and units after a number carry a mark."""
-    named = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})", _NAME)
-    named = F.regexp_replace(named, rf"(?<={_NAME}\p{{L}}{{1,40}}) {_NAME}", _NAME)  # all parts of a name are one word
-    joined = F.regexp_replace(named, r"(?<=[0-9])[.,](?=[0-9])", "")
+    """Lower-case words; capitalised words, which may be names, and units after a number carry a mark."""
+    # What an expression looks back at comes last in it, so that few places need the look.
+    named = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?=\p{Lu}\p{Ll})(?<![\p{L}\p{N}])", _NAME)
+    named = F.regexp_replace(named, rf" {_NAME}(?<={_NAME}\p{{L}}{{1,40}} {_NAME})", _NAME)  # a whole name is one word
+    joined = F.regexp_replace(named, r"[.,](?=[0-9])(?<=[0-9].)", "")
     marked = F.regexp_replace(joined, rf"(?i)(?<=[0-9]) ?(?=(?:{_UNITS})(?![\p{{L}}\p{{N}}]))", f" {_UNIT}")
     return F.array_remove(F.split(F.lower(marked), rf"[^\p{{L}}\p{{N}}{_NAME}{_UNIT}]+"), "")
 
@@ -47,33 +57,53 @@ def _is_marked(word: Column) -> Column:
     return (word >= _NAME) & (word < _AFTER)
 
 
+def _template(words: str | Column) -> Column:
+    """A hash for each word, the same one for all values of a slot."""
+    return F.transform(
+        words,
+        lambda w: F.xxhash64(F.when(_is_number(w), "0").when(_is_marked(w), F.substring(w, 1, 1)).otherwise(w)),
+    )
+
+
+def _places(words: str, length: int, window: Callable[[Column], Column]) -> Column:
+    """``window`` of every place where a window of ``length`` words starts."""
+    last = F.size(words) - length
+    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), window))
+
+
+def _template_hash(words: str, i: Column, length: int) -> Column:
+    # Words are taken by their place: cutting an array would copy all of it for every window.
+    return F.xxhash64(*(F.get(words, i + k) for k in range(length)))
+
+
 def _windows(rows: DataFrame, key: str, length: int) -> DataFrame:
     """``key``, ``position``, ``template`` (hash) and ``slots`` of every window of ``length`` words."""
     split = rows.select(key, _words("text").alias("words"))
-    # One struct that later steps refer to more than once, so it is computed once per text.
     slots = F.transform("words", lambda w: F.when(_is_number(w) | _is_marked(w), w))
-    typed = split.select(
-        key,
-        F.struct(
-            F.transform(
-                "words",
-                lambda w: F.xxhash64(F.when(_is_number(w), "0").when(_is_marked(w), F.substring(w, 1, 1)).otherwise(w)),
-            ).alias("template"),
-            F.when(F.exists("words", lambda w: _is_number(w) | _is_marked(w)), slots).alias("slots"),
-        ).alias("w"),
-    )
-    # Words are taken by their place: cutting an array would copy all of it for every window.
+    # One struct that later steps refer to more than once, so it is computed once per text.
+    typed = split.select(key, F.struct(_template("words").alias("template"), slots.alias("slots")).alias("w"))
+
     def window(i: Column) -> Column:
-        places = [i + k for k in range(length)]
         return F.struct(
             i.alias("position"),
-            F.xxhash64(*(F.get("w.template", p) for p in places)).alias("template"),
-            F.when(F.col("w.slots").isNotNull(), F.concat_ws(" ", *(F.get("w.slots", p) for p in places))).alias("slots"),
+            _template_hash("w.template", i, length).alias("template"),
+            F.concat_ws(" ", *(F.get("w.slots", i + k) for k in range(length))).alias("slots"),
         )
 
-    last = F.size("w.template") - length
-    windows = F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), window))
-    return typed.select(key, F.explode(windows).alias("window")).select(key, "window.*")
+    windows = typed.select(key, F.explode(_places("w.template", length, window)).alias("window"))
+    return windows.select(key, "window.*")
+
+
+def _sharing(docs: DataFrame, items: list[DataFrame], length: int) -> DataFrame:
+    """The documents that have a template of ``items`` in common, before any slot is looked at."""
+    typed = docs.select("doc_id", F.struct(_template(_words("text")).alias("template")).alias("w"))
+    hashes = _places("w.template", length, lambda i: _template_hash("w.template", i, length))
+    templates = typed.select("doc_id", F.explode(hashes).alias("template"))
+    found = [templates.join(F.broadcast(part.select("template").distinct()), "template", "left_semi") for part in items]
+    ids = reduce(DataFrame.union, found).select("doc_id").distinct().checkpoint()
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return docs.join(ids, "doc_id", "left_semi")
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
@@ -82,12 +112,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MI
     Returns ``doc_id``, ``item_id``, ``windows`` (matching windows in the best
     copy), ``share`` (their part of the item's windows, at least
     ``min_share``) and ``changed_slots`` (slot values that differ).  Items
-    shorter than a window are looked for whole.
+    shorter than a window are looked for whole and with their own values.
 
     Null and empty texts, on either side, match nothing.  Rows that share an id
     are one document, items that share an id and a place likewise; repeated
     rows don't repeat results.
     """
+    checkpoint_dir(docs.sparkSession)
     named = benchmark.select("item_id", "text").filter("text IS NOT NULL").distinct()
     # Lower-case items find copies that write the names in another case.
     has_name = F.exists(_words("text"), lambda w: w.startswith(_NAME))
@@ -104,9 +135,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MI
         items = _windows(fitting, "item", length).select(
             "item", F.col("position").alias("item_position"), "template", F.col("slots").alias("item_slots")
         )
-        if items.count() <= BROADCAST_WINDOWS:
-            items = F.broadcast(items)
-        matches = _windows(docs.select("doc_id", "text"), "doc_id", length).join(items, "template")
+        fixed = length - F.when(F.col("item_slots") == "", 0).otherwise(F.size(F.split("item_slots", " ")))
+        literal = F.lit(True) if length < WINDOW_WORDS else fixed < FIXED_WORDS
+        items = items.withColumn("literal", literal).checkpoint()
+        passes = 1 + items.count() // BROADCAST_WINDOWS
+        parts = [items.filter(F.pmod("template", F.lit(passes)) == i) for i in range(passes)]
+        near = _windows(_sharing(docs.select("doc_id", "text"), parts, length), "doc_id", length)
+        matches = reduce(DataFrame.union, (near.join(F.broadcast(part), "template") for part in parts))
+        matches = matches.filter(~F.col("literal") | (F.col("slots") == F.col("item_slots"))).drop("literal")
         found = matches if found is None else found.unionByName(matches)
     if found is None:
         key = {f.name: f.dataType.simpleString() for f in [*docs.schema, *benchmark.schema]}
@@ -114,8 +150,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MI
         return docs.sparkSession.createDataFrame([], schema)
     # One stretch: windows whose places differ by the same number.
     values = F.arrays_zip(
-        F.split(F.coalesce("slots", F.lit("")), " ").alias("new"),
-        F.split(F.coalesce("item_slots", F.lit("")), " ").alias("old"),
+        F.split("slots", " ").alias("new"),
+        F.split("item_slots", " ").alias("old"),
     )
     stretches = found.groupBy("doc_id", "item", (F.col("position") - F.col("item_position")).alias("shift")).agg(
         F.collect_set(F.struct("item_position", values.alias("values"))).alias("hits")

@@ -1,6 +1,7 @@
 import random
 
 from rows import ODD, documents, sentence
+from tablerank.llm import decontaminate
 from tablerank.llm.decontaminate import benchmark_leaks, drop_leaks
 
 QUESTION = "A train leaves at noon and Alice rides 30 km on it, then 12.5 km by bus, and Alice pays 7 euros. How far was it in all?"
@@ -46,6 +47,31 @@ def test_inserted_words_and_names_in_other_forms(spark):
     assert found_in(spark, texts) == [0, 1, 2, 3]
 
 
+def test_names_at_the_start_of_sentences(spark):
+    question = "Alice has 12 apples and 3 pears. Bob has 4 apples. Alice gives Bob 2 pears. How many apples and pears do they have?"
+    changed = question.replace("Alice", "Clara").replace("Bob", "Peter").replace("12", "31").replace("4", "8")
+    assert found_in(spark, [changed, "Clara has a garden. Peter has none."], question) == [0]
+
+
+def test_short_items_match_with_their_own_values_only(spark):
+    texts = ["It was 7 degrees in town", "It was 42 degrees in town", "He ate 9 apples", "He ate 5 apples", "1 2 3 4 5 6 7 8 9"]
+    assert found_in(spark, texts, "42") == [1]
+    assert found_in(spark, texts, "5 apples") == [3]
+    assert found_in(spark, texts, "9 8 7 6 5 4 3 2 1") == []
+    assert found_in(spark, texts, "1 2 3 4 5 6 7 8 9") == [4]
+
+
+def test_copies_equal_those_of_a_plain_search_in_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", 40)
+    monkeypatch.setattr(decontaminate, "BROADCAST_IDS", 2)
+    rng = random.Random(11)
+    questions = [sentence(rng, rng.randint(3, 30)) for _ in range(12)]
+    texts = [" ".join(rng.choice([sentence(rng, 20), rng.choice(questions)]) for _ in range(3)) for _ in range(40)]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    found = {(len(texts) - 1 - r.doc_id, r.item_id) for r in benchmark_leaks(documents(spark, texts), items).collect()}
+    assert found == {(i, j) for i, t in enumerate(texts) for j, q in enumerate(questions) if f" {q} " in f" {t} "}
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["some text"])
     items = spark.createDataFrame([(1, "some text")], "item_id long, text string")

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from llm.rows import ODD
+from rows import ODD
 from tablerank.llm import phrases
 
 
