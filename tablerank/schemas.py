@@ -102,6 +102,7 @@ ENRICHED_VALUE_COLUMNS = [
 ENRICHED_TYPES = {
     "run_id": T.LongType(),
     "snapshot_id": T.LongType(),
+    "file_name": T.StringType(),
     "page_url": T.StringType(),
     "url": T.StringType(),
     "rank": T.LongType(),

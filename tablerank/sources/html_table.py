@@ -217,20 +217,9 @@ def read_table(html: str | None, class_token: str = "wikitable", max_headers: in
     return True, headers, rows
 
 
-_PARSED_ARROW = pa.schema(
-    [
-        ("snapshot_id", pa.int64()),
-        ("has_table", pa.bool_()),
-        ("headers", pa.list_(pa.string())),
-        ("rows", pa.list_(pa.list_(pa.string()))),
-    ]
-)
-
-
 def parse_arrow_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``mapInArrow`` body: ``(snapshot_id, html)`` batches -> parsed table batches."""
+    """``mapInArrow`` body: batches of a key and ``html`` -> the key and the parsed table."""
     for batch in batches:
-        ids = batch.column("snapshot_id").to_pylist()
         found, headers, rows = [], [], []
         for html in batch.column("html").to_pylist():
             f, h, r = read_table(html)
@@ -239,10 +228,10 @@ def parse_arrow_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             rows.append(r)
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(ids, pa.int64()),
+                batch.column(0),
                 pa.array(found, pa.bool_()),
                 pa.array(headers, pa.list_(pa.string())),
                 pa.array(rows, pa.list_(pa.list_(pa.string()))),
             ],
-            schema=_PARSED_ARROW,
+            [batch.schema.names[0], "has_table", "headers", "rows"],
         )

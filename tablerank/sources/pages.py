@@ -33,14 +33,8 @@ from tablerank.sources.worker import ship_by_value
 
 ship_by_value(html_table)
 
-PARSED_SCHEMA = T.StructType(
-    [
-        T.StructField("snapshot_id", T.LongType()),
-        T.StructField("has_table", T.BooleanType()),
-        T.StructField("headers", T.ArrayType(T.StringType())),
-        T.StructField("rows", T.ArrayType(T.ArrayType(T.StringType()))),
-    ]
-)
+PARSED = "has_table boolean, headers array<string>, rows array<array<string>>"
+
 
 def spread_for_parsing(pages: DataFrame, key: str = "snapshot_id") -> DataFrame:
     """Pages spread over at least as many partitions as the cluster has cores.
@@ -57,17 +51,18 @@ def spread_for_parsing(pages: DataFrame, key: str = "snapshot_id") -> DataFrame:
     return pages.repartition(cores, key)
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """One row per page with non-null HTML: whether a data table exists, its
+def parse_pages(pages: DataFrame, key: str = "snapshot_id") -> DataFrame:
+    """One row per page with non-null HTML, named by ``key``: whether a data table exists, its
     first seven header texts and every row's data-cell texts."""
-    kept = pages.filter(F.col("html").isNotNull()).select(F.col("snapshot_id").cast("long"), "html")
-    return spread_for_parsing(kept).mapInArrow(html_table.parse_arrow_batches, PARSED_SCHEMA)
+    kept = pages.filter(F.col("html").isNotNull()).select(key, "html")
+    schema = f"{key} {kept.schema[key].dataType.simpleString()}, {PARSED}"
+    return spread_for_parsing(kept, key).mapInArrow(html_table.parse_arrow_batches, schema)
 
 
-def table_rows(parsed: DataFrame) -> DataFrame:
-    """``(snapshot_id, row_pos, cells)``: every row of each page's data table, 1-based."""
-    return parsed.select("snapshot_id", F.posexplode("rows").alias("pos", "cells")).select(
-        "snapshot_id", (F.col("pos") + 1).cast("int").alias("row_pos"), "cells"
+def table_rows(parsed: DataFrame, key: str = "snapshot_id") -> DataFrame:
+    """``(<key>, row_pos, cells)``: every row of each page's data table, 1-based."""
+    return parsed.select(key, F.posexplode("rows").alias("pos", "cells")).select(
+        key, (F.col("pos") + 1).cast("int").alias("row_pos"), "cells"
     )
 
 
@@ -147,7 +142,9 @@ def extract_records(
     return parsed_records(parse_pages(pages.filter(url_reason("url", domains).isNull())), max_records)
 
 
-def parsed_records(parsed: DataFrame, max_records: int | None = DEFAULT_MAX_RECORDS) -> DataFrame:
+def parsed_records(
+    parsed: DataFrame, max_records: int | None = DEFAULT_MAX_RECORDS, key: str = "snapshot_id"
+) -> DataFrame:
     """Raw records of parsed pages."""
-    rows = slice_rows(table_rows(parsed), max_records)
-    return cells_to_fields(rows.filter(has_record_arity())).select("snapshot_id", "rank", *RECORD_FIELDS)
+    rows = slice_rows(table_rows(parsed, key), max_records)
+    return cells_to_fields(rows.filter(has_record_arity())).select(key, "rank", *RECORD_FIELDS)
