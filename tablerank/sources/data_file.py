@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablerank import schemas
-from tablerank.sources import sinks
+from tablerank.sources import csv_ranges, sinks
 
 COLUMNS = T.StructType([T.StructField("run_id", T.LongType()), *schemas.VIEW_RECORD.fields])
 
@@ -21,9 +21,11 @@ class UnsupportedFile(ValueError):
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Every column as text, named by the header; quoted fields may hold line breaks."""
-    options = {k: v for k, v in sinks.CSV_OPTIONS.items() if k != "emptyValue"}
-    rows = spark.read.options(**options).option("nullValue", "\u0000").option("multiLine", "true").csv(path)
-    return rows.toDF(*[c.removeprefix(sinks.BOM) for c in rows.columns])
+    options = {k: v for k, v in sinks.CSV_OPTIONS.items() if k != "emptyValue"} | {"nullValue": "\u0000"}
+    header = spark.read.options(**options).option("multiLine", "true").csv(path).columns  # reads the first record only
+    columns = [c.removeprefix(sinks.BOM).removesuffix("\r") for c in header]
+    parsing = {k: v for k, v in options.items() if k not in ("header", "encoding")}
+    return csv_ranges.read_csv(spark, path, columns, parsing)
 
 
 def _read_workbook(spark: SparkSession, path: str) -> DataFrame:
