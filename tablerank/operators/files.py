@@ -10,7 +10,7 @@ from tablerank import schemas
 from tablerank.functions import numeric
 from tablerank.operators import lookup, views
 from tablerank.presets import DEFAULT_TOP_N
-from tablerank.sources import batch_log, delimited, exports, sinks, workbook
+from tablerank.sources import batch_log, delimited, exports, landed_parquet, sinks, workbook
 
 TEXT_ROWS = T.StructType(
     [
@@ -24,10 +24,6 @@ TEXT_ROWS = T.StructType(
 REJECTED = T.StructType([T.StructField("path", T.StringType()), T.StructField("reason", T.StringType())])
 
 
-def file_suffix_is(suffix: str) -> Column:
-    return exports.file_suffix("path") == suffix
-
-
 def _has(name: str) -> Column:
     return F.array_contains(F.col("header"), F.lit(name))
 
@@ -47,8 +43,9 @@ def text_rows(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     legacy = tagged.filter(suffix == ".xls").select("path", F.lit(exports.UNPARSABLE).alias("reason"))
     binary = tagged.filter((suffix == ".xlsx") | (suffix == ".parquet"))
+    parquet_rows, parquet_rejected = landed_parquet.text_rows(binary.filter((suffix == ".parquet") & (F.col("length") > 0)))
     empty_binary = binary.filter(F.col("length") == 0).select("path", F.lit(exports.EMPTY).alias("reason"))
-    binary = binary.filter(F.col("length") > 0).select("path", "content")
+    binary = binary.filter((suffix == ".xlsx") & (F.col("length") > 0)).select("path", "content")
     damaged = binary.mapInArrow(workbook.readable_files(False), binary.schema).select(
         "path", F.lit(exports.UNPARSABLE).alias("reason")
     )
@@ -64,12 +61,10 @@ def text_rows(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     csv_rows = split.filter(F.col("line").isNotNull()).select("path", "header", "line", "fields")
 
-    book_rows = sinks.read_workbook_rows(binary.filter(file_suffix_is(".xlsx")))
-    parquet_rows = binary.filter(file_suffix_is(".parquet")).select("path", "content").mapInArrow(
-        workbook.parquet_arrow_batches, sinks.WORKBOOK_ROWS
-    )
+    book_rows = sinks.read_workbook_rows(binary)
     rows = csv_rows.unionByName(book_rows).unionByName(parquet_rows)
     rejected = unsupported.unionByName(legacy).unionByName(empty_binary).unionByName(damaged).unionByName(csv_rejected)
+    rejected = rejected.unionByName(parquet_rejected.select("path", F.lit(exports.UNPARSABLE).alias("reason")))
     return rows, rejected
 
 

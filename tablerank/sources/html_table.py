@@ -9,6 +9,8 @@ HTML rules followed:
 
 * omitted closing tags are implied: a cell or row ends at the next ``tr``,
   ``td`` or ``th`` of its own table, or at that table's end;
+* a paragraph ends where the next block element starts, a list item at the next
+  one of its list, and a slash at the end of a start tag closes nothing;
 * nested tables add their rows to the list and their cells to every row that
   contains them;
 * rendered text drops tags, comments, ``script``, ``style`` and elements with a
@@ -30,6 +32,13 @@ _VOID = frozenset(
 )
 _SECTIONS = frozenset(("thead", "tbody", "tfoot"))
 _CELLS = frozenset(("td", "th"))
+#: Elements whose start ends an open paragraph.
+_BLOCKS = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2"
+    " h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+#: Elements that end an open one of the same kind, and the elements that hold them.
+_ITEMS = {"li": (("li",), ("ol", "ul", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",))}
 _DISPLAY_NONE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _ASCII_WS = re.compile(r"[ \t\n\r\f]+")
 # Unicode White_Space characters, stripped at both ends of a cell's text.
@@ -113,6 +122,16 @@ class _TableReader(HTMLParser):
         if not self.stack:
             raise _Done
 
+    def _close_near(self, tags: tuple[str, ...], holders: tuple[str, ...] = ()) -> None:
+        """End the innermost open element in ``tags`` unless a cell, a table or one of ``holders`` lies within it."""
+        for i in range(len(self.stack) - 1, 0, -1):
+            tag = self.stack[i].tag
+            if tag in tags:
+                self._pop_to(i)
+                return
+            if tag in holders or tag in ("table", "td", "th", "caption", "button"):
+                return
+
     def _hidden(self) -> bool:
         return bool(self.stack) and self.stack[-1].hidden
 
@@ -129,6 +148,10 @@ class _TableReader(HTMLParser):
                 self.found = True
                 self.stack.append(_Element("table", _hides(tag, attrs)))
             return
+        if tag in _ITEMS:
+            self._close_near(*_ITEMS[tag])
+        if tag in _BLOCKS:
+            self._close_near(("p",))
         hidden = self._hidden() or _hides(tag, attrs)
         if tag in _VOID:
             if tag == "br" and not hidden:
@@ -162,6 +185,9 @@ class _TableReader(HTMLParser):
         else:
             self.stack.append(_Element(tag, hidden))
 
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+
     def _start_row(self, hidden: bool) -> None:
         row: list[_Cell] = []
         self.rows.append(row)

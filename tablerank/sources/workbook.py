@@ -317,35 +317,16 @@ def workbook_arrow_batches(batches: Iterator[pa.RecordBatch], rows_per_batch: in
         yield pa.RecordBatch.from_pydict(out, schema=WORKBOOK_ROWS)
 
 
-def parquet_arrow_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``mapInArrow`` body: ``(path, content)`` Parquet files -> one text row per record."""
-    import pyarrow.parquet as pq
-
-    for batch in batches:
-        out = {name: [] for name in WORKBOOK_ROWS.names}
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            table = pq.read_table(pa.BufferReader(content))
-            header = table.column_names
-            columns = [table.column(i).to_pylist() for i in range(table.num_columns)]
-            for line, values in enumerate(zip(*columns), start=1):
-                out["path"].append(path)
-                out["header"].append(header)
-                out["line"].append(line)
-                out["fields"].append([None if v is None else (repr(v) if isinstance(v, float) else str(v)) for v in values])
-        yield pa.RecordBatch.from_pydict(out, schema=WORKBOOK_ROWS)
-
-
 #: What the readers raise on damaged files.
 _DAMAGED = (zipfile.BadZipFile, zlib.error, ET.ParseError, pa.ArrowInvalid, KeyError, ValueError, EOFError, OSError)
 
 
 def readable_files(wanted: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A ``mapInArrow`` body that keeps the ``(path, content)`` workbooks and Parquet files that can be read, or the others."""
+    """A ``mapInArrow`` body that keeps the ``(path, content)`` workbooks that can be read, or the others."""
 
     def is_readable(file: pa.RecordBatch) -> bool:
-        read = parquet_arrow_batches if file.column("path")[0].as_py().endswith(".parquet") else workbook_arrow_batches
         try:
-            for _ in read(iter([file])):
+            for _ in workbook_arrow_batches(iter([file])):
                 pass
         except _DAMAGED:
             return False
