@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablerank.llm import (
@@ -36,7 +38,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    return spark.conf.get(SURROGATE_KEY, "tablerank")
+    """The session's key, or a random one that nobody can replay."""
+    return spark.conf.get(SURROGATE_KEY, None) or os.urandom(32).hex()
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

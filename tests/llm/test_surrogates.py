@@ -75,3 +75,14 @@ def test_clean_texts_and_columns_stay(spark):
     assert s.with_surrogates(docs.limit(0), "k", "n").columns == [*docs.columns, "n"]
     with pytest.raises(ValueError):
         s.with_surrogates(docs, "")
+
+
+def test_key_is_that_of_the_session_or_random(spark):
+    from tablerank.llm.queries import SURROGATE_KEY, surrogate_key
+
+    assert surrogate_key(spark) != surrogate_key(spark)
+    spark.conf.set(SURROGATE_KEY, "made up for this test")
+    try:
+        assert surrogate_key(spark) == "made up for this test"
+    finally:
+        spark.conf.unset(SURROGATE_KEY)
