@@ -24,15 +24,17 @@ VIEW_COLUMNS = (
 )
 
 
-def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.valid_records(tables.scraped_rows(spark, data_dir))
-
-
 def _view(spark: SparkSession, data_dir: str, positions: bool = False) -> DataFrame:
-    """The prepared view; with ``positions`` oversized runs are checked for first (one cheap count)."""
+    """The prepared view.
+
+    Selections cut each run to its largest rows before anything is gathered by
+    run.  ``positions`` needs whole runs in order, so oversized ones are looked
+    for first (one cheap count) and then ranked in ranges.
+    """
     raw = tables.scraped_rows(spark, data_dir)
     hot = metrics.hot_groups(raw, "run_id") if positions else None
-    view = views.prepare_view(records.valid_records(raw), tables.country_continents(spark, data_dir), hot=hot)
+    valid = records.valid_records(raw, "run_id" if positions and hot is None else None)
+    view = views.prepare_view(valid, tables.country_continents(spark, data_dir), hot=hot)
     return view.select(*VIEW_COLUMNS)
 
 
@@ -48,7 +50,8 @@ def group_filter(spark: SparkSession, data_dir: str, continent: str = ALL_CONTIN
 
 def lookup_with_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continent of every distinct cleaned country name, 'Other' when unknown."""
-    names = _valid(spark, data_dir).select("country_clean").filter(F.col("country_clean").isNotNull()).distinct()
+    valid = records.with_clean_columns(records.valid_raw(tables.scraped_rows(spark, data_dir)))
+    names = valid.select("country_clean").filter(F.col("country_clean").isNotNull()).distinct()
     return lookup.with_continent(names, tables.country_continents(spark, data_dir)).select(
         "country_clean", "continent"
     )

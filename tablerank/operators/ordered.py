@@ -107,3 +107,49 @@ def global_size_metrics(
         (F.col("_sum_before") + F.col("_local_sum")).cast("decimal(38,0)").alias("running_population"),
         (F.coalesce(F.col("_local_prev"), F.col("_prev_last")) - F.col(value)).cast("long").alias("gap_to_previous"),
     )
+
+
+def rank_by_range(df: DataFrame, group: str, key: Sequence[Column], output: str) -> DataFrame:
+    """``rank()`` per ``group`` in ascending order of ``key``, for groups too large for one task.
+
+    The rows are dealt into ranges of the order, with rows that tie in ``key``
+    spread by a hash of all their columns, so a long run of ties covers several
+    ranges.  Each range is ranked in its own task.  Ties carried over from an
+    earlier range take the rank at which the run began, known from a summary
+    of one row per group and range.  The ranges are written to the checkpoint
+    folder so that a recomputed task cannot deal them anew.
+    """
+    checkpoint_dir(df.sparkSession)
+    keyed = df.withColumn("_key", F.struct(*key))
+    ranged = (
+        keyed.repartitionByRange(F.col(group), F.col("_key"), F.xxhash64(*df.columns))
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint()
+    )
+    rows = ranged.withColumn("_local", F.rank().over(Window.partitionBy(group, "_range").orderBy("_key")))
+    ranges = rows.groupBy(group, "_range").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_key").alias("_first"),
+        F.max("_key").alias("_last"),
+        F.max("_local").alias("_last_local"),
+    )
+    by_range = Window.partitionBy(group).orderBy("_range")
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).withColumn(
+        "_continues", F.col("_first").eqNullSafe(F.lag("_last").over(by_range))
+    )
+    # Where the range's last key begins; null if the whole range continues an earlier key.
+    begins = F.when(~F.col("_continues") | (F.col("_first") != F.col("_last")), F.col("_before") + F.col("_last_local"))
+    ranges = ranges.withColumn("_begins", begins).select(
+        F.col(group).alias("_group"),
+        F.col("_range").alias("_of"),
+        "_before",
+        F.when(F.col("_continues"), F.col("_first")).alias("_carried"),
+        F.last("_begins", ignorenulls=True).over(earlier).alias("_carried_rank"),
+    )
+    # One row per range, and one more per group that begins inside a range.
+    placed = rows.join(F.broadcast(ranges), (F.col("_range") == F.col("_of")) & F.col(group).eqNullSafe(F.col("_group")))
+    position = F.when(F.col("_key") == F.col("_carried"), F.col("_carried_rank")).otherwise(
+        F.col("_before") + F.col("_local")
+    )
+    return placed.select(*df.columns, position.cast("long").alias(output))

@@ -50,14 +50,14 @@ def with_clean_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def valid_records(df: DataFrame, group: str | None = "run_id") -> DataFrame:
-    """Distinct valid raw rows with their cleaned columns, hash-partitioned by ``group``.
+def valid_records(df: DataFrame, group: str | None = None) -> DataFrame:
+    """Distinct valid raw rows with their cleaned columns.
 
     The validity filter runs before the shuffle so only valid rows move; it
     depends on the population cell alone, so de-duplicating afterwards gives
-    the same rows.  Partitioning by the page group first lets the
-    de-duplication and any later per-group window or aggregate share that one
-    shuffle; ``group=None`` leaves the partitioning to the de-duplication.
+    the same rows.  Rows are spread by their content, and copies collapse
+    before they move.  A job that windows over whole page groups can name
+    ``group`` to share one shuffle by it; every group must then fit one task.
     """
     valid = valid_raw(df)
     if group is not None:

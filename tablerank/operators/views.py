@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablerank.functions import numeric
 from tablerank.operators.aggregates import total_population
 from tablerank.operators.lookup import with_continent
+from tablerank.operators.ordered import rank_by_range
 from tablerank.presets import (
     ALL_CONTINENTS,
     DEFAULT_BINS,
@@ -51,25 +52,6 @@ def selection_order(tiebreak: Sequence[str] = ("rank",)) -> list[Column]:
     )
 
 
-def size_positions_by_value_range(df: DataFrame, group: str, value_bits: int = 16) -> DataFrame:
-    """``view_position`` for groups too large for one task.
-
-    Rows are windowed per ``(group, value range)``: a row's position is its
-    rank within its range (population desc, rank asc; ties always share a
-    range) plus the number of the group's rows in all larger ranges.
-    """
-    ranged = df.withColumn("_vr", F.shiftright(F.col(P), value_bits))
-    local = Window.partitionBy(group, "_vr").orderBy(F.col(P).desc(), F.col("rank").asc())
-    ranged = ranged.withColumn("_local", F.rank().over(local))
-    counts = ranged.groupBy(group, "_vr").agg(F.count(F.lit(1)).alias("_n"))
-    larger = Window.partitionBy(group).orderBy(F.col("_vr").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select(group, "_vr", F.coalesce(F.sum("_n").over(larger), F.lit(0)).alias("_above"))
-    out = ranged.join(counts, [group, "_vr"])
-    return out.withColumn("view_position", (F.col("_above") + F.col("_local")).cast("long")).drop(
-        "_vr", "_local", "_above"
-    )
-
-
 def prepare_view(
     valid: DataFrame,
     lookup: DataFrame,
@@ -82,8 +64,8 @@ def prepare_view(
     ``view_position`` is 1 plus the number of rows of the group with a larger
     population, or an equal one and a smaller rank.  It is one window per
     group, except for the ``hot`` groups (from a cheap count, see
-    :func:`tablerank.operators.metrics.hot_groups`), whose positions come from
-    value ranges so that no task holds a whole oversized group.
+    :func:`tablerank.operators.metrics.hot_groups`), which are ranked in ranges
+    so that no task holds a whole oversized group, or all rows of one size.
     """
     require_columns(valid)
     df = valid
@@ -99,7 +81,7 @@ def prepare_view(
     plain = flagged.filter(F.col("_hot").isNull()).drop("_hot")
     large = flagged.filter(F.col("_hot")).drop("_hot")
     plain = plain.withColumn("view_position", F.rank().over(by_size).cast("long"))
-    return plain.unionByName(size_positions_by_value_range(large, group))
+    return plain.unionByName(rank_by_range(large, group, [-F.col(P), F.col("rank")], "view_position"))
 
 
 def group_filter(view: DataFrame, continent: str = ALL_CONTINENTS) -> DataFrame:

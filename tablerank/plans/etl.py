@@ -7,7 +7,7 @@ import posixpath
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,17 +54,22 @@ def export(df: DataFrame, formats: Sequence[str], out: str) -> DataFrame:
     once and kept (memory, spilling to disk) for all formats.
     """
     formats = sinks.check_formats(formats)
-    spark = df.sparkSession
-    if not formats:
-        return spark.createDataFrame([], EXPORT_REPORT)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK) if len(formats) > 1 else df
     try:
-        written = kept.count()
-        for fmt in formats:
-            sinks.publish(kept, fmt, posixpath.join(out, fmt))
+        return write_formats(kept, formats, out)
     finally:
-        kept.unpersist()
-    return spark.createDataFrame([(fmt, written) for fmt in formats], EXPORT_REPORT)
+        if len(formats) > 1:
+            kept.unpersist()
+
+
+def write_formats(rows: DataFrame, formats: Sequence[str], out: str) -> DataFrame:
+    """Write stored ``rows`` once per format; the first write also counts them."""
+    spark = rows.sparkSession
+    written = Observation()
+    counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
+    for i, fmt in enumerate(formats):
+        sinks.publish(rows if i else counted, fmt, posixpath.join(out, fmt))
+    return spark.createDataFrame([(fmt, written.get["rows"]) for fmt in formats], EXPORT_REPORT)
 
 
 def read_export(spark, fmt: str, out: str, columns: Sequence[str]) -> DataFrame:
@@ -85,15 +90,15 @@ def full_etl_run(
     Returns ``(status, enriched)``.  ``status`` has one row per snapshot:
     ``bad_url``, ``no_html``, ``no_table``, ``no_rows`` or ``ok`` with the
     records emitted, valid and invalid (all 0 unless ``ok``).  Each page is
-    parsed once; the parse is written to the checkpoint folder for both the
-    status and the records.
+    parsed once and each record enriched once: both results are written to the
+    checkpoint folder, where the status, every format and later reports read them.
     """
     formats = sinks.check_formats(formats)
     checked = page_ops.extraction_status(snapshots, domains)
     checkpoint_dir(snapshots.sparkSession)
     parsed = page_ops.parse_pages(checked.filter(F.col("reject_reason").isNull())).checkpoint()
     records = page_ops.parsed_records(parsed, max_records)
-    enriched = enrich_snapshots(records, as_of, max_records)
+    enriched = enrich_snapshots(records, as_of, max_records).checkpoint()
     emitted = records.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("total_records"))
     valid = enriched.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("valid_records"))
     status = (
@@ -118,7 +123,7 @@ def full_etl_run(
         good.alias("valid_records"),
         (total - good).alias("invalid_records"),
     )
-    export(enriched, formats, out)
+    write_formats(enriched, formats, out)
     return status, enriched
 
 
