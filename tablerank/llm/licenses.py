@@ -46,6 +46,17 @@ ACCEPTED = frozenset(
     "apache-2.0 mit bsd-2-clause bsd-3-clause cc0-1.0 cc-by cc-by-4.0 cc-by-sa cc-by-sa-4.0 mpl-2.0 public-domain isc unlicense".split()
 )
 
+#: How licence identifiers begin; versions and variants follow after hyphens, as in BSD-3-Clause.
+LICENSE_STEMS = (
+    "0bsd aal afl agpl apache apsl artistic beerware blueoak bsd bsl cal cc cc0 cddl cdla cecill cern cpal cpl ecl efl "
+    "epl eudatagrid eupl fsfap ftl gfdl gpl hpnd icu ijg imagemagick ipa ipl isc json lal lgpl libpng libtiff lpl lppl "
+    "miros mit motosoto mpl ms mulanpsl nasa naumen ncsa nposl ntp odbl odc ofl oldap openssl osl pddl php postgresql "
+    "psf python qpl rpl rpsl ruby sgi simpl sissl sleepycat spl sspl tcl ucl unicode unlicense upl vim vsl w3c watcom "
+    "wtfpl x11 xnet zend zlib zpl"
+).split()
+_LICENSE = re.compile(rf"(?:{'|'.join(LICENSE_STEMS)})(?:-[a-z0-9.]+)*\+?|(?:documentref-[a-z0-9.-]+:)?licenseref-[a-z0-9.-]+")
+_EXCEPTION = re.compile(r"[a-z0-9.-]+-(?:exception|note)(?:-[a-z0-9.]+)*|gpl-cc-1\.0|additionref-[a-z0-9.-]+")
+
 # Words hold ASCII letters and digits and every byte of a non-ASCII character.
 _FOLD = bytes(
     c + 32 if 0x41 <= c <= 0x5A else c if 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A or c >= 0x80 else 0x20 for c in range(256)
@@ -56,7 +67,11 @@ _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
 
 def postfix(expression: str) -> list[str]:
-    """The longest leading licence expression in postfix order; empty if there is none."""
+    """The longest leading licence expression in postfix order; empty if there is none.
+
+    Operands are licence identifiers, and after ``with`` those of exceptions;
+    any other word ends the expression.
+    """
     output: list[str] = []
     operators: list[str] = []
     best: list[str] = []
@@ -74,7 +89,7 @@ def postfix(expression: str) -> list[str]:
                 output.append(operators.pop())
             operators.append(low)
             operand_next = True
-        elif operand_next and low not in _PRECEDENCE and token not in "()":
+        elif operand_next and (_EXCEPTION if operators[-1:] == ["with"] else _LICENSE).fullmatch(low):
             output.append(low)
             operand_next = False
         else:
@@ -143,9 +158,14 @@ def scan_licenses(
                 # Each byte becomes one character, so positions are bytes.
                 line = b" " + b" ".join(words) + b" "
                 places, base, named, expressions = [], set(), set(), []
+                at = before = 0  # spaces before the last place found
                 for end, (phrase, label, is_base) in automaton.iter(line.decode("latin-1")):
                     if is_base:
-                        places.append(line.count(b" ", 0, end - len(phrase)) - 1)
+                        start = end - len(phrase)
+                        # A longer phrase can end later and still start a little earlier.
+                        before += line.count(b" ", at, start) - line.count(b" ", start, at)
+                        at = start
+                        places.append(before - 1)
                         base.add(label)
                     elif label:
                         named.add(label)

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from rows import ODD, by_id, documents
 from tablerank.llm.licenses import evaluate, postfix, scan_licenses
@@ -38,6 +39,21 @@ def test_expressions_follow_precedence_and_brackets():
     assert postfix("") == postfix("OR MIT") == postfix("(MIT") == []
 
 
+def test_only_identifiers_make_an_expression():
+    assert postfix("see the LICENSE file") == [] and postfix("MIT, see LICENSE") == ["mit"]
+    assert postfix("MIT OR whatever you like") == ["mit"]
+    assert postfix("GPL-2.0-or-later WITH Classpath-exception-2.0") == ["gpl-2.0-or-later", "classpath-exception-2.0", "with"]
+    assert postfix("BSD-3-Clause AND LicenseRef-Own-1") == ["bsd-3-clause", "licenseref-own-1", "and"]
+
+
+def test_many_notices_in_one_text_take_linear_time(spark):
+    count = 200_000
+    start = time.monotonic()
+    found = by_id(scan_licenses(documents(spark, ["All rights reserved. " * count])))[0]
+    assert found[:4] == (3 * count, count, 0, 3 * count - 3)
+    assert time.monotonic() - start < 30
+
+
 def test_tags_and_notices_decide(spark):
     texts = [
         "# SPDX-License-Identifier: GPL-3.0-only OR MIT\ncode",
