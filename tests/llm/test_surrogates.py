@@ -60,6 +60,39 @@ def test_phone_numbers_without_a_plus_sign_or_brackets():
     assert s.replace_entities("4111 1111 1111 1111", KEY)[1] == {"card": 1}
 
 
+def test_one_phone_number_written_in_several_ways():
+    ways = ["+442071234567", "+44 2071234567", "+44 20 7123 4567", "+44 (0)20 7123 4567"]
+    found = [s.replace_entities(n, KEY)[0] for n in ways]
+    assert all(n.startswith("+44") for n in found)
+    assert len({re.sub(r"\(0\)|\D", "", n) for n in found}) == 1 and found[0] != ways[0]
+
+
+def test_other_long_numbers_are_no_cards():
+    text = "ISBN 978-3-16-148410-0 or 9783161484100, at 1700000000000 ms, order 4111 1111 1111 1112"
+    assert s.replace_entities(text, KEY) == (text, {})
+    cards = [f"4{i:014}" for i in range(500)]
+    new = {s.replace_entities(c + str(s._check_digit(c)), KEY)[0] for c in cards}
+    assert len(new) == 500 and all(int(n[-1]) == s._check_digit(n[:-1]) for n in new)
+
+
+def test_names_without_titles_and_with_accents():
+    new = s.replace_entities("Mary Smith and Kevin Miller met Mrs. Mary Lindgren and Dr. Éé and José Núñez.", KEY)[0]
+    m = re.fullmatch(r"(\w+) (\w+) and (\w+) (\w+) met Mrs\. (\w+) (\w+) and Dr\. (\w+) and (\w+) (\w+)\.", new)
+    assert {m[1], m[5]} <= set(s.GIVEN_NAMES["latin", "f"]) and m[1] == m[5] != "Mary"
+    assert {m[3], m[8]} <= set(s.GIVEN_NAMES["latin", "m"]) and m[3] != "Kevin"
+    assert not re.search("Smith|Miller|Lindgren|Éé|Núñez", new)
+
+
+def test_callers_can_bring_fuller_lists_of_names(spark):
+    docs = documents(spark, ["Zelda Fitzroy wrote."])
+    lists = {("latin", "f"): ["Zelda", "Ottilie"]}
+    (row,) = s.with_surrogates(docs, "k", given_names=lists).collect()
+    assert row["text"].startswith("Ottilie ") and "Fitzroy" not in row["text"]
+    assert s.with_surrogates(docs, "k").first()["text"] == "Zelda Fitzroy wrote."
+    with pytest.raises(ValueError):
+        s.Names({("latin", "f"): ["Kim"], ("latin", "m"): ["Kim"]})
+
+
 def test_long_texts_with_many_entities_take_linear_time():
     text = " ".join(f"Mr. Karo{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]} wrote to u{i}@mail.example.com." for i in range(20_000))
     start = time.process_time()
