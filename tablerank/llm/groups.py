@@ -36,9 +36,14 @@ def compare_in_blocks(
     Returns one row for each row with a link in a meeting: ``id``, ``root``
     (the smallest id that links reach within the meeting) and ``weight``.
     """
+    return link_meetings(deal_meetings(rows, key, block_rows), compare)
+
+
+def deal_meetings(rows: DataFrame, key: str, block_rows: int) -> DataFrame:
+    """Each row once for every meeting of its block, with ``meeting`` and ``side`` in place of ``key``."""
     sizes = rows.groupBy(key).agg(F.count("*").alias("members")).filter("members > 1")
     blocks = F.ceil(F.col("members") / block_rows)
-    dealt = (
+    return (
         rows.join(sizes, key)
         .withColumn("blocks", blocks)
         .withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
@@ -48,6 +53,12 @@ def compare_in_blocks(
         .drop("members", "blocks", "own", "other", key)
     )
 
+
+def link_meetings(
+    dealt: DataFrame, compare: Callable[[pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray | None]]
+) -> DataFrame:
+    """The links that ``compare`` finds in each meeting, as :func:`compare_in_blocks` returns them."""
+
     def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for table in meetings(batches):

@@ -1,11 +1,13 @@
 """Link vectors of the same label by cosine, with binary codes as a first estimate.
 
-Vectors are turned by random rotations.  The signs of one rotation are a
-vector's binary code; together with a stored factor, which corrects for what
-the signs lose, it gives an unbiased estimate of every inner product and a
-bound on its error.  Only pairs whose upper bound reaches the threshold are
-computed exactly.  The signs of the rotations also name the buckets in which
-vectors meet.
+Vectors are turned by several random rotations.  The signs after the rotations
+are a vector's binary code.  One half of the code, scaled by a stored factor
+that corrects for what the signs lose, gives an unbiased image of the vector,
+and the other half an independent one.  The product of one vector's first image
+and another's second is therefore an unbiased estimate of their inner product,
+with a known error.  Only codes and factors go to the buckets, which the signs
+also name; full vectors follow for rows with a pair whose upper bound reaches
+the threshold, and only such pairs are computed exactly.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,25 +49,70 @@ def units(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def table_keys(unit: np.ndarray) -> np.ndarray:
-    """The bucket of each vector in every table, from signs of as many rotations as it takes."""
-    size = unit.shape[1]
-    needed, signs, seed = TABLES * TABLE_BITS, [], 1
-    while sum(s.shape[1] for s in signs) < needed:
-        signs.append(unit @ rotation(size, seed) > 0)
-        seed += 1
-    bits = np.concatenate(signs, axis=1)[:, :needed].reshape(len(unit), TABLES, TABLE_BITS)
-    return (bits @ (1 << np.arange(TABLE_BITS))).astype(np.uint16)
-
-
-def estimates(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated inner products of all pairs from the row's binary code, and their error bounds per row."""
-    size = unit.shape[1]
-    turned = unit @ rotation(size, 0)
-    codes = np.where(turned > 0, 1.0, -1.0) / np.sqrt(size)
-    factor = (codes * turned).sum(axis=1)  # what the code keeps of the vector
-    bound = DEVIATIONS * np.sqrt(np.maximum(1 - factor**2, 0) / (factor**2 * max(size - 1, 1)))
-    return (codes.astype(np.float32) @ turned.T.astype(np.float32)) / factor[:, None].astype(np.float32), bound
+def rotations(size: int, known: dict[int, np.ndarray]) -> np.ndarray:
+    """Rotations side by side: at least two, and enough signs for all tables.  ``known`` keeps them for a task."""
+    if size not in known:
+        count = max(2, -(-TABLES * TABLE_BITS // size))
+        known[size] = np.hstack([rotation(size, seed) for seed in range(count)])
+    return known[size]
+
+
+def _half(turns: np.ndarray) -> int:
+    """Signs in the first half of a code, which holds whole rotations."""
+    size, signs = turns.shape
+    return signs // size // 2 * size
+
+
+def encode(unit: np.ndarray, turns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The signs of each vector after the rotations, and the factor of either half."""
+    turned, half = unit @ turns, _half(turns)
+    lengths = np.stack([np.abs(turned[:, :half]).sum(axis=1), np.abs(turned[:, half:]).sum(axis=1)], axis=1)
+    return turned > 0, (1 / lengths).astype(np.float32)
+
+
+def estimates(signs: np.ndarray, factors: np.ndarray, turns: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Estimated inner products of all pairs, and error bounds for pairs with this ``cosine`` or a larger one."""
+    half = _half(turns)
+    codes, turns = np.where(signs, np.float32(1), np.float32(-1)), turns.astype(np.float32)
+    first = codes[:, :half] @ turns[:, :half].T * factors[:, :1]
+    second = codes[:, half:] @ turns[:, half:].T * factors[:, 1:]
+    product = first @ second.T
+    # An image is the vector plus noise at a right angle to it.
+    noise = np.maximum(np.maximum((first**2).sum(axis=1), (second**2).sum(axis=1)) - 1, 0)
+    variance = (1 - cosine**2) * np.add.outer(noise, noise) + np.multiply.outer(noise, noise)
+    return (product + product.T) / 2, DEVIATIONS * np.sqrt(variance / max(len(turns) - 1, 1))
+
+
+def plausible_pairs(
+    table: pa.Table, side: np.ndarray, threshold: float, known: dict[int, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a meeting whose cosine can reach ``threshold`` and that met in no earlier table."""
+    turns = rotations(table.column("size")[0].as_py(), known)
+    packed = np.frombuffer(b"".join(table.column("code").to_pylist()), np.uint8).reshape(table.num_rows, -1)
+    signs = np.unpackbits(packed, axis=1, count=turns.shape[1]).astype(bool)
+    factors = np.stack([table.column(c).to_numpy() for c in ("factor_a", "factor_b")], axis=1)
+    guess, bound = estimates(signs, factors, turns, threshold)
+    maybe = guess + bound + 1e-5 >= threshold
+    if side.any() and not side.all():
+        maybe &= side[:, None] != side[None, :]
+    left, right = np.nonzero(np.triu(maybe, 1))
+    keys, slot = table_keys(signs), table.column("slot")[0].as_py()
+    new = np.ones(len(left), dtype=bool)
+    for earlier in range(slot):
+        new &= keys[left, earlier] != keys[right, earlier]
+    return left[new], right[new]
+
+
+def table_keys(signs: np.ndarray) -> np.ndarray:
+    """The bucket of each vector in every table."""
+    bits = signs[:, : TABLES * TABLE_BITS].reshape(len(signs), TABLES, TABLE_BITS)
+    return (bits @ (1 << np.arange(TABLE_BITS))).astype(np.int32)
+
+
+def stored_vectors(column: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
+    """Lists of ``size`` numbers as the rows of a matrix."""
+    chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
+    return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in chunks]).reshape(-1, size)
 
 
 def near_vectors(rows: DataFrame, threshold: float = 0.93) -> DataFrame:
@@ -106,52 +154,60 @@ def near_vectors(rows: DataFrame, threshold: float = 0.93) -> DataFrame:
         .checkpoint()
     )
 
-    element = classes.schema["embedding"].dataType.elementType.simpleString()
-    kind = np.dtype(np.float32 if element == "float" else np.float64)
-
-    def bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[int, np.ndarray] = {}
         for batch in batches:
-            vectors = batch.column("embedding").to_pylist()
-            for size in sorted({len(v) for v in vectors}):
-                at = np.array([i for i, v in enumerate(vectors) if len(v) == size])
-                stored = np.array([vectors[i] for i in at], dtype=kind)
-                keys = table_keys(units(stored))
-                part = batch.take(pa.array(at))
-                for table in range(TABLES):
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            part.column("id"), part.column("copies"), part.column("label"),
-                            pa.array(np.full(len(at), size, np.int32)), pa.array(np.full(len(at), table, np.int32)),
-                            pa.array(keys[:, table].astype(np.int32)),
-                            pa.array([v.tobytes() for v in stored], pa.binary()), pa.array([k.tobytes() for k in keys], pa.binary()),
-                        ],
-                        ["id", "copies", "label", "size", "slot", "code", "vector", "keys"],
-                    )
+            sizes = pc.list_value_length(batch.column("embedding")).to_numpy()
+            for size in np.unique(sizes).tolist():
+                part = batch.filter(pa.array(sizes == size))
+                unit = units(stored_vectors(part.column("embedding"), size))
+                signs, factors = encode(unit, rotations(size, known))
+                columns = {
+                    "id": part.column("id"),
+                    "copies": part.column("copies"),
+                    "label": part.column("label"),
+                    "size": pa.array(np.full(len(unit), size, np.int32)),
+                    "code": pa.array([c.tobytes() for c in np.packbits(signs, axis=1)], pa.binary()),
+                    "factor_a": pa.array(factors[:, 0]),
+                    "factor_b": pa.array(factors[:, 1]),
+                    "keys": pa.array(list(table_keys(signs)), pa.list_(pa.int32())),
+                }
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    def shortlist(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[int, np.ndarray] = {}
+        for table in groups.meetings(batches):
+            if table.num_rows > 1:
+                pairs = plausible_pairs(table, table.column("side").to_numpy(), threshold, known)
+                yield from table.take(np.unique(np.concatenate(pairs))).to_batches()
+
+    known: dict[int, np.ndarray] = {}
 
     def compare(table: pa.Table, side: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        n = table.num_rows
-        unit = units(np.frombuffer(b"".join(table.column("vector").to_pylist()), kind).reshape(n, -1))
-        keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint16).reshape(n, TABLES)
-        slot = table.column("slot")[0].as_py()
-        guess, bound = estimates(unit)
-        maybe = guess + bound[:, None] >= threshold
-        if side.any() and not side.all():
-            maybe &= side[:, None] != side[None, :]
-        left, right = np.nonzero(np.triu(maybe, 1))
+        left, right = plausible_pairs(table, side, threshold, known)
+        unit = units(stored_vectors(table.column("embedding"), table.column("size")[0].as_py()))
         linked = np.zeros(len(left), dtype=bool)
         for first in range(0, len(left), 65_536):
             part = slice(first, first + 65_536)
             linked[part] = np.einsum("ij,ij->i", unit[left[part]], unit[right[part]]) >= threshold
-            # A pair counts in the first table in which it meets.
-            linked[part] &= ~(keys[left[part], :slot] == keys[right[part], :slot]).any(axis=1)
         return left[linked], right[linked], table.column("copies").to_numpy()
 
     label = classes.schema["label"].dataType.simpleString()
-    bucketed = classes.select("id", "copies", "label", "embedding").mapInArrow(
-        bucket, f"id long, copies long, label {label}, size int, slot int, code int, vector binary, keys binary"
+    coded = (
+        classes.select("id", "copies", "label", "embedding")
+        .mapInArrow(
+            code,
+            f"id long, copies long, label {label}, size int, code binary, factor_a float, factor_b float, keys array<int>",
+        )
+        .checkpoint()
+    )
+    bucketed = coded.select("*", F.posexplode("keys").alias("slot", "place")).withColumn(
+        "bucket", F.xxhash64("label", "size", "slot", "place")
     )
-    keyed = bucketed.withColumn("bucket", F.xxhash64("label", "size", "slot", "code")).drop("label", "size", "code")
-    links = groups.compare_in_blocks(keyed, "bucket", BLOCK_ROWS, compare).checkpoint()
+    dealt = groups.deal_meetings(bucketed.drop("label", "keys", "place"), "bucket", BLOCK_ROWS)
+    near = dealt.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(shortlist, dealt.schema)
+    whole = near.join(classes.select("id", "embedding"), "id")
+    links = groups.link_meetings(whole, compare).checkpoint()
     counts = links.groupBy("id").agg(F.sum("weight").alias("others"))
     final = (
         classes.join(counts, "id", "left")

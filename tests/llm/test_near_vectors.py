@@ -41,9 +41,30 @@ def test_links_match_a_comparison_of_all_pairs(spark, monkeypatch):
 
 def test_estimates_are_unbiased_and_within_their_bounds():
     rng = np.random.default_rng(6)
-    unit = near_vectors.units(rng.standard_normal((400, 64)))
-    guess, bound = near_vectors.estimates(unit)
-    error = guess - unit @ unit.T
-    off = ~np.eye(len(unit), dtype=bool)
-    assert abs(error[off].mean()) < 0.002
-    assert (np.abs(error) <= bound[:, None] + 1e-5).mean() > 0.9999
+    for size in (24, 64, 400):
+        unit = near_vectors.units(rng.standard_normal((400, size)))
+        turns = near_vectors.rotations(size, {})
+        guess, bound = near_vectors.estimates(*near_vectors.encode(unit, turns), turns, 0.0)
+        error = guess - unit @ unit.T
+        off = ~np.eye(len(unit), dtype=bool)
+        assert abs(error[off].mean()) < 0.002
+        assert (np.abs(error) <= bound + 1e-5)[off].mean() > 0.9999
+
+
+def test_codes_keep_near_pairs_and_spare_most_others():
+    rng = np.random.default_rng(7)
+    base = near_vectors.units(rng.standard_normal((1000, 64)))
+    aside = rng.standard_normal(base.shape)
+    aside = near_vectors.units(aside - (aside * base).sum(axis=1, keepdims=True) * base)
+    unit = np.concatenate([base, 0.93 * base + np.sqrt(1 - 0.93**2) * aside])  # pairs at a cosine of 0.93
+    turns = near_vectors.rotations(64, {})
+    guess, bound = near_vectors.estimates(*near_vectors.encode(unit, turns), turns, 0.93)
+    maybe = guess + bound >= 0.93
+    assert maybe[np.arange(1000), np.arange(1000, 2000)].all()
+    assert np.triu(maybe, 1).sum() < 1100
+
+
+def test_clashing_columns_are_ignored(spark):
+    rows = [(i, [1.0, 0.1 * i], 0, "x", "y", 5) for i in range(3)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int, id string, code string, copies int")
+    assert by_id(near_vectors.near_vectors(table)) == {0: (2, 0, True), 1: (2, 0, False), 2: (2, 0, False)}
