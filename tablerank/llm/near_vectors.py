@@ -28,11 +28,12 @@ from tablerank.sources.worker import ship_by_value
 for _module in (sys.modules[__name__], groups):
     ship_by_value(_module)
 
-#: Buckets by 10 signs in each of 28 tables: a pair with a cosine of 0.93
-#: agrees in a sign with probability 0.88 and misses all tables with 0.0001.
-TABLES = 28
-TABLE_BITS = 10
+#: Rows of a label in a bucket, on average, and in a block of a larger bucket.
 BLOCK_ROWS = 1_024
+#: Chance that a pair at the threshold shares no bucket.
+MISSED = 0.0001
+#: Signs in a code, at least.
+MIN_SIGNS = 256
 #: Width of the confidence bound, in standard deviations of the estimate.
 DEVIATIONS = 5.0
 
@@ -49,12 +50,18 @@ def units(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def rotations(size: int, known: dict[int, np.ndarray]) -> np.ndarray:
-    """Rotations side by side: at least two, and enough signs for all tables.  ``known`` keeps them for a task."""
-    if size not in known:
-        count = max(2, -(-TABLES * TABLE_BITS // size))
-        known[size] = np.hstack([rotation(size, seed) for seed in range(count)])
-    return known[size]
+def table_count(bits: int, threshold: float) -> int:
+    """Tables needed so that a pair at ``threshold`` agrees in all ``bits`` signs of one, but for :data:`MISSED`."""
+    agree = (1 - np.arccos(np.clip(threshold, -1, 1)) / np.pi) ** bits
+    return 1 if agree >= 1 else int(np.ceil(np.log(MISSED) / np.log1p(-agree)))
+
+
+def rotations(size: int, known: dict[tuple[int, int], np.ndarray], signs: int = 0) -> np.ndarray:
+    """Rotations side by side: at least two, and enough for ``signs``.  ``known`` keeps them for a task."""
+    count = max(2, -(-max(signs, MIN_SIGNS) // size))
+    if (size, count) not in known:
+        known[size, count] = np.hstack([rotation(size, seed) for seed in range(count)])
+    return known[size, count]
 
 
 def _half(turns: np.ndarray) -> int:
@@ -84,10 +91,12 @@ def estimates(signs: np.ndarray, factors: np.ndarray, turns: np.ndarray, cosine:
 
 
 def plausible_pairs(
-    table: pa.Table, side: np.ndarray, threshold: float, known: dict[int, np.ndarray]
+    table: pa.Table, side: np.ndarray, threshold: float, known: dict[tuple[int, int], np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a meeting whose cosine can reach ``threshold`` and that met in no earlier table."""
-    turns = rotations(table.column("size")[0].as_py(), known)
+    size, bits, slot = (table.column(c)[0].as_py() for c in ("size", "bits", "slot"))
+    tables = table_count(bits, threshold)
+    turns = rotations(size, known, bits * tables)
     packed = np.frombuffer(b"".join(table.column("code").to_pylist()), np.uint8).reshape(table.num_rows, -1)
     signs = np.unpackbits(packed, axis=1, count=turns.shape[1]).astype(bool)
     factors = np.stack([table.column(c).to_numpy() for c in ("factor_a", "factor_b")], axis=1)
@@ -96,17 +105,17 @@ def plausible_pairs(
     if side.any() and not side.all():
         maybe &= side[:, None] != side[None, :]
     left, right = np.nonzero(np.triu(maybe, 1))
-    keys, slot = table_keys(signs), table.column("slot")[0].as_py()
+    keys = table_keys(signs, bits, tables)
     new = np.ones(len(left), dtype=bool)
     for earlier in range(slot):
         new &= keys[left, earlier] != keys[right, earlier]
     return left[new], right[new]
 
 
-def table_keys(signs: np.ndarray) -> np.ndarray:
-    """The bucket of each vector in every table."""
-    bits = signs[:, : TABLES * TABLE_BITS].reshape(len(signs), TABLES, TABLE_BITS)
-    return (bits @ (1 << np.arange(TABLE_BITS))).astype(np.int32)
+def table_keys(signs: np.ndarray, bits: int, tables: int) -> np.ndarray:
+    """The bucket of each vector in every table, named by ``bits`` of its signs."""
+    named = signs[:, : tables * bits].reshape(len(signs), tables, bits)
+    return named @ (1 << np.arange(bits, dtype=np.int64))
 
 
 def stored_vectors(column: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
@@ -126,7 +135,9 @@ def near_vectors(rows: DataFrame, threshold: float = 0.93) -> DataFrame:
     Rows with a null label, and vectors that are null, empty, zero or hold a
     null or a non-finite number, link with nothing; neither do vectors of
     different lengths.  Equal vectors count as one until the end.  The buckets
-    find a pair at the threshold with a probability of 0.9999.
+    find a pair at the threshold with a probability of 0.9999.  A label's
+    number of rows decides how many signs name a bucket, so buckets keep their
+    size when labels grow.
     """
     spark = rows.sparkSession
     checkpoint_dir(spark)
@@ -155,33 +166,35 @@ def near_vectors(rows: DataFrame, threshold: float = 0.93) -> DataFrame:
     )
 
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[int, np.ndarray] = {}
+        known: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
-            sizes = pc.list_value_length(batch.column("embedding")).to_numpy()
-            for size in np.unique(sizes).tolist():
-                part = batch.filter(pa.array(sizes == size))
+            kinds = np.stack([pc.list_value_length(batch.column("embedding")), batch.column("bits")], axis=1)
+            for size, bits in np.unique(kinds, axis=0).tolist():
+                part = batch.filter(pa.array((kinds == (size, bits)).all(axis=1)))
                 unit = units(stored_vectors(part.column("embedding"), size))
-                signs, factors = encode(unit, rotations(size, known))
+                tables = table_count(bits, threshold)
+                signs, factors = encode(unit, rotations(size, known, bits * tables))
                 columns = {
                     "id": part.column("id"),
                     "copies": part.column("copies"),
                     "label": part.column("label"),
                     "size": pa.array(np.full(len(unit), size, np.int32)),
+                    "bits": part.column("bits"),
                     "code": pa.array([c.tobytes() for c in np.packbits(signs, axis=1)], pa.binary()),
                     "factor_a": pa.array(factors[:, 0]),
                     "factor_b": pa.array(factors[:, 1]),
-                    "keys": pa.array(list(table_keys(signs)), pa.list_(pa.int32())),
+                    "keys": pa.array(list(table_keys(signs, bits, tables)), pa.list_(pa.int64())),
                 }
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     def shortlist(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[int, np.ndarray] = {}
+        known: dict[tuple[int, int], np.ndarray] = {}
         for table in groups.meetings(batches):
             if table.num_rows > 1:
                 pairs = plausible_pairs(table, table.column("side").to_numpy(), threshold, known)
                 yield from table.take(np.unique(np.concatenate(pairs))).to_batches()
 
-    known: dict[int, np.ndarray] = {}
+    known: dict[tuple[int, int], np.ndarray] = {}
 
     def compare(table: pa.Table, side: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         left, right = plausible_pairs(table, side, threshold, known)
@@ -193,11 +206,13 @@ def near_vectors(rows: DataFrame, threshold: float = 0.93) -> DataFrame:
         return left[linked], right[linked], table.column("copies").to_numpy()
 
     label = classes.schema["label"].dataType.simpleString()
+    bits = F.greatest(F.ceil(F.log2(F.count("*") / BLOCK_ROWS)), F.lit(0)).cast("int")
     coded = (
-        classes.select("id", "copies", "label", "embedding")
+        classes.join(classes.groupBy("label").agg(bits.alias("bits")), "label")
+        .select("id", "copies", "label", "bits", "embedding")
         .mapInArrow(
             code,
-            f"id long, copies long, label {label}, size int, code binary, factor_a float, factor_b float, keys array<int>",
+            f"id long, copies long, label {label}, size int, bits int, code binary, factor_a float, factor_b float, keys array<long>",
         )
         .checkpoint()
     )
