@@ -16,13 +16,17 @@ from tablerank.sources.worker import ship_by_value
 ship_by_value(sys.modules[__name__])
 
 LINKS = "id long, root long, weight long"
+#: Rows of a large group, on average, that all its rows are compared with first.
+REPRESENTATIVES = 16
+
+Compare = Callable[[pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray | None]]
 
 
 def compare_in_blocks(
     rows: DataFrame,
     key: str,
     block_rows: int,
-    compare: Callable[[pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray | None]],
+    compare: Compare,
 ) -> DataFrame:
     """Compare all rows that share ``key`` and return what links them.
 
@@ -54,9 +58,74 @@ def deal_meetings(rows: DataFrame, key: str, block_rows: int) -> DataFrame:
     )
 
 
-def link_meetings(
-    dealt: DataFrame, compare: Callable[[pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray | None]]
+def connect_in_blocks(
+    rows: DataFrame, key: str, block_rows: int, attach: Callable[[DataFrame], DataFrame], compare: Compare
 ) -> DataFrame:
+    """Links that join the rows sharing ``key`` (``id`` and ``key``) into the same components as all their links.
+
+    Rows that are joined already need no comparison.  So the rows of a group
+    larger than ``block_rows`` first meet a few representatives.  Only those
+    outside the largest component that this gives are then compared with the
+    whole group.  A group of near copies thus costs work in proportion to its
+    rows, and no link between components is lost.
+
+    ``attach`` adds by ``id`` the columns that ``compare`` reads, and keeps the
+    others.  ``compare`` and the result are those of :func:`compare_in_blocks`.
+    """
+    sizes = rows.groupBy(key).agg(F.count("*").alias("members")).filter("members > 1")
+    sized = rows.select("id", key).join(sizes, key)
+    small = F.col("members") <= block_rows
+    chosen = F.pmod(F.xxhash64("id", F.lit(1)), F.ceil(F.col("members") / REPRESENTATIVES)) == 0
+    first = sized.select(
+        "id",
+        key,
+        (small | chosen).alias("apart"),
+        F.when(small, 0).otherwise(F.ceil(F.col("members") / block_rows)).alias("joined_blocks"),
+        F.lit(1).cast("long").alias("apart_blocks"),
+    )
+    found = link_meetings(_meet(first, key, attach), compare).checkpoint()
+    large = sized.filter(~small)
+    if large.isEmpty():
+        return found
+    placed = large.join(components(found), "id", "left").select("id", key, F.coalesce("component", "id").alias("component"))
+    largest = (
+        placed.groupBy(key, "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy(key)
+        .agg(F.sum("n").alias("members"), F.max(F.struct("n", "component")).alias("largest"))
+        .filter("members > largest.n")
+    )
+    rest = placed.join(largest, key).select(
+        "id",
+        key,
+        (F.col("component") != F.col("largest.component")).alias("apart"),
+        F.ceil(F.col("largest.n") / block_rows).alias("joined_blocks"),
+        F.ceil((F.col("members") - F.col("largest.n")) / block_rows).alias("apart_blocks"),
+    ).checkpoint()
+    return found if rest.isEmpty() else found.union(link_meetings(_meet(rest, key, attach), compare))
+
+
+def _meet(rows: DataFrame, key: str, attach: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Deal rows to meetings of two blocks of a group, leaving out those where no row is ``apart``."""
+    own = F.pmod(F.xxhash64("id"), F.greatest(F.when(F.col("apart"), F.col("apart_blocks")).otherwise(F.col("joined_blocks")), F.lit(1)))
+    blocks = rows.select(
+        "id",
+        key,
+        (own + F.when(F.col("apart"), F.col("joined_blocks")).otherwise(0)).alias("own"),
+        F.when(F.col("apart"), 0).otherwise(F.col("joined_blocks")).alias("first"),
+        (F.col("joined_blocks") + F.col("apart_blocks") - 1).alias("last"),
+    )
+    meetings = F.transform(
+        F.sequence("first", "last"),
+        lambda other: F.struct(
+            F.xxhash64(key, F.least("own", other), F.greatest("own", other)).alias("meeting"),
+            (F.col("own") > other).cast("int").alias("side"),
+        ),
+    )
+    return attach(blocks.select("id", meetings.alias("meetings"))).select("*", F.inline("meetings")).drop("meetings")
+
+
+def link_meetings(dealt: DataFrame, compare: Compare) -> DataFrame:
     """The links that ``compare`` finds in each meeting, as :func:`compare_in_blocks` returns them."""
 
     def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablerank.llm import groups, texts
 from tablerank.session import checkpoint_dir
@@ -86,14 +87,18 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
+    """``docs`` with the sorted shingle hashes of each text in place of ``text``."""
+    others = docs.drop("text").schema
+    kept = others.names
+
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.pieces(batches):
             hashes, bounds = texts.shingles(texts.Words(texts.utf8(batch)), words)
             own = [np.unique(hashes[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            columns = [batch.column("id"), batch.column("candidate"), pa.array(own, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "candidate", "shingles"])
+            columns = [*(batch.column(c) for c in kept), pa.array(own, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, "shingles"])
 
-    return docs.mapInArrow(sets, "id long, candidate long, shingles binary")
+    return docs.mapInArrow(sets, T.StructType([*others.fields, T.StructField("shingles", T.BinaryType())]))
 
 
 def _pairs(linked: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,15 +155,20 @@ def near_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
         return *_pairs(likely, side), None
 
     payload = classes.select("id", "n_shingles", "signature")
+    shared = members.join(buckets, "bucket")
     candidates = groups.components(
-        groups.compare_in_blocks(members.join(buckets, "bucket").join(payload, "id"), "bucket", BLOCK_ROWS, plausible)
+        groups.connect_in_blocks(shared, "bucket", BLOCK_ROWS, lambda rows: rows.join(payload, "id"), plausible)
     ).select(F.col("id"), F.col("component").alias("candidate"))
 
     def linked(table: pa.Table, side: np.ndarray) -> tuple[np.ndarray, np.ndarray, None]:
         return *_pairs(similar(table.column("shingles").to_pylist(), percent), side), None
 
-    sets = _shingle_sets(docs.select(F.col("doc_id").alias("id"), "text").join(candidates, "id"), words)
-    joined = groups.components(groups.compare_in_blocks(sets, "candidate", BLOCK_ROWS, linked))
+    whole = docs.select(F.col("doc_id").alias("id"), "text")
+    joined = groups.components(
+        groups.connect_in_blocks(
+            candidates, "candidate", BLOCK_ROWS, lambda rows: _shingle_sets(whole.join(rows, "id"), words), linked
+        )
+    )
 
     final = classes.join(joined, "id", "left").select(*alike, F.coalesce("component", "id").alias("component_id"))
     own = F.coalesce("component_id", "doc_id")
