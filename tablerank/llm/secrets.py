@@ -36,7 +36,11 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
 #: Entropy in bits per character from which a window counts as random.  The
 #: largest values for a window of 20 are 4.0 (hexadecimal digits) and 4.32.
-MIN_ENTROPY = {"hex": 3.0, "alphanumeric": 3.6, "symbols": 3.8}
+MIN_ENTROPY = {"hex": 3.0, "letters": 3.6, "alphanumeric": 3.6, "symbols": 3.8}
+#: Words and numbers that a random window breaks into, at least.  Paths and
+#: identifiers have as much entropy, but consist of fewer and longer pieces.
+MIN_PIECES = {"one case": 6, "two cases": 7}
+PIECE = re.compile(r"[A-Z][a-z]*|[a-z]+|[0-9]+(?:-[0-9]+)*")  # a date is one piece
 
 #: Harmless strings that look random: UUIDs, and digests named as such.
 ALLOW = (
@@ -48,32 +52,42 @@ _TERMS = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 2)]
 
 
 def character_class(token: str) -> str | None:
-    """The class whose threshold applies, or None for words and plain numbers."""
-    if token.isalpha() or token.isdigit() or not any(c.isdigit() for c in token):
+    """The class whose threshold applies, or None for plain numbers and for letters of one case only."""
+    digits = any(c.isdigit() for c in token)
+    if token.isdigit() or not digits and (token == token.lower() or token == token.upper()):
         return None
     if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", token):
         return "hex"
+    if token.isalpha():
+        return "letters"
     return "alphanumeric" if token.isalnum() else "symbols"
 
 
 def random_stretches(token: str, least: float) -> Iterator[tuple[int, int]]:
-    """Joined windows of ``token`` with at least ``least`` bits per character.
+    """Joined windows of ``token`` with at least ``least`` bits per character and enough pieces.
 
     The counts of a window follow from those of the one before it by one
     character in and one out, so the work is linear in the token's length.
     """
+    one_case = token == token.upper() or token == token.lower()
+    least_pieces = MIN_PIECES["one case" if one_case else "two cases"]
+    begins = bytearray(len(token))
+    for m in PIECE.finditer(token.lower() if one_case else token):
+        begins[m.start()] = 1
     counts: dict[str, int] = {}
-    total, begin, end = 0.0, -1, -1
+    total, pieces, begin, end = 0.0, 0, -1, -1
     for i, char in enumerate(token):
         c = counts.get(char, 0)
         counts[char] = c + 1
         total += _TERMS[c + 1] - _TERMS[c]
+        pieces += begins[i]
         if i + 1 > WINDOW:
             gone = token[i - WINDOW]
             c = counts[gone]
             counts[gone] = c - 1
             total += _TERMS[c - 1] - _TERMS[c]
-        if i + 1 >= WINDOW and math.log2(WINDOW) - total / WINDOW >= least:
+            pieces -= begins[i - WINDOW]
+        if i + 1 >= WINDOW and pieces >= least_pieces and math.log2(WINDOW) - total / WINDOW >= least:
             if i + 1 - WINDOW > end:
                 if begin >= 0:
                     yield begin, end

@@ -12,7 +12,7 @@ def slow_best_fit(items, capacity):
         fits = [
             (room, i) for i, (room, sources, clusters) in enumerate(bins)
             if room >= size and room > 0 and source not in sources and cluster not in clusters
-        ]
+        ]
         if fits:
             i = min(fits)[1]
         else:
