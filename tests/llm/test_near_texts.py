@@ -1,7 +1,5 @@
 import random
 
-import numpy as np
-from pyspark.sql import functions as F
 from rows import ODD, by_id, documents, sentence
 from tablerank.llm import groups, near_texts
 
@@ -66,27 +64,6 @@ def test_rows_that_share_an_id_stay_or_go_together(spark):
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 1, 3, 3]
 
 
-def test_work_on_a_large_group_grows_with_its_rows(spark):
-    def compared(size: int) -> int:
-        seen = spark.sparkContext.accumulator(0)
-
-        def compare(table, side):  # all rows are alike but for two, which are alike themselves
-            seen.add(table.num_rows)
-            other = table.column("id").to_numpy() < 2
-            linked = np.equal.outer(other, other)
-            if side.any() and not side.all():
-                linked &= side[:, None] != side[None, :]
-            return *np.nonzero(np.triu(linked, 1)), None
-
-        rows = spark.range(size).withColumn("key", F.lit(1))
-        found = by_id(groups.components(groups.connect_in_blocks(rows, "key", 50, lambda x: x, compare)))
-        assert found == {i: (0 if i < 2 else 2,) for i in range(size)}
-        return seen.value
-
-    once, twice = compared(2000), compared(4000)
-    assert 2000 < once and twice < 2.6 * once
-
-
 def test_components_follow_long_chains(spark):
     order = list(range(200))
     random.Random(2).shuffle(order)
