@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablerank.functions import urls
 from tablerank.jobs.records import ENRICHED_ROWS_SQL, typed_rows_sql
 from tablerank.operators import history, ordered, records
-from tablerank.session import output_folder
+from tablerank.session import checkpoint_dir, output_folder
 from tablerank.sources import current_table, tables
 
 
@@ -74,16 +74,22 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_population_upsert(
-    spark: SparkSession, data_dir: str, table: str | None = None, batch: int = 0
+    spark: SparkSession, data_dir: str, table: str | None = None, batch: int | None = None
 ) -> DataFrame:
     """Per page and country, the latest valid population seen, merged into ``table``.
 
     ``batch`` numbers the rows in ``data_dir``; a batch that ``table`` already
-    holds is not merged again.  Without ``table`` a new folder under the shared
-    checkpoint folder is used.
+    holds is not merged again.  Without a number the figures themselves name
+    the batch, so new ones are always merged and equal ones only once.  Without
+    ``table`` a new folder under the shared checkpoint folder is used.
     """
     root = table or output_folder(spark, "current_population")
-    current_table.merge(_current(spark, data_dir), root, batch)
+    current = _current(spark, data_dir)
+    if batch is None and table:
+        checkpoint_dir(spark)
+        current = current.checkpoint()
+        batch = (current.agg(F.bit_xor(F.xxhash64(*current.columns))).first()[0] or 0) % 2**62
+    current_table.merge(current, root, batch or 0)
     return current_table.read(spark, root)
 
 

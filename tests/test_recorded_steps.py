@@ -7,6 +7,7 @@ import os
 from pyspark.sql import types as T
 
 from conftest import data_dir
+from fixtures import scraped_rows
 from tablerank import schemas
 from tablerank.jobs import history, outputs, pages
 from tablerank.operators import history as current
@@ -75,6 +76,16 @@ def test_current_population_job_continues_a_table(spark, scratch_dir):
     assert len([n for n in os.listdir(os.path.join(scratch_dir, "current")) if n.startswith("batch=")]) == 1
 
 
+def test_new_figures_are_merged_without_a_batch_number(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "table")
+    for name, population in (("a", "5"), ("b", "6")):
+        folder = os.path.join(scratch_dir, name)
+        rows = scraped_rows(spark, [(1, name, population, "1%")])
+        rows.write.parquet(os.path.join(folder, "scraped_rows.parquet"))
+        merged = history.current_population_upsert(spark, folder, table=table)
+    assert {(r.country_clean, r.population_numeric) for r in merged.collect()} == {("a", 5), ("b", 6)}
+
+
 def test_command_line_job_writes_status_report_and_dashboard(spark, scratch_dir):
     report = outputs.cli_main_run(spark, data_dir("sf0.001"), as_of="2026-01-01T00:00:00", out=scratch_dir)
     assert sorted(os.listdir(scratch_dir)) == ["csv", "dashboard", "excel", "json", "report", "status"]
