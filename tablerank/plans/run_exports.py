@@ -58,7 +58,7 @@ def write_requested(runs: DataFrame, enriched: DataFrame, out: str) -> DataFrame
             rows = kept.join(takers, "run_id", "left_semi").select(enriched.columns)
             # One task writes a run, unless it is large enough to be split.
             placed = rows.withColumn(RUN_FOLDER, F.col("run_id")).hint("rebalance", F.col(RUN_FOLDER))
-            sinks.WRITERS[fmt](placed, posixpath.join(out, fmt, f"batch={batch}"), by=RUN_FOLDER)
+            sinks.write_by_value(placed, fmt, posixpath.join(out, fmt, f"batch={batch}"), by=RUN_FOLDER)
         counts = kept.groupBy("run_id").agg(F.count("*").alias("n"))
         status = F.when(~F.col("known"), "unknown_format").when(F.col("n").isNull(), "no_rows").otherwise("written")
         report = asked.join(counts, "run_id", "left").select(

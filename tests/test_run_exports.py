@@ -83,3 +83,19 @@ def test_sink_jobs_replace_the_output_in_a_given_folder(spark, scratch_dir):
     again = outputs.csv_sink(spark, data_dir("sf0.001"), as_of="2027-01-01T00:00:00", out=scratch_dir)
     years = [r[0] for r in sinks.read_published(spark, "csv", scratch_dir, SCHEMA).select("extraction_year").distinct().collect()]
     assert again.count() == first and years == [2027]
+
+
+@pytest.mark.parametrize("fmt", EXPORT_FORMATS)
+def test_many_values_get_one_file_each_and_leave_nothing_else(spark, scratch_dir, fmt):
+    from pyspark.sql import functions as F
+
+    texts = F.element_at(F.array(*map(F.lit, ["a,b", 'q"x', "two\nlines", "é_x0041_", "", None])), (F.col("id") % 6 + 1).cast("int"))
+    rows = spark.range(3000).select("id", texts.alias("t"), (F.col("id") / 7).alias("d"), (F.col("id") % 500).alias("value"))
+    target = os.path.join(scratch_dir, "out")
+    sinks.write_by_value(rows.repartition(3, "value"), fmt, target, by="value")
+    files = [os.path.join(d, f) for d, _, names in os.walk(target) for f in names]
+    assert len(files) == 500 and {os.path.dirname(f) for f in files} == {f"{target}/value={i}" for i in range(500)}
+    for value in (0, 5, 499):
+        own = rows.filter(f"value = {value}").drop("value")
+        back = sinks.read_format(spark, fmt, f"{target}/value={value}", own.schema)
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, own.collect()))
