@@ -16,8 +16,8 @@ from tablerank.presets import DEFAULT_HEAD_ROWS
 def _enriched_and_hot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame | None]:
     """The enriched rows and the oversized runs (or None), found by one cheap count used for both."""
     raw = tables.scraped_rows(spark, data_dir)
-    hot = metrics.hot_groups(raw, "run_id")
-    return transform_records(raw, hot_rows=None, hot=hot), hot
+    hot, tasks = metrics.group_sizes(raw, "run_id")
+    return transform_records(raw, hot_rows=None, hot=hot, tasks=tasks), hot
 
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 from tablerank.functions.numeric import round_half_even
 
 HOT_GROUP_ROWS = 1 << 20
+#: A task sorts its rows several times; this many take some 300 MB.
+TASK_ROWS = 1 << 18
 RANK_RANGE = 1 << 18
 VALUE_RANGE_BITS = 16
 
@@ -41,15 +43,24 @@ PCT = "percentage_numeric"
 BUCKET = "_bucket"
 
 
-def hot_groups(raw: DataFrame, group: str, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame | None:
-    """Groups with more than ``hot_rows`` raw rows as ``(group)``, or None when there are none.
+def group_sizes(raw: DataFrame, group: str, hot_rows: int = HOT_GROUP_ROWS) -> tuple[DataFrame | None, int | None]:
+    """Groups with more than ``hot_rows`` raw rows as ``(group)``, and the number of tasks that the rows need.
 
-    Reads only the group column and counts with a map-side partial step.  The
-    check runs at once, so a plan without oversized groups (the usual case)
-    has no split branch at all and reads its input once.
+    The first is None without such groups, and the second where a task for
+    each core is enough.  Reads only the group column and counts with a map-side
+    partial step.  The check runs at once, so a plan without oversized groups
+    (the usual case) has no split branch at all and reads its input once.
     """
-    hot = raw.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows).select(group)
-    return None if hot.isEmpty() else hot
+    sizes = raw.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    rows, largest = sizes.agg(F.sum("_n"), F.max("_n")).first()
+    tasks = -(-(rows or 0) // TASK_ROWS)
+    hot = sizes.filter(F.col("_n") > hot_rows).select(group) if (largest or 0) > hot_rows else None
+    return hot, tasks if tasks > raw.sparkSession.sparkContext.defaultParallelism else None
+
+
+def hot_groups(raw: DataFrame, group: str, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame | None:
+    """The oversized groups found by :func:`group_sizes`."""
+    return group_sizes(raw, group, hot_rows)[0]
 
 
 def partition_by_page(
@@ -57,20 +68,25 @@ def partition_by_page(
     group: str,
     hot: DataFrame | None = None,
     rank_range: int = RANK_RANGE,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Hash-partition rows by ``group``, or by ``(group, _bucket)`` when some groups are hot.
 
+    ``tasks`` fixes the number of partitions.  Without it Spark merges them up
+    to a size in compressed bytes, which large tables turn into a million rows each.
+
     ``_bucket`` is added only with ``hot`` groups: null for ordinary groups
     and the rank range ``floor(rank / rank_range)`` for hot ones.  Every later
     step groups by a superset of these columns, so none shuffles again.
     """
+    number = [tasks] if tasks else []
     if hot is None:
-        return rows.repartition(group)
+        return rows.repartition(*number, group)
     flagged = hot.select(group, F.lit(True).alias("_hot"))
     tagged = rows.join(F.broadcast(flagged), group, "left").withColumn(
         BUCKET, F.when(F.col("_hot"), F.floor(F.col("rank") / F.lit(rank_range))).cast("long")
     ).drop("_hot")
-    return tagged.repartition(group, BUCKET)
+    return tagged.repartition(*number, group, BUCKET)
 
 
 def _previous_group_value(win, rank: str = "rank", value: str = P) -> Column:

@@ -25,6 +25,7 @@ def transform_records(
     rank_range: int = metrics.RANK_RANGE,
     value_bits: int = metrics.VALUE_RANGE_BITS,
     hot: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Clean, validate, classify, stamp and rank raw records.
 
@@ -39,11 +40,12 @@ def transform_records(
     groups, for inputs whose groups are bounded by construction (a limited
     number of records per page) or expensive to read twice.  ``rank_range``
     and ``value_bits`` size the pieces an oversized group is cut into.  A
-    caller that has already found the oversized groups passes them as ``hot``.
+    caller that has already called :func:`metrics.group_sizes` passes its results
+    as ``hot`` and ``tasks``.
     """
     if hot is None and hot_rows is not None:
-        hot = metrics.hot_groups(raw, group, hot_rows)
-    valid = metrics.partition_by_page(records.valid_raw(raw), group, hot, rank_range)
+        hot, tasks = metrics.group_sizes(raw, group, hot_rows)
+    valid = metrics.partition_by_page(records.valid_raw(raw), group, hot, rank_range, tasks)
     valid = records.with_clean_columns(records.distinct_rows(valid))
     valid = records.with_size_class(valid, bins)
     valid = records.with_processing_stamp(valid, as_of)
