@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import os
+import zipfile
 
 import duckdb
 import pyarrow.parquet as pq
@@ -239,3 +241,29 @@ def test_damaged_workbooks_and_parquet_files_are_rejected(spark):
     rows, rejected = text_rows(table)
     assert [(r.path, r.fields) for r in rows.collect()] == [("/in/good.xlsx", ["A", "5", "1.5"])]
     assert {(r.path, r.reason) for r in rejected.collect()} == {(p, "unparsable") for p, _ in files[1:]}
+
+
+def test_sheet_rows_keep_rich_text_shared_strings_and_gaps():
+    ns = workbook._MAIN_NS
+    sheet = (
+        f'<x:worksheet xmlns:x="{ns}"><x:sheetData><x:row r="2"><x:c r="B2" t="s"><x:v>1</x:v></x:c>'
+        '<x:c r="AB2" t="inlineStr"><x:is><x:r><x:t>a &amp; </x:t></x:r><x:r><x:t>b</x:t></x:r></x:is></x:c></x:row>'
+        '<x:row><x:c><x:f>1+1</x:f><x:v>2</x:v></x:c><x:c t="b"><x:v>0</x:v></x:c><x:c t="e"><x:v>#N/A</x:v></x:c></x:row>'
+        "</x:sheetData></x:worksheet>"
+    )
+    book = io.BytesIO(workbook.encode([], []))
+    with zipfile.ZipFile(book) as old, zipfile.ZipFile(changed := io.BytesIO(), "w") as new:
+        for name in old.namelist():
+            new.writestr(name, sheet if name.endswith("sheet1.xml") else old.read(name))
+        new.writestr("xl/sharedStrings.xml", f'<sst xmlns="{ns}"><si><t>one</t></si><si><t>two</t></si></sst>')
+    assert list(workbook.sheet_rows(changed.getvalue())) == [
+        (2, [None, "two", *[None] * 25, "a & b"]),
+        (2, ["2", "false", None]),
+    ]
+
+
+def test_sheet_rows_are_whole_where_the_reader_cuts_the_sheet():
+    rows = [[f"text {i} & é", i, None, i / 7] for i in range(20_000)]
+    found = list(workbook.sheet_rows(workbook.encode(["a", "b", "c", "d"], rows)))
+    assert [r for r, _ in found] == list(range(1, 20_002))
+    assert [v for _, v in found[1:]] == [[a, str(b), None, repr(d)] for a, b, _, d in rows]
