@@ -19,6 +19,7 @@ ship_by_value(encodings)
 
 ROWS = "rows"
 SKIPPED = "skipped"
+MERGED_TASKS = 16
 COLUMNS = ["file_name", *schemas.ENRICHED_VALUE_COLUMNS]
 
 
@@ -28,9 +29,14 @@ def page_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decoded(files: DataFrame) -> DataFrame:
-    """``file_name`` and ``html`` of each file that isn't empty."""
+    """``file_name`` and ``html`` of each file that isn't empty.
+
+    Spark reckons every file at 4 MB or more, which gives a task some thirty
+    pages.  Every later step would repeat that many tasks, so they are merged here.
+    """
     named = files.select(F.col("_metadata.file_name").alias("file_name"), "content")
-    return named.mapInArrow(encodings.decoded_batches, "file_name string, html string")
+    tasks = max(4 * files.sparkSession.sparkContext.defaultParallelism, named.rdd.getNumPartitions() // MERGED_TASKS)
+    return named.coalesce(tasks).mapInArrow(encodings.decoded_batches, "file_name string, html string")
 
 
 def load_saved_pages(spark: SparkSession, folder: str, out: str, as_of: dt.datetime | str | None = None) -> DataFrame:

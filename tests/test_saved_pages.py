@@ -7,6 +7,7 @@ import posixpath
 
 import pytest
 
+from tablerank.plans import saved_pages
 from tablerank.plans.saved_pages import SKIPPED, load_saved_pages
 from tablerank.sources import sinks
 from tablerank.sources.encodings import decode_page
@@ -64,3 +65,13 @@ def test_pages_in_any_encoding_give_the_same_rows(spark, scratch_dir):
     assert {(r["file_name"], r["reason"]) for r in skipped} == {
         ("empty.html", "empty_file"), ("plain.html", "no_table"), ("short.html", "no_records"), ("zero.html", "no_valid_records"),
     }
+
+
+def test_many_small_files_share_tasks(spark, scratch_dir):
+    for i in range(1200):
+        with open(os.path.join(scratch_dir, f"{i}.html"), "w") as f:
+            f.write(f"<p>{i}</p>")
+    files = saved_pages.page_files(spark, scratch_dir)
+    pages = saved_pages.decoded(files)
+    assert files.rdd.getNumPartitions() > 4 * spark.sparkContext.defaultParallelism >= pages.rdd.getNumPartitions()
+    assert pages.count() == pages.select("html").distinct().count() == 1200
