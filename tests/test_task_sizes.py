@@ -28,7 +28,7 @@ def test_the_enriched_table_has_tasks_of_bounded_size(spark, monkeypatch, rows,
     assert enriched.rdd.getNumPartitions() == tasks
 
 
-@pytest.mark.parametrize("job", ["csv_sink"])
+@pytest.mark.parametrize("job", ["csv_sink", "parquet_sink"])
 def test_outputs_of_the_enriched_table_are_written_by_such_tasks(spark, monkeypatch, scratch_dir, job):
     monkeypatch.setattr(metrics, "TASK_ROWS", 20)
     rows = spark.read.parquet(os.path.join(data_dir("sf0.001"), "scraped_rows.parquet")).count()
