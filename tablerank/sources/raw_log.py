@@ -5,7 +5,9 @@ late rows land, need the rows already stored for the runs a micro-batch
 touches.  Keeping every row's fingerprint in streaming state would grow with
 the table; instead the stored rows are the state:
 
-* ``raw``  -- each committed batch's new rows, one folder per batch;
+* ``raw``  -- each committed batch's new rows, one folder per batch.  Their
+  fingerprints are computed again when they are read, which costs less than
+  keeping them, except where a job keeps nothing else of a row;
 * ``runs`` -- an index of the runs each batch holds: one narrow row per run
   and batch, far smaller than the rows.
 
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablerank import schemas
+from tablerank.operators.metrics import RANK_RANGE
 from tablerank.sources import batch_log
 
 RAW = "raw"
@@ -47,16 +50,24 @@ def stored_rows(spark, root: str, touched: DataFrame) -> DataFrame:
     # One id per earlier batch that holds a touched run: bounded by the batches, not the rows.
     batches = [r.batch for r in index.select("batch").distinct().collect()]
     if not batches:
-        return spark.createDataFrame([], RAW_SCHEMA)
+        # With a limit of 0 the planner knows that there are no rows, and drops joins and unions with them.
+        return spark.createDataFrame([], RAW_SCHEMA).limit(0)
     base = posixpath.join(root, RAW)
     full = T.StructType(list(RAW_SCHEMA.fields) + [T.StructField("batch", T.StringType())])
     rows = spark.read.schema(full).option("basePath", base).parquet(*[posixpath.join(base, f"batch={b}") for b in batches])
-    return rows.join(touched, "run_id", "left_semi").select(RAW_SCHEMA.fieldNames())
+    rows = rows.join(touched, "run_id", "left_semi")
+    return rows.withColumn("_fp", F.coalesce("_fp", row_fingerprint())).select(RAW_SCHEMA.fieldNames())
 
 
 def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Distinct rows of ``batch`` (with ``_fp``) that are not among ``stored``."""
-    fresh = batch.select(schemas.RAW_COLUMNS).withColumn("_fp", row_fingerprint()).dropDuplicates(["_fp"])
+    """Distinct rows of ``batch`` (with ``_fp``) that are not among ``stored``.
+
+    Rows are gathered by run before copies are looked for: a run's rows are
+    alike, so they take less room when moved and stored side by side.  Ranges
+    of ranks spread a run of many rows over several tasks.
+    """
+    rows = batch.select(*schemas.RAW_COLUMNS, F.floor(F.col("rank") / F.lit(RANK_RANGE)).alias("_range"))
+    fresh = rows.repartition("run_id", "_range").distinct().withColumn("_fp", row_fingerprint())
     return fresh.join(stored.select("_fp"), "_fp", "left_anti").select(RAW_SCHEMA.fieldNames())
 
 
@@ -66,7 +77,7 @@ def parts(new: DataFrame, keep: Sequence[str] | None = None) -> dict[str, DataFr
     ``keep`` limits the stored columns (``run_id`` and ``_fp`` suffice to
     recognise repeats); columns left out read back as null.
     """
-    rows = new.select(*keep) if keep else new
+    rows = new.select(*keep) if keep else new.drop("_fp")
     return {RAW: rows, RUNS: new.select("run_id").distinct()}
 
 

@@ -11,8 +11,9 @@ from compare import differences, duckdb_tables
 from conftest import data_dir
 from tablerank import schemas
 from tablerank.jobs import history, records
+from tablerank.jobs.streams import INGEST_SCRAPED_ROWS_SQL
 from tablerank.plans.transform import enriched_columns
-from tablerank.sources import tables
+from tablerank.sources import raw_log, tables
 from tablerank.streaming import jobs as streams
 
 AS_OF = "2026-03-14T19:03:58"
@@ -69,6 +70,27 @@ def test_enriched_runs_are_revised(spark, landing):
     assert not problems, "\n".join(problems)
 
 
+def test_ingested_rows_count_once_over_two_landings(spark, landing):
+    runs = tables.scrape_runs(spark, data_dir("sf0.001"))
+
+    def start(source, out, checkpoint):
+        return streams.ingest_stream(source, runs, out, checkpoint)
+
+    out = _resume(spark, landing, start, "ingest")
+    con = duckdb_tables(data_dir("sf0.001"))
+    problems = differences(streams.ingested_rows(spark, out), con, INGEST_SCRAPED_ROWS_SQL)
+    assert not problems, "\n".join(problems)
+
+
+def test_first_landing_moves_its_rows_once_and_keeps_no_fingerprints(spark, scratch_dir):
+    rows = tables.scraped_rows(spark, data_dir("sf0.001"))
+    new = raw_log.new_rows(rows, raw_log.stored_rows(spark, scratch_dir, raw_log.touched_runs(rows)))
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan and "SortAggregate" not in plan
+    assert raw_log.parts(new)["raw"].columns == list(schemas.RAW_COLUMNS)
+    assert new.count() == rows.distinct().count()
+
+
 def test_streamed_extraction_equals_batch_extraction(spark):
     from tablerank.jobs import pages
     from tablerank.jobs import streams as stream_jobs
