@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import base64
 import io
 import os
+import random
+import tempfile
+import tracemalloc
 import zipfile
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -267,3 +272,22 @@ def test_sheet_rows_are_whole_where_the_reader_cuts_the_sheet():
     found = list(workbook.sheet_rows(workbook.encode(["a", "b", "c", "d"], rows)))
     assert [r for r, _ in found] == list(range(1, 20_002))
     assert [v for _, v in found[1:]] == [[a, str(b), None, repr(d)] for a, b, _, d in rows]
+
+
+def test_a_workbook_takes_no_more_memory_as_it_grows():
+    texts = [base64.b85encode(random.Random(i).randbytes(8000)).decode() for i in range(500)]
+    batch = pa.record_batch([pa.array(texts)], ["text"])
+    with tempfile.TemporaryFile() as out:
+        tracemalloc.start()
+        try:
+            book = workbook.SheetWriter(["text"])
+            for _ in range(10):
+                book.write(batch)
+            book.save(out)
+            peak = tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+        assert out.tell() > 4e7 > 2 * peak
+        out.seek(0)
+        rows = list(workbook.sheet_rows(out.read()))
+    assert rows == [(1, ["text"]), *((i + 2, [texts[i % 500]]) for i in range(5000))]
