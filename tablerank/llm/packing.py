@@ -124,7 +124,7 @@ def measure(docs: DataFrame, definition: str, end_tokens: int = 1) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokens.shared_encoder(shipped)
-        for batch in texts.pieces(batches):
+        for batch in texts.pieces(batches, size=tokens.PIECE_BYTES):
             values = texts.utf8(batch)
             lengths = [len(ids) // 4 + end_tokens for ids in encoder.encode(values)]
             words = [b" ".join((v or b"").lower().split()) for v in values]

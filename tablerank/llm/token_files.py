@@ -164,7 +164,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokens.shared_encoder(shipped)
-        for batch in texts.pieces(batches):
+        for batch in texts.pieces(batches, size=tokens.PIECE_BYTES):
             ids = [x + ending for x in encoder.encode(texts.utf8(batch))]
             keys = batch.column("doc_id")
             part = np.searchsorted(borders, keys.fill_null(-(2**63)).to_numpy(), side="right")

@@ -1,4 +1,5 @@
 import io
+import json
 import os
 import random
 import zlib
@@ -31,6 +32,34 @@ def test_tokenizers_that_keep_white_space():
     assert a != b
 
 
+def test_tokenizers_that_keep_case():
+    from tokenizers import Tokenizer
+
+    definition = json.loads(tokens.definition())
+    definition["normalizer"] = None
+    definition["pre_tokenizer"]["pretokenizers"][0]["pattern"] = {"Regex": r"[^\s]+"}
+    definition = json.dumps(definition)
+    text = "Two words. TWO WORDS"
+    expected = np.array(Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert tokens.Encoder(definition).encode([text.encode()]) == [expected]
+
+
+def test_known_words_and_signs_are_not_encoded_again(monkeypatch):
+    encoder = tokens.Encoder(tokens.definition())
+    first, second = encoder.encode([b"one!? two", b"one"])
+    monkeypatch.setattr(encoder, "_tokenizer", None)
+    monkeypatch.setattr(encoder, "_model", None)
+    signs = first[len(second) : len(second) + 4]
+    assert encoder.encode([b"Two!? one"]) == [first[len(second) + len(signs) :] + signs + second]
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 4)
+    encoder = tokens.Encoder(tokens.definition())
+    texts = [b"one, two. three", b"four one! two", b"", b"three; one, five"]
+    assert [encoder.encode([t])[0] for t in texts] == tokens.Encoder(tokens.definition()).encode(texts)
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_planes_round_trip(bits):
     rng = np.random.default_rng(2)
