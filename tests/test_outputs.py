@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import glob
+import gzip
 import json
 import os
 
 import pytest
 
 import fixtures
+from conftest import data_dir
 from tablerank import schemas
+from tablerank.jobs import outputs
 from tablerank.plans import etl
 from tablerank.plans.transform import enriched_columns, transform_records
 from tablerank.sources import sinks, workbook
@@ -72,6 +75,22 @@ def test_json_keeps_null_keys_and_unicode(scratch_dir, enriched):
     assert any("Ñandú 東京" in line for line in lines)
 
 
+def test_json_records_are_written_compressed(spark, scratch_dir):
+    def lines(compression, opened):
+        out = os.path.join(scratch_dir, str(compression))
+        options = {"compression": compression} if compression else {}
+        rows = outputs.json_sink(spark, data_dir("sf0.001"), as_of="2026-01-01T00:00:00", out=out, **options)
+        paths = glob.glob(os.path.join(sinks.current_version(out), "part-*"))
+        text = sorted(line for p in paths for line in opened(p, "rt", encoding="utf-8"))
+        assert len(text) == rows.count() > 0
+        return text, sum(map(os.path.getsize, paths))
+
+    packed, packed_size = lines(None, gzip.open)
+    plain, plain_size = lines("none", open)
+    assert packed == plain and all(list(json.loads(line)) == COLUMNS for line in packed)
+    assert packed_size * 4 < plain_size
+
+
 def test_workbook_codec_round_trip():
     header = ["a", "b", "c"]
     rows = [[1, "x & <y>", None], [2.5, "", True], [None, "é", -3]]
